@@ -281,7 +281,8 @@ def territory_year_growth(spark: SparkSession, tables: TablesLike) -> DataFrame:
                       F.col("total_sales").alias("prev_sales"))
     out = per.join(prev, ["territory_name", "order_year"], "left")
     growth = F.when(F.col("prev_sales").isNull() | (F.col("prev_sales") == 0), F.lit(None)).otherwise(
-        ((F.col("total_sales") - F.col("prev_sales")) / F.col("prev_sales")).cast("double"))
+        (F.col("total_sales") - F.col("prev_sales")).cast("double")
+        / F.col("prev_sales").cast("double"))
     return out.select("territory_name", "order_year", "total_sales", "prev_sales",
                       growth.cast(T.DoubleType()).alias("growth"))
 
