@@ -1,0 +1,67 @@
+WITH lines AS (SELECT DISTINCT ON (line_id) * FROM order_line),
+top_products AS (
+    SELECT t.product_id FROM (
+        SELECT product_id, SUM(qty) AS q FROM lines GROUP BY product_id ORDER BY q DESC, product_id LIMIT 10) t
+    JOIN product p ON p.product_id = t.product_id
+),
+year_lines AS (
+    SELECT l.line_id FROM lines l JOIN order_header h ON h.order_id = l.order_id
+    WHERE h.order_date >= TIMESTAMP '2024-01-01' AND h.order_date < TIMESTAMP '2025-01-01'
+),
+period AS (
+    SELECT l.*, h.buyer_id FROM lines l JOIN order_header h ON h.order_id = l.order_id
+    WHERE h.order_date >= TIMESTAMP '2024-01-01' AND h.order_date < TIMESTAMP '2025-01-01'
+),
+priced AS (
+    SELECT pp.product_id FROM (SELECT product_id, SUM(qty) AS q FROM period GROUP BY product_id) pp
+    JOIN product p ON p.product_id = pp.product_id AND p.list_price > 1000
+    JOIN (SELECT product_id, buyer_id FROM period GROUP BY product_id, buyer_id
+          QUALIFY ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY SUM(qty) DESC, buyer_id) = 1) b
+      ON b.product_id = pp.product_id
+    JOIN buyer ON buyer.buyer_id = b.buyer_id
+    ORDER BY pp.q DESC, pp.product_id LIMIT 10
+),
+nw AS (
+    SELECT h.seller_id, SUM(h.subtotal) AS s FROM order_header h JOIN territory t ON t.territory_id = h.territory_id
+    WHERE t.name = 'Northwest' AND h.seller_id IS NOT NULL GROUP BY h.seller_id
+),
+above AS (
+    SELECT nw.seller_id FROM nw, (SELECT CAST(SUM(s) * 10000 AS HUGEINT) // COUNT(*) AS m FROM nw) a
+    WHERE nw.s * 10000 > a.m AND nw.seller_id IN (SELECT seller_id FROM seller)
+      AND nw.seller_id IN (SELECT person_id FROM person)
+),
+tys AS (
+    SELECT t.name, year(h.order_date) FROM order_header h JOIN territory t ON t.territory_id = h.territory_id
+    GROUP BY ALL HAVING COUNT(DISTINCT h.order_id) > 5 AND SUM(h.subtotal) > 1000000
+),
+bikes AS (
+    SELECT DISTINCT p.product_id FROM product p JOIN product_subcategory s ON s.subcategory_id = p.subcategory_id
+    JOIN product_category c ON c.category_id = s.category_id WHERE c.name = 'Bikes'
+),
+covering AS (
+    SELECT x.seller_id FROM (SELECT DISTINCT h.seller_id, l.product_id FROM order_line l
+        JOIN order_header h ON h.order_id = l.order_id
+        WHERE h.seller_id IS NOT NULL AND l.product_id IN (SELECT product_id FROM bikes)) x
+    JOIN person p ON p.person_id = x.seller_id
+    GROUP BY x.seller_id HAVING COUNT(*) = (SELECT COUNT(*) FROM bikes)
+),
+cats AS (
+    SELECT DISTINCT c.name FROM lines l JOIN product p ON p.product_id = l.product_id
+    JOIN product_subcategory s ON s.subcategory_id = p.subcategory_id
+    JOIN product_category c ON c.category_id = s.category_id
+),
+req AS (SELECT DISTINCT course_id FROM teaching WHERE teacher_id = 'P0000001'),
+students AS (
+    SELECT e.student_id FROM (SELECT DISTINCT student_id, course_id FROM enrolment
+                              WHERE grade >= 6 AND student_id IS NOT NULL) e
+    JOIN req ON req.course_id = e.course_id
+    GROUP BY e.student_id HAVING COUNT(*) = (SELECT COUNT(*) FROM req)
+)
+SELECT 'top_products_by_units' AS report, (SELECT COUNT(*) FROM top_products) AS row_count
+UNION ALL SELECT 'order_lines_of_year', (SELECT COUNT(*) FROM year_lines)
+UNION ALL SELECT 'top_priced_products_with_top_buyer', (SELECT COUNT(*) FROM priced)
+UNION ALL SELECT 'sellers_above_territory_average', (SELECT COUNT(*) FROM above)
+UNION ALL SELECT 'territory_year_sales', (SELECT COUNT(*) FROM tys)
+UNION ALL SELECT 'sellers_covering_category', (SELECT COUNT(*) FROM covering)
+UNION ALL SELECT 'category_best_sellers', (SELECT COUNT(*) FROM cats)
+UNION ALL SELECT 'students_passing_all_teacher_courses', (SELECT COUNT(*) FROM students)
