@@ -1,8 +1,8 @@
 """Find a report function by name across the plan modules."""
 
-from tally.plans import coverage, loads, quality, sales, school
+from tally.plans import coverage, loads, mining, quality, sales, school
 
-MODULES = (sales, coverage, school, quality, loads)
+MODULES = (sales, coverage, school, quality, loads, mining)
 
 # Reports whose rows come back in a defined order.
 ORDERED = {
