@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tally.session import ensure_checkpoint_dir
+
 
 def _key(items: Column) -> Column:
     """A join key for a sorted item array."""
@@ -40,15 +42,20 @@ def frequent_itemsets(baskets: DataFrame, basket: str, item: str, min_count: Col
     ignored); ``min_count`` may be a scalar subquery column.  Returns
     ``items`` (sorted array), ``size`` and ``orders`` (baskets containing all
     the items).  Every subset of a returned set is returned too.
+
+    Each level's frequent sets and basket containments are written with a
+    reliable checkpoint before the next level is built, so the lineage does
+    not grow with the level and no level is recomputed.
     """
+    ensure_checkpoint_dir(baskets.sparkSession)
     pairs = (baskets.select(F.col(basket).alias("basket"), F.col(item).cast("long").alias("item"))
              .where(F.col("item").isNotNull()).distinct())
     level = (pairs.groupBy("item").agg(F.count(F.lit(1)).alias("orders"))
              .where(F.col("orders") >= min_count)
              .select(F.array("item").alias("items"), "orders"))
-    level = level.withColumn("key", _key(F.col("items")))
+    level = level.withColumn("key", _key(F.col("items"))).checkpoint()
     results = [level.select("items", F.lit(1).alias("size"), "orders")]
-    items = pairs.join(level.select(F.col("items")[0].alias("item")), "item", "left_semi")
+    items = pairs.join(level.select(F.col("items")[0].alias("item")), "item", "left_semi").checkpoint()
     contained = items.select("basket", F.array("item").alias("items"), F.col("item").alias("last"))
     for k in range(1, max_size):
         # Candidates: join frequent k-sets sharing their first k-1 items.
@@ -69,9 +76,11 @@ def frequent_itemsets(baskets: DataFrame, basket: str, item: str, min_count: Col
         ext = ext.join(cands.select("key"), "key", "left_semi")
         counted = ext.groupBy("key").agg(F.count(F.lit(1)).alias("orders"),
                                          F.first("items").alias("items"))
-        level = counted.where(F.col("orders") >= min_count).select("items", "orders", "key")
+        level = counted.where(F.col("orders") >= min_count).select("items", "orders", "key").checkpoint()
         results.append(level.select("items", F.lit(k + 1).alias("size"), "orders"))
-        contained = ext.join(level.select("key"), "key", "left_semi").select("basket", "items", "last")
+        if k + 1 < max_size:
+            contained = (ext.join(level.select("key"), "key", "left_semi")
+                         .select("basket", "items", "last").checkpoint())
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

@@ -74,15 +74,6 @@ class TableSet(Mapping):
             return lines
         return lines.dropDuplicates(["line_id"])
 
-    def header_lines(self) -> DataFrame:
-        """De-duplicated lines of orders present in ``order_header``.
-
-        Carries every header column except the header's own ``modified_at``,
-        so ``modified_at`` on the result is the line's arrival time.
-        """
-        headers = self["order_header"].drop("modified_at")
-        return self.lines().join(headers, "order_id")
-
 
 TablesLike = Union[TableSet, str, Mapping[str, DataFrame]]
 
