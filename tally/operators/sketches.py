@@ -13,6 +13,7 @@ errors add up to at most ``rows / (capacity + 1)`` in total.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,8 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pyspark import cloudpickle
+
 from tally.session import ensure_checkpoint_dir
 
+# The per-task code below runs in executor Python workers.  Pickling this
+# module's functions by value ships them with the task, so executors need
+# pandas and pyarrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _fold(counts: pd.Series, capacity: int) -> pd.Series:
     """Keep at most ``capacity`` counters: subtract the (capacity+1)-th largest count."""
