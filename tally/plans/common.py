@@ -16,21 +16,27 @@ def header_lines(t: TableSet, header_cols=(), line_cols=(), start=None, end=None
 
     Only the named columns are read.  Header filters (a half-open
     ``order_date`` period, or any ``header_filter``) are applied to the
-    header scan, where Parquet can use them.  The join runs before the
-    de-duplication: with a selective header filter the join shrinks the
-    lines first (and Spark may broadcast the filtered headers), and the
-    de-duplication's partial aggregate still collapses copies before its
-    shuffle.
+    header scan, where Parquet can use them.
+
+    Without a filter, lines are de-duplicated first: the de-duplication's
+    partial aggregate collapses repeated deliveries inside each map task, so
+    even a line delivered millions of times reaches the join as one row.
+    With a selective filter the join runs first instead - it shrinks the
+    lines before anything is shuffled on ``line_id`` (and the filtered
+    headers may be small enough for Spark to broadcast); the de-duplication
+    that follows still collapses copies map-side.
     """
     hcols = list(dict.fromkeys(["order_id", *header_cols]))
     lcols = list(dict.fromkeys(["order_id", "line_id", *line_cols]))
     headers = t["order_header"].select(*hcols)
+    filtered = start is not None or end is not None or header_filter is not None
     if start is not None or end is not None:
         headers = headers.where(in_period("order_date", start, end))
     if header_filter is not None:
         headers = headers.where(header_filter)
-    lines = t["order_line"].select(*lcols)
-    joined = lines.join(headers, "order_id")
+    if not filtered:
+        return t.lines().select(*lcols).join(headers, "order_id")
+    joined = t["order_line"].select(*lcols).join(headers, "order_id")
     if t.lines_unique:
         return joined
     return joined.dropDuplicates(["line_id"])
@@ -67,17 +73,27 @@ def person_names(t: TableSet, id_name: str = "person_id", name: str = "person_na
                          full_name("first_name", "last_name").alias(name))
 
 
-def buyer_labels(t: TableSet) -> DataFrame:
+def buyer_labels(t: TableSet, ids: DataFrame | None = None) -> DataFrame:
     """buyer_id with buyer_type and display_name.
 
     The store's name (as stored) when ``store_id`` finds a store, else the
     person's full name when ``person_id`` finds a person, else a single
     blank.  Each dimension is joined once on its unique key.
+
+    With ``ids`` (a DataFrame with a ``buyer_id`` column, typically a few
+    chosen buyers) the buyer, store and person tables are first cut to the
+    rows those buyers need with semi joins, whose small side Spark can
+    broadcast; the outer joins then run on a handful of rows instead of
+    shuffling whole dimension tables.
     """
     buyer = t["buyer"].select("buyer_id", "store_id", "person_id")
     store = t["store"].select(F.col("store_id").alias("__sid"), F.col("name").alias("__store_name"))
     person = t["person"].select(F.col("person_id").alias("__pid"),
                                 full_name("first_name", "last_name").alias("__person_name"))
+    if ids is not None:
+        buyer = buyer.join(ids.select("buyer_id").distinct(), "buyer_id", "left_semi")
+        store = store.join(buyer.select(F.col("store_id").alias("__sid")), "__sid", "left_semi")
+        person = person.join(buyer.select(F.col("person_id").alias("__pid")), "__pid", "left_semi")
     out = (buyer.join(store, buyer["store_id"] == store["__sid"], "left")
            .join(person, buyer["person_id"] == person["__pid"], "left"))
     kind = (F.when(F.col("__sid").isNotNull(), F.lit("store"))

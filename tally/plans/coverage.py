@@ -67,12 +67,12 @@ def seller_category_gaps(spark: SparkSession, tables: TablesLike,
 def seller_category_coverage(spark: SparkSession, tables: TablesLike) -> DataFrame:
     """How much of each category's catalogue each seller has sold."""
     t = open_tables(spark, tables)
-    required = category_products(t)
-    catalogue = required.groupBy("category_name").agg(
-        F.count_distinct("product_id").alias("catalogue"))
+    required = category_products(t).distinct()
+    catalogue = required.groupBy("category_name").agg(F.count(F.lit(1)).alias("catalogue"))
     sold = _sold_pairs(t, "seller_id", required)
-    per = (sold.join(required.distinct(), "product_id")
-           .groupBy("category_name", "seller_id").agg(F.count_distinct("product_id").alias("sold")))
+    # Both sides are distinct, so the joined rows are distinct (category, seller, product).
+    per = (sold.join(required, "product_id")
+           .groupBy("category_name", "seller_id").agg(F.count(F.lit(1)).alias("sold")))
     out = per.join(catalogue, "category_name")
     return out.select("category_name", "seller_id", "sold", "catalogue",
                       (F.col("sold").cast("double") / F.col("catalogue").cast("double"))

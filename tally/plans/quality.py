@@ -51,8 +51,9 @@ def validate_order_headers(spark: SparkSession, tables: TablesLike) -> DataFrame
          | (F.col("freight") < zero)),
     ]
     broken = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules])
-    out = h.select("order_id", F.explode(F.filter(broken, lambda r: r.isNotNull())).alias("rule"))
-    return out.distinct()
+    # Each order yields each rule at most once, and order_id is unique, so
+    # the exploded rows are already distinct.
+    return h.select("order_id", F.explode(F.filter(broken, lambda r: r.isNotNull())).alias("rule"))
 
 
 def reconcile_order_subtotals(spark: SparkSession, tables: TablesLike,
@@ -95,32 +96,49 @@ REFERENCES = (
 def check_dimension_keys(spark: SparkSession, tables: TablesLike) -> DataFrame:
     """Count key and reference violations in the sales dimension tables.
 
-    Each check is a global aggregate, so it yields exactly one row even when
-    nothing fails.  ``duplicate_key`` counts rows whose (non-NULL) first
-    column value appears more than once; ``null_key`` rows with a NULL first
-    column; ``dangling:<column>`` rows whose non-NULL reference is absent
-    from the referenced id column.
+    Each check yields exactly one row, even when nothing fails:
+    ``duplicate_key`` counts rows whose (non-NULL) first column value
+    appears more than once, ``null_key`` rows with a NULL first column, and
+    ``dangling:<column>`` rows whose non-NULL reference is absent from the
+    referenced id column.
+
+    Each table is read once for its key checks (one grouped count on the
+    key, then one global aggregate) and once for all of its outgoing
+    references (one left join per referenced key set, reduced to distinct
+    keys first, then one global aggregate).
     """
     t = open_tables(spark, tables)
     parts = []
     for name in DIMENSIONS:
         df = t[name]
         key = df.columns[0]
-        dup = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-               .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("long")
-                    .alias("bad_rows")))
-        parts.append(dup.select(F.lit(name).alias("table_name"),
-                                F.lit("duplicate_key").alias("check_name"), "bad_rows"))
-        nulls = df.agg(F.count(F.when(F.col(key).isNull(), F.lit(1))).alias("bad_rows"))
-        parts.append(nulls.select(F.lit(name).alias("table_name"),
-                                  F.lit("null_key").alias("check_name"), "bad_rows"))
-    for name, col, ref, ref_col in REFERENCES:
-        refs = t[ref].select(F.col(ref_col).alias(col))
-        dangling = (t[name].select(col).where(F.col(col).isNotNull())
-                    .join(refs, col, "left_anti").agg(F.count(F.lit(1)).alias("bad_rows")))
-        parts.append(dangling.select(F.lit(name).alias("table_name"),
-                                     F.lit(f"dangling:{col}").alias("check_name"), "bad_rows"))
+        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        counts = per_key.agg(
+            F.coalesce(F.sum(F.when(F.col(key).isNotNull() & (F.col("n") > 1), F.col("n"))),
+                       F.lit(0)).cast("long").alias("duplicate_key"),
+            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n"))), F.lit(0)).cast("long")
+            .alias("null_key"))
+        parts.append(_as_rows(counts, name, ["duplicate_key", "null_key"]))
+    for name in dict.fromkeys(r[0] for r in REFERENCES):
+        refs = [r for r in REFERENCES if r[0] == name]
+        rows = t[name].select(*dict.fromkeys(col for _, col, _, _ in refs))
+        checks = []
+        for i, (_, col, ref, ref_col) in enumerate(refs):
+            keys = (t[ref].select(F.col(ref_col).alias(f"__ref{i}")).distinct()
+                    .withColumn(f"__hit{i}", F.lit(True)))
+            rows = rows.join(keys, rows[col] == keys[f"__ref{i}"], "left")
+            checks.append(F.count(F.when(F.col(col).isNotNull() & F.col(f"__hit{i}").isNull(),
+                                         F.lit(1))).alias(f"dangling:{col}"))
+        parts.append(_as_rows(rows.agg(*checks), name, [f"dangling:{col}" for _, col, _, _ in refs]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _as_rows(one_row: DataFrame, table: str, checks: list[str]) -> DataFrame:
+    """Turn a one-row frame of named counts into (table_name, check_name, bad_rows) rows."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(f"`{c}`").cast("long")
+                               .alias("bad_rows")) for c in checks])
+    return one_row.select(F.lit(table).alias("table_name"), F.explode(pairs).alias("__c")).select(
+        "table_name", "__c.check_name", "__c.bad_rows")

@@ -35,6 +35,16 @@ from tally.sources.tables import TablesLike, open_tables
 DEFAULT_YEAR = 2024
 
 
+def _orders(when=None):
+    """Number of distinct orders among header rows.
+
+    ``order_id`` is unique in ``order_header``, so counting header rows is
+    the distinct count, without the extra expand-and-aggregate stage a
+    distinct aggregate would add.
+    """
+    return F.count(F.col("order_id") if when is None else F.when(when, F.col("order_id")))
+
+
 def _amount_sum(col: str = "subtotal"):
     return F.sum(col).cast(AMOUNT_SUM_TYPE)
 
@@ -101,8 +111,9 @@ def top_priced_products_with_top_buyer(spark: SparkSession, tables: TablesLike,
         truncated_ratio(F.sum("price_sum"), F.sum("price_n")).alias("avg_unit_price"))
     best = top_n_per_group(per_buyer, "product_id",
                            [F.col("buyer_qty").desc(), F.col("buyer_id").asc()], 1)
-    names = buyer_labels(t).select("buyer_id", F.col("display_name").alias("buyer_name"))
-    out = (totals.join(best.select("product_id", "buyer_id"), "product_id")
+    chosen = best.select("product_id", "buyer_id")
+    names = buyer_labels(t, chosen).select("buyer_id", F.col("display_name").alias("buyer_name"))
+    out = (totals.join(chosen, "product_id")
            .join(names, "buyer_id").join(pricey, "product_id"))
     return (out.select("product_id", "product_name", "total_qty", "buyer_id", "buyer_name",
                        "avg_unit_price", "list_price")
@@ -206,7 +217,7 @@ def top_buyer_per_territory(spark: SparkSession, tables: TablesLike) -> DataFram
     per = orders.groupBy("territory_name", "buyer_id").agg(_amount_sum().alias("total_sales"))
     best = top_n_per_group(per, "territory_name",
                            [F.col("total_sales").desc(), F.col("buyer_id").asc()], 1)
-    names = buyer_labels(t).select("buyer_id", F.col("display_name").alias("buyer_name"))
+    names = buyer_labels(t, best).select("buyer_id", F.col("display_name").alias("buyer_name"))
     return best.join(names, "buyer_id", "left").select(
         "territory_name", "buyer_id", "buyer_name", "total_sales")
 
@@ -218,8 +229,11 @@ def top_buyers_by_revenue(spark: SparkSession, tables: TablesLike, k: int = 10,
     lines = header_lines(t, ["buyer_id", "order_date"],
                          ["qty", "unit_price", "unit_price_discount"], start, end)
     valued = lines.where(F.col("unit_price").isNotNull()).withColumn("line_value", line_value())
-    per = valued.groupBy("buyer_id").agg(
-        _value_sum().alias("revenue"), F.count_distinct("order_id").alias("order_count"))
+    # Revenue per order first; counting those rows per buyer then gives the
+    # number of distinct orders without a distinct aggregate.
+    per_order = valued.groupBy("buyer_id", "order_id").agg(F.sum("line_value").alias("line_value"))
+    per = per_order.groupBy("buyer_id").agg(
+        _value_sum().alias("revenue"), F.count(F.lit(1)).alias("order_count"))
     return per.orderBy(F.col("revenue").desc(), "buyer_id").limit(k).select(
         "buyer_id", "revenue", "order_count")
 
@@ -229,7 +243,7 @@ def buyer_year_spend(spark: SparkSession, tables: TablesLike) -> DataFrame:
     t = open_tables(spark, tables)
     h = t["order_header"]
     return h.groupBy("buyer_id", order_year().alias("order_year")).agg(
-        F.count_distinct("order_id").alias("order_count"),
+        _orders().alias("order_count"),
         _amount_sum().alias("total_sales"),
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"))
@@ -247,7 +261,7 @@ def buyer_rfm_scores(spark: SparkSession, tables: TablesLike,
                                 & ~F.col("status").isin(4, 6))
     per = h.groupBy("buyer_id").agg(
         F.max("order_date").alias("last_order"),
-        F.count_distinct("order_id").alias("frequency"),
+        _orders().alias("frequency"),
         _amount_sum().alias("monetary"))
     return per.select("buyer_id", "last_order",
                       whole_days_between("last_order", as_of_col).alias("recency_days"),
@@ -265,7 +279,7 @@ def territory_year_sales(spark: SparkSession, tables: TablesLike, min_orders: in
     t = open_tables(spark, tables)
     orders = orders_with_territory(t, ["order_id", "order_date", "subtotal"])
     per = orders.groupBy("territory_name", order_year().alias("order_year")).agg(
-        F.count_distinct("order_id").alias("order_count"), _amount_sum().alias("total_sales"))
+        _orders().alias("order_count"), _amount_sum().alias("total_sales"))
     return (per.where((F.col("order_count") > F.lit(min_orders))
                       & (F.col("total_sales") > F.lit(min_sales)))
             .orderBy(F.col("total_sales").desc(), "territory_name", "order_year"))
@@ -319,9 +333,9 @@ def seller_vs_direct_orders(spark: SparkSession, tables: TablesLike) -> DataFram
     via = F.col("seller_id").isNotNull()
     zero = F.lit(0).cast(AMOUNT_SUM_TYPE)
     return orders.groupBy("territory_name", order_year().alias("order_year")).agg(
-        F.count_distinct(F.when(via, F.col("order_id"))).alias("seller_orders"),
+        _orders(via).alias("seller_orders"),
         F.coalesce(F.sum(F.when(via, F.col("subtotal"))).cast(AMOUNT_SUM_TYPE), zero).alias("seller_sales"),
-        F.count_distinct(F.when(~via, F.col("order_id"))).alias("direct_orders"),
+        _orders(~via).alias("direct_orders"),
         F.coalesce(F.sum(F.when(~via, F.col("subtotal"))).cast(AMOUNT_SUM_TYPE), zero).alias("direct_sales"))
 
 
@@ -367,7 +381,7 @@ def seller_year_summary(spark: SparkSession, tables: TablesLike, min_orders: int
     t = open_tables(spark, tables)
     h = t["order_header"].where(F.col("seller_id").isNotNull())
     per = h.groupBy("seller_id", order_year().alias("order_year")).agg(
-        F.count_distinct("order_id").alias("order_count"), _amount_sum().alias("total_sales"))
+        _orders().alias("order_count"), _amount_sum().alias("total_sales"))
     return per.where((F.col("order_count") > F.lit(min_orders))
                      & (F.col("total_sales") > F.lit(min_sales)))
 
@@ -377,7 +391,7 @@ def seller_month_sales(spark: SparkSession, tables: TablesLike) -> DataFrame:
     t = open_tables(spark, tables)
     h = t["order_header"].where(F.col("seller_id").isNotNull())
     return h.groupBy("seller_id", month_start("order_date").alias("month_start")).agg(
-        F.count_distinct("order_id").alias("order_count"), _amount_sum().alias("total_sales"))
+        _orders().alias("order_count"), _amount_sum().alias("total_sales"))
 
 
 # ---------------------------------------------------------------- hierarchy and units
@@ -471,11 +485,15 @@ def late_order_lines(spark: SparkSession, tables: TablesLike, max_days: int = 30
 def repeated_line_deliveries(spark: SparkSession, tables: TablesLike) -> DataFrame:
     """Lines delivered more than once: copies, distinct versions, first and last arrival.
 
-    Rows are first grouped on every column (NULLs equal), which also
-    collapses copies map-side, then per ``line_id``.
+    A narrow first pass counts rows per ``line_id`` (reading one column);
+    only the repeated ids are then grouped on every column (NULLs equal) to
+    count distinct versions, so the wide shuffle covers the repeats alone.
     """
     t = open_tables(spark, tables)
     lines = t["order_line"]
+    repeated = (lines.groupBy("line_id").agg(F.count(F.lit(1)).alias("__n"))
+                .where(F.col("__n") > 1).select("line_id"))
+    lines = lines.join(repeated, "line_id", "left_semi")
     versions = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("__copies"))
     per = versions.groupBy("line_id").agg(
         F.sum("__copies").alias("copies"),

@@ -93,12 +93,15 @@ def course_grade_summary(spark: SparkSession, tables: TablesLike,
     """Per course: attempts, distinct students, distinct passing students, best grade."""
     t = open_tables(spark, tables)
     rows = t["enrolment"].where(F.col("course_id").isNotNull()).distinct()
-    return rows.groupBy("course_id").agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.count_distinct("student_id").alias("students"),
-        F.count_distinct(F.when(F.col("grade") >= F.lit(pass_mark), F.col("student_id")))
-        .alias("passed"),
-        F.max("grade").alias("best_grade"))
+    # One row per (course, student) first - NULL students form their own
+    # group - so the per-course counts need no distinct aggregate.
+    per_student = rows.groupBy("course_id", "student_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max("grade").alias("best"))
+    return per_student.groupBy("course_id").agg(
+        F.sum("n").alias("attempts"),
+        F.count("student_id").alias("students"),
+        F.count(F.when(F.col("best") >= F.lit(pass_mark), F.col("student_id"))).alias("passed"),
+        F.max("best").alias("best_grade"))
 
 
 def teacher_course_pass_rates(spark: SparkSession, tables: TablesLike,
