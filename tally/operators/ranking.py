@@ -67,3 +67,18 @@ def attach_top_contributor(left: DataFrame, facts: DataFrame, on: str | Sequence
     per = facts.groupBy(*on, contributor).agg(measure.alias(contributor_total))
     best = top_n_per_group(per, on, _order(contributor_total, [contributor]), 1)
     return left.join(best, on, "inner")
+
+
+def best_in_group(measure: str, tie_break: str, name: str = "best") -> Column:
+    """Aggregate: the ``tie_break`` value of the row with the largest ``measure``.
+
+    Ties go to the smallest ``tie_break``; NULL measures rank last.  Used
+    inside ``groupBy(...).agg``, it picks the winner in the same two-phase
+    aggregation that computes the group's totals: each map task forwards one
+    candidate per group, so a hot group costs no more than any other and no
+    window or second pass over the rows is needed.  ``measure`` must be
+    numeric.
+    """
+    m = F.col(measure)
+    return F.min(F.struct(m.isNull().alias("null_measure"), (-m).alias("neg_measure"),
+                          F.col(tie_break).alias("winner"))).getField("winner").alias(name)

@@ -26,10 +26,11 @@ from tally.functions.money import (
 from tally.functions.names import full_name
 from tally.functions.time import month_start, order_year, period_of_year, whole_days_between
 from tally.operators.compare import above_average
-from tally.operators.ranking import attach_top_contributor, top_groups, top_n_per_group
+from tally.operators.ranking import best_in_group, top_groups, top_n_per_group
 from tally.plans.common import (
     buyer_labels, categorised_products, header_lines, orders_with_territory,
 )
+from tally.session import ensure_checkpoint_dir
 from tally.sources.tables import TablesLike, open_tables
 
 DEFAULT_YEAR = 2024
@@ -101,23 +102,34 @@ def top_priced_products_with_top_buyer(spark: SparkSession, tables: TablesLike,
                          start, end)
     # Only listed, expensive products matter: reduce the lines before grouping.
     lines = lines.join(pricey.select("product_id"), "product_id", "left_semi")
-    # One aggregate per (product, buyer) feeds both the product totals and the
-    # choice of top buyer; the mean price is rebuilt exactly from partial sums.
     per_buyer = lines.groupBy("product_id", "buyer_id").agg(
         F.sum("qty").alias("buyer_qty"), F.sum("unit_price").alias("price_sum"),
         F.count("unit_price").alias("price_n"))
-    totals = per_buyer.groupBy("product_id").agg(
+    # One aggregation per product gives its units, its exact mean price and
+    # its top buyer together.
+    per_product = per_buyer.groupBy("product_id").agg(
         F.sum("buyer_qty").alias("total_qty"),
-        truncated_ratio(F.sum("price_sum"), F.sum("price_n")).alias("avg_unit_price"))
-    best = top_n_per_group(per_buyer, "product_id",
-                           [F.col("buyer_qty").desc(), F.col("buyer_id").asc()], 1)
-    chosen = best.select("product_id", "buyer_id")
-    names = buyer_labels(t, chosen).select("buyer_id", F.col("display_name").alias("buyer_name"))
-    out = (totals.join(chosen, "product_id")
-           .join(names, "buyer_id").join(pricey, "product_id"))
-    return (out.select("product_id", "product_name", "total_qty", "buyer_id", "buyer_name",
-                       "avg_unit_price", "list_price")
-            .orderBy(F.col("total_qty").desc(), "product_id").limit(k))
+        truncated_ratio(F.sum("price_sum"), F.sum("price_n")).alias("avg_unit_price"),
+        best_in_group("buyer_qty", "buyer_id", "buyer_id"))
+    # A product whose top buyer is unknown drops out (no runner-up) before the cut.
+    known = per_product.join(t["buyer"].select("buyer_id"), "buyer_id", "left_semi")
+    top = (known.join(pricey, "product_id")
+           .orderBy(F.col("total_qty").desc(), "product_id").limit(k))
+    # At most k rows: materialise them once so the name lookups below can
+    # broadcast them without recomputing the aggregation.
+    top = _materialise(top)
+    names = buyer_labels(t, F.broadcast(top.select("buyer_id"))).select(
+        "buyer_id", F.col("display_name").alias("buyer_name"))
+    return (F.broadcast(top).join(names, "buyer_id")
+            .select("product_id", "product_name", "total_qty", "buyer_id", "buyer_name",
+                    "avg_unit_price", "list_price")
+            .orderBy(F.col("total_qty").desc(), "product_id"))
+
+
+def _materialise(small: DataFrame) -> DataFrame:
+    """Write a result of proven small size to the checkpoint folder and read it back."""
+    ensure_checkpoint_dir(small.sparkSession)
+    return small.checkpoint(eager=True)
 
 
 def category_best_sellers(spark: SparkSession, tables: TablesLike) -> DataFrame:
@@ -180,10 +192,13 @@ def top_buyer_per_product(spark: SparkSession, tables: TablesLike) -> DataFrame:
     t = open_tables(spark, tables)
     lines = header_lines(t, ["buyer_id"], ["product_id", "qty"])
     per_buyer = lines.groupBy("product_id", "buyer_id").agg(F.sum("qty").alias("buyer_qty"))
-    totals = per_buyer.groupBy("product_id").agg(F.sum("buyer_qty").alias("product_qty"))
-    best = attach_top_contributor(totals, per_buyer, "product_id", "buyer_id",
-                                  F.sum("buyer_qty"), contributor_total="buyer_qty")
-    return best.select("product_id", "buyer_id", "buyer_qty", "product_qty")
+    # Totals and the winning buyer (with its quantity) in one aggregation.
+    per_product = per_buyer.groupBy("product_id").agg(
+        F.sum("buyer_qty").alias("product_qty"),
+        F.min(F.struct((-F.col("buyer_qty")).alias("neg"), F.col("buyer_id").alias("buyer_id")))
+        .alias("best"))
+    return per_product.select("product_id", F.col("best.buyer_id").alias("buyer_id"),
+                              (-F.col("best.neg")).alias("buyer_qty"), "product_qty")
 
 
 def product_price_vs_list(spark: SparkSession, tables: TablesLike) -> DataFrame:

@@ -24,14 +24,18 @@ def test_top_k_avoids_a_global_sort(spark, sf):
 def test_top_one_per_group_limits_before_the_shuffle(spark, sf):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        for df in (sales.category_best_sellers(spark, sf), sales.top_buyer_per_territory(spark, sf),
-                   sales.top_buyer_per_product(spark, sf)):
+        for df in (sales.category_best_sellers(spark, sf), sales.top_buyer_per_territory(spark, sf)):
             p = plan(df)
             assert p.count("WindowGroupLimit") >= 2, p
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+def test_top_buyer_is_chosen_inside_the_product_aggregation(spark, sf):
+    p = plan(sales.top_buyer_per_product(spark, sf))
+    assert "partial_min" in p and "Window" not in p
+
+
 def test_year_filter_reaches_the_scan(spark, sf):
     p = plan(sales.order_lines_of_year(spark, sf, year=2024))
     assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date" in p
