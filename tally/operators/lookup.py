@@ -9,26 +9,35 @@ from pyspark.sql import functions as F
 
 
 def resolve_label(df: DataFrame, lookups: Sequence[tuple[DataFrame, str, str, Column]],
-                  output: str, default: Column | None = None) -> DataFrame:
-    """The first non-NULL label among several optional dimensions.
+                  output: str, default: Column | None = None, source: str | None = None,
+                  source_names: Sequence[str] | None = None,
+                  default_source: str | None = None) -> DataFrame:
+    """The label of the first optional dimension that has a row for each ``df`` row.
 
     Each lookup is ``(dim, left_key, dim_key, label_expr)``: ``df`` is
     left-joined to ``dim`` on ``left_key == dim_key`` and ``label_expr``
-    (evaluated over ``dim``'s columns, NULL when no row matched) becomes a
-    candidate.  Keys must be unique in each ``dim``, so no row is multiplied.
+    (over ``dim``'s columns) is the label when a row matched - even if the
+    label itself is NULL.  Rows matched by no lookup get ``default``.  With
+    ``source``, a column of that name tells which lookup supplied the label
+    (``source_names``, else its index) or ``default_source``.  Keys must be
+    unique in each ``dim``, so no row is multiplied.
     """
-    labels = []
     out = df
-    for i, (dim, left_key, dim_key, label) in enumerate(lookups):
-        tag = f"__label{i}"
-        found = f"__found{i}"
-        side = dim.select(F.col(dim_key).alias(f"__key{i}"), label.alias(tag),
-                          F.lit(True).alias(found))
+    label: Column | None = default
+    origin: Column | None = F.lit(default_source)
+    names = list(source_names) if source_names else [str(i) for i in range(len(lookups))]
+    # Build the CASE from the last lookup up so the first match wins.
+    for i in reversed(range(len(lookups))):
+        dim, left_key, dim_key, expr = lookups[i]
+        side = dim.select(F.col(dim_key).alias(f"__key{i}"), expr.alias(f"__label{i}"),
+                          F.lit(True).alias(f"__found{i}"))
         out = out.join(side, out[left_key] == side[f"__key{i}"], "left").drop(f"__key{i}")
-        labels.append(F.when(F.col(found), F.col(tag)))
-    if default is not None:
-        labels.append(default)
-    out = out.withColumn(output, F.coalesce(*labels))
+        hit = F.coalesce(F.col(f"__found{i}"), F.lit(False))
+        label = F.when(hit, F.col(f"__label{i}")).otherwise(label if label is not None else F.lit(None))
+        origin = F.when(hit, F.lit(names[i])).otherwise(origin)
+    out = out.withColumn(output, label)
+    if source is not None:
+        out = out.withColumn(source, origin)
     return out.drop(*[c for c in out.columns if c.startswith("__label") or c.startswith("__found")])
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.names import full_name
 from tally.functions.time import in_period
+from tally.operators.lookup import flatten_hierarchy, resolve_label
 from tally.sources.tables import TableSet
 
 
@@ -49,7 +50,7 @@ def categorised_products(t: TableSet, how: str = "inner") -> DataFrame:
     sub = t["product_subcategory"].select("subcategory_id", "category_id",
                                           F.col("name").alias("subcategory_name"))
     cat = t["product_category"].select("category_id", F.col("name").alias("category_name"))
-    return product.join(sub, "subcategory_id", how).join(cat, "category_id", how)
+    return flatten_hierarchy(product, [(sub, "subcategory_id"), (cat, "category_id")], how)
 
 
 def category_products(t: TableSet, category_name: str | None = None) -> DataFrame:
@@ -73,7 +74,7 @@ def person_names(t: TableSet, id_name: str = "person_id", name: str = "person_na
                          full_name("first_name", "last_name").alias(name))
 
 
-def buyer_labels(t: TableSet, ids: DataFrame | None = None) -> DataFrame:
+def buyer_labels(t: TableSet, ids: DataFrame | None = None, ids_bounded: bool = False) -> DataFrame:
     """buyer_id with buyer_type and display_name.
 
     The store's name (as stored) when ``store_id`` finds a store, else the
@@ -84,22 +85,25 @@ def buyer_labels(t: TableSet, ids: DataFrame | None = None) -> DataFrame:
     chosen buyers) the buyer, store and person tables are first cut to the
     rows those buyers need with semi joins, whose small side Spark can
     broadcast; the outer joins then run on a handful of rows instead of
-    shuffling whole dimension tables.
+    shuffling whole dimension tables.  Pass ``ids_bounded=True`` only when
+    the number of ids has a proven small bound (such as a top-k): the id
+    set and the buyer rows it selects are then broadcast explicitly.
     """
     buyer = t["buyer"].select("buyer_id", "store_id", "person_id")
     store = t["store"].select(F.col("store_id").alias("__sid"), F.col("name").alias("__store_name"))
     person = t["person"].select(F.col("person_id").alias("__pid"),
                                 full_name("first_name", "last_name").alias("__person_name"))
     if ids is not None:
-        buyer = buyer.join(ids.select("buyer_id").distinct(), "buyer_id", "left_semi")
-        store = store.join(buyer.select(F.col("store_id").alias("__sid")), "__sid", "left_semi")
-        person = person.join(buyer.select(F.col("person_id").alias("__pid")), "__pid", "left_semi")
-    out = (buyer.join(store, buyer["store_id"] == store["__sid"], "left")
-           .join(person, buyer["person_id"] == person["__pid"], "left"))
-    kind = (F.when(F.col("__sid").isNotNull(), F.lit("store"))
-            .when(F.col("__pid").isNotNull(), F.lit("person"))
-            .otherwise(F.lit("unknown")))
-    label = (F.when(F.col("__sid").isNotNull(), F.col("__store_name"))
-             .when(F.col("__pid").isNotNull(), F.col("__person_name"))
-             .otherwise(F.lit(" ")))
-    return out.select("buyer_id", kind.alias("buyer_type"), label.alias("display_name"))
+        small = F.broadcast if ids_bounded else (lambda df: df)
+        buyer = buyer.join(small(ids.select("buyer_id").distinct()), "buyer_id", "left_semi")
+        store = store.join(small(buyer.select(F.col("store_id").alias("__sid"))), "__sid", "left_semi")
+        person = person.join(small(buyer.select(F.col("person_id").alias("__pid"))), "__pid",
+                             "left_semi")
+        buyer = small(buyer)
+        store = small(store)
+        person = small(person)
+    out = resolve_label(buyer, [(store, "store_id", "__sid", F.col("__store_name")),
+                                (person, "person_id", "__pid", F.col("__person_name"))],
+                        "display_name", default=F.lit(" "), source="buyer_type",
+                        source_names=["store", "person"], default_source="unknown")
+    return out.select("buyer_id", "buyer_type", "display_name")

@@ -120,8 +120,10 @@ def order_line_facts(spark: SparkSession, tables: TablesLike, output: str | None
     One row per distinct ``line_id`` whose order exists.  Territory,
     product, subcategory and category are optional lookups (left joins on
     unique keys), so a missing dimension leaves NULL names and keeps the
-    line.  The rows are repartitioned by year before the write so each
-    year's folder gets a bounded number of files.
+    line.  Before the write the rows are rebalanced on the year: adaptive
+    execution then splits a large year into many tasks and merges small
+    ones, so each year's folder gets files near the advisory partition size
+    rather than one file per task and year (or one huge file per year).
     """
     t = open_tables(spark, tables)
     target = _output(spark, t, "order_line_facts", output)
@@ -143,7 +145,7 @@ def order_line_facts(spark: SparkSession, tables: TablesLike, output: str | None
              .withColumn("order_year", order_year())
              .withColumn("line_value", line_value())
              .select(*FACT_COLUMNS))
-    (facts.repartition("order_year").write.mode("overwrite").partitionBy("order_year")
+    (facts.hint("rebalance", "order_year").write.mode("overwrite").partitionBy("order_year")
      .parquet(f"{target}/order_line_facts"))
     return spark.read.parquet(f"{target}/order_line_facts").select(*FACT_COLUMNS)
 

@@ -26,6 +26,7 @@ from tally.functions.money import (
 from tally.functions.names import full_name
 from tally.functions.time import month_start, order_year, period_of_year, whole_days_between
 from tally.operators.compare import above_average
+from tally.operators.summary import yearly_summary
 from tally.operators.ranking import best_in_group, top_groups, top_n_per_group
 from tally.plans.common import (
     buyer_labels, categorised_products, header_lines, orders_with_territory,
@@ -118,7 +119,7 @@ def top_priced_products_with_top_buyer(spark: SparkSession, tables: TablesLike,
     # At most k rows: materialise them once so the name lookups below can
     # broadcast them without recomputing the aggregation.
     top = _materialise(top)
-    names = buyer_labels(t, F.broadcast(top.select("buyer_id"))).select(
+    names = buyer_labels(t, top.select("buyer_id"), ids_bounded=True).select(
         "buyer_id", F.col("display_name").alias("buyer_name"))
     return (F.broadcast(top).join(names, "buyer_id")
             .select("product_id", "product_name", "total_qty", "buyer_id", "buyer_name",
@@ -293,10 +294,11 @@ def territory_year_sales(spark: SparkSession, tables: TablesLike, min_orders: in
     """
     t = open_tables(spark, tables)
     orders = orders_with_territory(t, ["order_id", "order_date", "subtotal"])
-    per = orders.groupBy("territory_name", order_year().alias("order_year")).agg(
-        _orders().alias("order_count"), _amount_sum().alias("total_sales"))
-    return (per.where((F.col("order_count") > F.lit(min_orders))
-                      & (F.col("total_sales") > F.lit(min_sales)))
+    per = yearly_summary(orders, ["territory_name"], "order_date",
+                         [_orders().alias("order_count"), _amount_sum().alias("total_sales")],
+                         having=(F.col("order_count") > F.lit(min_orders))
+                         & (F.col("total_sales") > F.lit(min_sales)))
+    return (per
             .orderBy(F.col("total_sales").desc(), "territory_name", "order_year"))
 
 
@@ -395,10 +397,10 @@ def seller_year_summary(spark: SparkSession, tables: TablesLike, min_orders: int
     """Orders and sales per seller and year, kept above strict thresholds."""
     t = open_tables(spark, tables)
     h = t["order_header"].where(F.col("seller_id").isNotNull())
-    per = h.groupBy("seller_id", order_year().alias("order_year")).agg(
-        _orders().alias("order_count"), _amount_sum().alias("total_sales"))
-    return per.where((F.col("order_count") > F.lit(min_orders))
-                     & (F.col("total_sales") > F.lit(min_sales)))
+    return yearly_summary(h, ["seller_id"], "order_date",
+                          [_orders().alias("order_count"), _amount_sum().alias("total_sales")],
+                          having=(F.col("order_count") > F.lit(min_orders))
+                          & (F.col("total_sales") > F.lit(min_sales)))
 
 
 def seller_month_sales(spark: SparkSession, tables: TablesLike) -> DataFrame:
