@@ -193,7 +193,11 @@ def merge_order_lines_incremental(spark: SparkSession, tables: TablesLike,
             batch = batch.where(F.col("modified_at") < F.lit(end).cast("timestamp_ntz"))
         batch = batch.dropDuplicates(["line_id"])
         if committed:
-            seen = spark.read.schema(ORDER_LINE_SCHEMA).parquet(*committed).select("line_id")
+            # Cut the target's ids to those in this batch first: the batch's
+            # ids are the small side, so the target's line_id column is only
+            # scanned (Spark can broadcast the batch ids), never shuffled.
+            target_ids = spark.read.schema(ORDER_LINE_SCHEMA).parquet(*committed).select("line_id")
+            seen = target_ids.join(batch.select("line_id"), "line_id", "left_semi")
             batch = batch.join(seen, "line_id", "left_anti")
         path = f"{target}/batch={key}"
         batch.select(*[f.name for f in ORDER_LINE_SCHEMA.fields]).write.mode("overwrite").parquet(path)

@@ -519,3 +519,45 @@ def repeated_line_deliveries(spark: SparkSession, tables: TablesLike) -> DataFra
         F.max("modified_at").alias("last_seen"))
     return per.where(F.col("copies") > 1).select(
         "line_id", "copies", "versions", "first_seen", "last_seen")
+
+
+# ---------------------------------------------------------------- quotas and cohorts
+
+def seller_quota_attainment(spark: SparkSession, tables: TablesLike) -> DataFrame:
+    """Per seller and calendar year: sales against the seller's yearly quota.
+
+    Sales are the subtotals of the seller's orders in the year; sellers
+    missing from ``seller`` or without a quota are left out (there is
+    nothing to attain).  ``attainment`` = sales / quota as a double.
+    """
+    t = open_tables(spark, tables)
+    h = t["order_header"].where(F.col("seller_id").isNotNull())
+    per = h.groupBy("seller_id", order_year().alias("order_year")).agg(
+        _orders().alias("order_count"), _amount_sum().alias("total_sales"))
+    quota = t["seller"].where(F.col("sales_quota").isNotNull() & (F.col("sales_quota") > 0)).select(
+        "seller_id", "sales_quota")
+    out = per.join(quota, "seller_id")
+    return out.select("seller_id", "order_year", "order_count", "total_sales", "sales_quota",
+                      (F.col("total_sales").cast("double") / F.col("sales_quota").cast("double"))
+                      .alias("attainment"))
+
+
+def buyer_first_purchase_cohorts(spark: SparkSession, tables: TablesLike) -> DataFrame:
+    """Buyers grouped by the month of their first order, followed month by month.
+
+    Per cohort (month of a buyer's first order) and month offset since then
+    (0 = the first month): active buyers, orders and sales.  Every order and
+    status counts.  Each buyer's first month is found by one aggregation
+    and joined back to its orders on ``buyer_id``.
+    """
+    t = open_tables(spark, tables)
+    h = t["order_header"].select("order_id", "buyer_id", "order_date", "subtotal").withColumn(
+        "month", month_start("order_date"))
+    first = h.groupBy("buyer_id").agg(F.min("month").alias("cohort_month"))
+    joined = h.join(first, "buyer_id").withColumn(
+        "month_offset", F.months_between("month", "cohort_month").cast("int"))
+    per_buyer = joined.groupBy("cohort_month", "month_offset", "buyer_id").agg(
+        _orders().alias("orders"), _amount_sum().alias("sales"))
+    return per_buyer.groupBy("cohort_month", "month_offset").agg(
+        F.count(F.lit(1)).alias("active_buyers"), F.sum("orders").alias("orders"),
+        F.sum("sales").cast(AMOUNT_SUM_TYPE).alias("total_sales"))

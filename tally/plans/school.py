@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,3 +127,30 @@ def teacher_course_pass_rates(spark: SparkSession, tables: TablesLike,
     rate = F.when(students == 0, F.lit(None)).otherwise(passed.cast("double") / students.cast("double"))
     return out.select("teacher_id", "course_id", students.alias("students"),
                       passed.alias("passed"), rate.cast(T.DoubleType()).alias("pass_rate"))
+
+
+def course_retake_outcomes(spark: SparkSession, tables: TablesLike,
+                           pass_mark: int = PASS_MARK) -> DataFrame:
+    """For each failed attempt, whether and how many attempts later the course was passed.
+
+    Attempts are a student's rows for one exact course, ordered by
+    ``recorded_at``; failed means a grade below the pass mark (NULL grades
+    are neither).  ``passed_later`` tells whether a later attempt passed,
+    ``attempts_to_pass`` how many attempts after the failed one the first
+    later pass came (NULL if none).  Rows without a student or course are
+    ignored; exact repeats count once.
+    """
+    t = open_tables(spark, tables)
+    e = (t["enrolment"].where(F.col("student_id").isNotNull() & F.col("course_id").isNotNull())
+         .distinct())
+    w = Window.partitionBy("student_id", "course_id").orderBy("recorded_at", "term", "grade")
+    after = w.rowsBetween(1, Window.unboundedFollowing)
+    numbered = e.withColumn("attempt", F.row_number().over(w))
+    # The first passing attempt after each row, from one ordered pass over
+    # the student's attempts at the course (no pairing of attempts).
+    numbered = numbered.withColumn(
+        "first_pass", F.min(F.when(F.col("grade") >= F.lit(pass_mark), F.col("attempt"))).over(after))
+    failed = numbered.where(F.col("grade") < F.lit(pass_mark))
+    return failed.select("student_id", "course_id", "term", "recorded_at", "grade",
+                         F.col("first_pass").isNotNull().alias("passed_later"),
+                         (F.col("first_pass") - F.col("attempt")).cast("int").alias("attempts_to_pass"))
