@@ -7,31 +7,40 @@ every ``k``-subset is frequent (candidate pruning on the small itemset
 tables), and counts them.  Only frequent items ever enter the extension
 join, so a basket contributes rows in proportion to its frequent itemsets
 times its frequent items - never its raw line count.
+
+Itemsets are carried as one column per position (``i1 < i2 < ...``), so
+every join and grouping is a plain multi-column equi-join that Spark
+compiles; arrays are built only for the output.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.session import ensure_checkpoint_dir
 
 
-def _key(items: Column) -> Column:
-    """A join key for a sorted item array."""
-    return F.concat_ws(",", F.transform(items, lambda x: x.cast("string")))
+def _cols(k: int) -> list[str]:
+    return [f"i{j}" for j in range(1, k + 1)]
 
 
-def _prune(candidates: DataFrame, frequent: DataFrame, k: int) -> DataFrame:
-    """Keep (k+1)-candidates whose k-subsets are all frequent."""
-    subsets = candidates.select(
-        "key", F.explode(F.transform(F.sequence(F.lit(0), F.lit(k)),
-                                     lambda i: F.filter(F.col("items"), lambda x, j: j != i)))
-        .alias("sub"))
-    present = (subsets.join(frequent.select(F.col("key").alias("sub_key")),
-                            _key(F.col("sub")) == F.col("sub_key"), "inner")
-               .groupBy("key").agg(F.count(F.lit(1)).alias("n")))
-    return candidates.join(present.where(F.col("n") == k + 1).select("key"), "key", "left_semi")
+def _candidates(level: DataFrame, k: int) -> DataFrame:
+    """(k+1)-sets whose every k-subset is in ``level`` (columns i1..i{k+1})."""
+    cols = _cols(k)
+    a = level.select(*cols)
+    b = level.select(*cols[:-1], F.col(cols[-1]).alias(f"i{k + 1}"))
+    cands = a.join(b, cols[:-1]).where(F.col(cols[-1]) < F.col(f"i{k + 1}"))
+    names = _cols(k + 1)
+    # Subsets that drop positions 1..k-1 (dropping k or k+1 gives the two
+    # joined sets, frequent by construction).
+    for drop in range(k - 1):
+        kept = [c for j, c in enumerate(names) if j != drop]
+        sub = level.select(*[F.col(c).alias(kept[j]) for j, c in enumerate(cols)])
+        cands = cands.join(sub, kept, "left_semi")
+    return cands
 
 
 def frequent_itemsets(baskets: DataFrame, basket: str, item: str, min_count: Column,
@@ -48,40 +57,25 @@ def frequent_itemsets(baskets: DataFrame, basket: str, item: str, min_count: Col
     not grow with the level and no level is recomputed.
     """
     ensure_checkpoint_dir(baskets.sparkSession)
-    pairs = (baskets.select(F.col(basket).alias("basket"), F.col(item).cast("long").alias("item"))
-             .where(F.col("item").isNotNull()).distinct())
-    level = (pairs.groupBy("item").agg(F.count(F.lit(1)).alias("orders"))
-             .where(F.col("orders") >= min_count)
-             .select(F.array("item").alias("items"), "orders"))
-    level = level.withColumn("key", _key(F.col("items"))).checkpoint()
-    results = [level.select("items", F.lit(1).alias("size"), "orders")]
-    items = pairs.join(level.select(F.col("items")[0].alias("item")), "item", "left_semi").checkpoint()
-    contained = items.select("basket", F.array("item").alias("items"), F.col("item").alias("last"))
+    pairs = (baskets.select(F.col(basket).alias("basket"), F.col(item).cast("long").alias("i1"))
+             .where(F.col("i1").isNotNull()).distinct())
+    level = (pairs.groupBy("i1").agg(F.count(F.lit(1)).alias("orders"))
+             .where(F.col("orders") >= min_count)).checkpoint()
+    results = [level.select(F.array("i1").alias("items"), F.lit(1).alias("size"), "orders")]
+    items = pairs.join(level.select("i1"), "i1", "left_semi").checkpoint()
+    contained = items
     for k in range(1, max_size):
-        # Candidates: join frequent k-sets sharing their first k-1 items.
-        a = level.select(F.slice("items", 1, k - 1).alias("prefix"),
-                         F.element_at("items", k).alias("a_last"), F.col("items").alias("a_items"))
-        b = level.select(F.slice("items", 1, k - 1).alias("prefix"),
-                         F.element_at("items", k).alias("b_last"))
-        cands = (a.join(b, "prefix").where(F.col("a_last") < F.col("b_last"))
-                 .select(F.concat("a_items", F.array("b_last")).alias("items")))
-        cands = cands.withColumn("key", _key(F.col("items")))
+        cols, nxt = _cols(k), f"i{k + 1}"
+        ext = (contained.join(items.select("basket", F.col("i1").alias(nxt)), "basket")
+               .where(F.col(cols[-1]) < F.col(nxt)))
         if k > 1:
-            cands = _prune(cands, level, k)
-        ext = (contained.join(items.withColumnRenamed("item", "next"), "basket")
-               .where(F.col("next") > F.col("last"))
-               .select("basket", F.concat("items", F.array("next")).alias("items"),
-                       F.col("next").alias("last")))
-        ext = ext.withColumn("key", _key(F.col("items")))
-        ext = ext.join(cands.select("key"), "key", "left_semi")
-        counted = ext.groupBy("key").agg(F.count(F.lit(1)).alias("orders"),
-                                         F.first("items").alias("items"))
-        level = counted.where(F.col("orders") >= min_count).select("items", "orders", "key").checkpoint()
-        results.append(level.select("items", F.lit(k + 1).alias("size"), "orders"))
+            # Pairs need no pruning: both items are frequent already.
+            ext = ext.join(_candidates(level, k), _cols(k + 1), "left_semi")
+        level = (ext.groupBy(*_cols(k + 1)).agg(F.count(F.lit(1)).alias("orders"))
+                 .where(F.col("orders") >= min_count)).checkpoint()
+        results.append(level.select(F.array(*_cols(k + 1)).alias("items"),
+                                    F.lit(k + 1).alias("size"), "orders"))
         if k + 1 < max_size:
-            contained = (ext.join(level.select("key"), "key", "left_semi")
-                         .select("basket", "items", "last").checkpoint())
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
+            contained = ext.join(level.select(*_cols(k + 1)), _cols(k + 1), "left_semi").checkpoint()
+    out = reduce(DataFrame.unionByName, results)
     return out.select("items", F.col("size").cast("int"), F.col("orders").cast("long"))
