@@ -128,7 +128,11 @@ def top_priced_products_with_top_buyer(spark: SparkSession, tables: TablesLike,
 
 
 def _materialise(small: DataFrame) -> DataFrame:
-    """Write a result of proven small size to the checkpoint folder and read it back."""
+    """Write a result of proven small size to the checkpoint folder and read it back.
+
+    The reliable checkpoint survives executor loss and cuts the lineage, so
+    the aggregation behind it runs once however often the result is used.
+    """
     ensure_checkpoint_dir(small.sparkSession)
     return small.checkpoint(eager=True)
 
