@@ -19,7 +19,7 @@ from tally.functions.time import order_year
 from tally.session import job_folder
 from tally.sources.schemas import ENROLMENT_SCHEMA, ORDER_LINE_SCHEMA, check_schema, read_declared
 from tally.sources.storage import committed_children
-from tally.sources.tables import TableSet, TablesLike, open_tables
+from tally.sources.tables import SALES_TABLES, SCHOOL_TABLES, TableSet, TablesLike, open_tables
 
 
 def _output(spark: SparkSession, t: TableSet, job: str, output: str | None) -> str:
@@ -245,3 +245,37 @@ def run_sales_reports(spark: SparkSession, tables: TablesLike, output: str | Non
             F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count")
         counts = written if counts is None else counts.unionByName(written)
     return counts
+
+
+def publish_tables(spark: SparkSession, tables: TablesLike, database: str, buckets: int = 64,
+                   location: str | None = None) -> DataFrame:
+    """Publish the twelve tables to a catalog database, laid out for the reports.
+
+    ``order_line`` is de-duplicated on ``line_id`` and, like
+    ``order_header``, written bucketed and sorted on ``order_id`` into the
+    same number of buckets.  Reports over
+    :func:`tally.sources.tables.catalog_tables` then need neither the
+    de-duplication shuffle nor a shuffle to join lines to their orders:
+    matching buckets are joined task by task.  Dimension and school tables
+    are copied as they are.  Tables are replaced on a rerun.  ``location``
+    places a newly created database on shared storage.  Returns one row per
+    table with the rows written.
+    """
+    t = open_tables(spark, tables)
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
+    counts = None
+    for name in SALES_TABLES + SCHOOL_TABLES:
+        df = t[name]
+        writer = None
+        if name == "order_line":
+            df = _declared(spark, t, name, ORDER_LINE_SCHEMA).dropDuplicates(["line_id"])
+        if name in ("order_line", "order_header"):
+            writer = df.write.bucketBy(buckets, "order_id").sortBy("order_id")
+        else:
+            writer = df.write
+        writer.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
+        written = spark.table(f"`{database}`.`{name}`").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), "rows")
+        counts = written if counts is None else counts.unionByName(written)
+    return counts

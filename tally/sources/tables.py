@@ -75,6 +75,20 @@ class TableSet(Mapping):
         return lines.dropDuplicates(["line_id"])
 
 
+def catalog_tables(spark: SparkSession, database: str, names=SALES_TABLES + SCHOOL_TABLES,
+                   lines_unique: bool = True) -> TableSet:
+    """A TableSet over tables registered in the session catalog under ``database``.
+
+    Use it over tables written by :func:`tally.plans.loads.publish_tables`:
+    their order lines are already unique per ``line_id`` and both order
+    tables are bucketed on ``order_id``, so reports skip the line
+    de-duplication and join headers to lines without a shuffle.
+    """
+    frames = {name: spark.table(f"{database}.{name}") for name in names
+              if spark.catalog.tableExists(f"{database}.{name}")}
+    return TableSet(spark, frames=frames, lines_unique=lines_unique)
+
+
 TablesLike = Union[TableSet, str, Mapping[str, DataFrame]]
 
 
