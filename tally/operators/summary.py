@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tally.functions.time import order_year
 
@@ -17,6 +16,3 @@ def yearly_summary(df: DataFrame, keys: Sequence[str], time_col: str,
     out = df.groupBy(*keys, order_year(time_col).alias(year_name)).agg(*measures)
     return out.where(having) if having is not None else out
 
-
-def count_distinct_exact(col: str) -> Column:
-    return F.count_distinct(F.col(col))

@@ -68,12 +68,6 @@ def orders_with_territory(t: TableSet, cols=()) -> DataFrame:
     return t["order_header"].select(*hcols).join(terr, "territory_id")
 
 
-def person_names(t: TableSet, id_name: str = "person_id", name: str = "person_name") -> DataFrame:
-    person = t["person"]
-    return person.select(F.col("person_id").alias(id_name),
-                         full_name("first_name", "last_name").alias(name))
-
-
 def buyer_labels(t: TableSet, ids: DataFrame | None = None, ids_bounded: bool = False) -> DataFrame:
     """buyer_id with buyer_type and display_name.
 

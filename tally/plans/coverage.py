@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tally.functions.names import full_name
 from tally.operators.division import divide, missing_pairs
-from tally.plans.common import categorised_products, category_products
+from tally.plans.common import category_products
 from tally.sources.tables import TablesLike, open_tables
 
 

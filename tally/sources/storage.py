@@ -33,7 +33,3 @@ def committed_children(spark: SparkSession, folder: str, prefix: str) -> list[st
                 names.append(name)
     return sorted(names)
 
-
-def exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return bool(fs.exists(p))

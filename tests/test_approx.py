@@ -4,7 +4,6 @@ import math
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tally.operators.sketches import heavy_hitters
 from tally.plans import approx
