@@ -467,17 +467,27 @@ def subcategory_year_sales(spark: SparkSession, tables: TablesLike) -> DataFrame
 
 # ---------------------------------------------------------------- gaps
 
+def _distinct_keys(df: DataFrame, key: str) -> DataFrame:
+    """The distinct values of ``key``.
+
+    Used as the right side of anti joins: the two-phase aggregate collapses
+    a hot key (a big buyer, a best-selling product, a line delivered many
+    times) inside each map task, so it cannot pile up in one join task.
+    """
+    return df.select(key).distinct()
+
+
 def buyers_without_orders(spark: SparkSession, tables: TablesLike) -> DataFrame:
     """Buyers whose id appears on no order header."""
     t = open_tables(spark, tables)
-    return (t["buyer"].join(t["order_header"].select("buyer_id"), "buyer_id", "left_anti")
+    return (t["buyer"].join(_distinct_keys(t["order_header"], "buyer_id"), "buyer_id", "left_anti")
             .select("buyer_id", "store_id", "person_id", "territory_id"))
 
 
 def products_never_sold(spark: SparkSession, tables: TablesLike) -> DataFrame:
     """Catalogue products that appear on no order line at all."""
     t = open_tables(spark, tables)
-    return (t["product"].join(t["order_line"].select("product_id"), "product_id", "left_anti")
+    return (t["product"].join(_distinct_keys(t["order_line"], "product_id"), "product_id", "left_anti")
             .select("product_id", F.col("name").alias("product_name"), "subcategory_id",
                     "list_price"))
 
@@ -485,7 +495,7 @@ def products_never_sold(spark: SparkSession, tables: TablesLike) -> DataFrame:
 def orders_without_lines(spark: SparkSession, tables: TablesLike) -> DataFrame:
     """Order headers whose id appears on no order line."""
     t = open_tables(spark, tables)
-    return (t["order_header"].join(t["order_line"].select("order_id"), "order_id", "left_anti")
+    return (t["order_header"].join(_distinct_keys(t["order_line"], "order_id"), "order_id", "left_anti")
             .select("order_id", "order_date", "status", "subtotal"))
 
 
