@@ -17,6 +17,7 @@ from tally.functions.time import month_start
 from tally.operators.itemsets import frequent_itemsets
 from tally.plans.common import orders_with_territory
 from tally.plans.sales import buyer_rfm_scores
+from tally.session import ensure_checkpoint_dir
 from tally.sources.tables import TablesLike, open_tables
 
 
@@ -68,6 +69,10 @@ def buyer_segments(spark: SparkSession, tables: TablesLike, k: int = 4, seed: in
         F.log1p(F.col("recency_days").cast("double")).alias("r"),
         F.log1p(F.col("frequency").cast("double")).alias("f"),
         F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))).alias("m"))
+    # Scaling, clustering and assignment each read the features; write them
+    # once so the order aggregation behind them runs a single time.
+    ensure_checkpoint_dir(spark)
+    feats = feats.checkpoint()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["r", "f", "m"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -184,7 +189,9 @@ def student_pass_prediction(spark: SparkSession, tables: TablesLike, holdout_fro
     and later.  Returns the held-out attempts with pass_probability,
     predicted and (where known) the recorded outcome ``passed``.
     """
-    feats = pass_features(spark, tables, pass_mark)
+    ensure_checkpoint_dir(spark)
+    # Fitting and scoring both read the features: compute the windows once.
+    feats = pass_features(spark, tables, pass_mark).checkpoint()
     train = feats.where((F.col("term") < F.lit(holdout_from)) & F.col("passed").isNotNull())
     train = train.withColumn("label", F.col("passed").cast("double"))
     model = Pipeline(stages=[
