@@ -112,8 +112,11 @@ def top_priced_products_with_top_buyer(spark: SparkSession, tables: TablesLike,
         F.sum("buyer_qty").alias("total_qty"),
         truncated_ratio(F.sum("price_sum"), F.sum("price_n")).alias("avg_unit_price"),
         best_in_group("buyer_qty", "buyer_id", "buyer_id"))
-    # A product whose top buyer is unknown drops out (no runner-up) before the cut.
-    known = per_product.join(t["buyer"].select("buyer_id"), "buyer_id", "left_semi")
+    # A product whose top buyer is unknown drops out (no runner-up) before the
+    # cut.  buyer_id is unique in buyer, so an inner join keeps each product
+    # once; unlike a semi join it lets Spark build on the small product side
+    # and stream the buyer ids.
+    known = per_product.join(t["buyer"].select("buyer_id"), "buyer_id")
     top = (known.join(pricey, "product_id")
            .orderBy(F.col("total_qty").desc(), "product_id").limit(k))
     # At most k rows: materialise them once so the name lookups below can
