@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tally.functions.time import order_year, whole_days_between
 from tally.sources.schemas import ENROLMENT_SCHEMA, ORDER_LINE_SCHEMA
-from tally.streaming.sinks import SnapshotTable, UpsertLog
+from tally.streaming.sinks import AppendLog, IncrementLog, SnapshotTable, UpsertLog
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -67,53 +67,101 @@ def order_lines_dedupe_result(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(ORDER_LINE_SCHEMA).parquet(target)
 
 
+# Largest micro-batch (in rows) that is broadcast to the header table.  The
+# batch is counted first; larger batches use a shuffle join instead.
+BROADCAST_BATCH_ROWS = 2_000_000
+
+
+def _with_headers(batch: DataFrame, headers: DataFrame, max_broadcast_rows: int) -> DataFrame:
+    """Join one (persisted) micro-batch of lines to their order headers.
+
+    The header table is large and the batch usually small, so the batch is
+    broadcast - but only after counting it; beyond ``max_broadcast_rows`` a
+    shuffle join is used.  Either way the header table is scanned, not
+    shuffled, when the batch is broadcast.
+    """
+    if batch.count() <= max_broadcast_rows:
+        return F.broadcast(batch).join(headers, "order_id")
+    return batch.join(headers, "order_id")
+
+
+def _per_batch(fn):
+    """Run ``fn(batch, batch_id)`` on a persisted batch, releasing it afterwards."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            fn(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return run
+
+
 def start_late_line_alerts(spark: SparkSession, source: str, headers: DataFrame, target: str,
-                           checkpoint: str, max_days: int = 30,
-                           trigger: str | None = None) -> StreamingQuery:
+                           checkpoint: str, max_days: int = 30, trigger: str | None = None,
+                           max_broadcast_rows: int = BROADCAST_BATCH_ROWS) -> StreamingQuery:
     """Append an alert the first time a line arrives more than ``max_days`` after its order.
 
-    Lines are de-duplicated on ``line_id`` before the stream-static join to
-    ``headers``, so each line is judged once, on its first copy.
+    Lines are de-duplicated on ``line_id`` in the stream (state keeps every
+    id seen), so each line is judged once, on its first copy.  Each
+    micro-batch of new lines is then joined to ``headers`` as an ordinary
+    batch job (see :func:`_with_headers`) and its alerts are written to the
+    batch's own folder, replaced if the batch is replayed.
     """
     _use_rocksdb(spark)
     lines = read_feed(spark, source, ORDER_LINE_SCHEMA).select("line_id", "order_id", "modified_at")
     first = lines.dropDuplicates(["line_id"])
     h = headers.select("order_id", "order_date")
-    alerts = (first.join(h, "order_id")
-              .where(F.col("modified_at") > F.col("order_date") + F.make_interval(days=F.lit(max_days)))
-              .select("line_id", "order_id", "order_date", F.col("modified_at").alias("arrived_at"),
-                      whole_days_between("order_date", "modified_at").alias("delay_days")))
-    writer = (alerts.writeStream.format("parquet").outputMode("append")
-              .option("path", target).option("checkpointLocation", checkpoint))
+    sink = AppendLog(target)
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        joined = _with_headers(batch, h, max_broadcast_rows)
+        late = joined.where(
+            F.col("modified_at") > F.col("order_date") + F.make_interval(days=F.lit(max_days)))
+        sink.write(late.select("line_id", "order_id", "order_date",
+                               F.col("modified_at").alias("arrived_at"),
+                               whole_days_between("order_date", "modified_at").alias("delay_days")),
+                   batch_id)
+
+    writer = (first.writeStream.outputMode("append").foreachBatch(_per_batch(alert))
+              .option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
 
 
 def late_line_alerts_result(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select("line_id", "order_id", "order_date", "arrived_at",
-                                             "delay_days")
+    return AppendLog(target).current(spark).select("line_id", "order_id", "order_date",
+                                                   "arrived_at", "delay_days")
 
 
 def start_product_daily_units(spark: SparkSession, source: str, headers: DataFrame, target: str,
-                              checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+                              checkpoint: str, trigger: str | None = None,
+                              max_broadcast_rows: int = BROADCAST_BATCH_ROWS) -> StreamingQuery:
     """Keep units and line counts per (product, order day) current; late lines included.
 
-    No watermark: a line arriving any time after its order still updates its
-    day.  Only the groups a batch changed are written (update mode).
+    New lines (each ``line_id`` once, however late its copy) are joined to
+    their orders per micro-batch and summed per (product, order day); the
+    batch writes those sums as increments, and the current table adds up
+    the increments.  No watermark: a line arriving any time after its order
+    still counts for its day.
     """
     _use_rocksdb(spark)
     lines = read_feed(spark, source, ORDER_LINE_SCHEMA).select("line_id", "order_id", "product_id", "qty")
+    first = lines.dropDuplicates(["line_id"])
     h = headers.select("order_id", F.to_date("order_date").alias("order_day"))
-    per_day = (lines.dropDuplicates(["line_id"]).join(h, "order_id")
-               .groupBy("product_id", "order_day")
-               .agg(F.sum("qty").alias("units"), F.count(F.lit(1)).alias("lines")))
-    log = UpsertLog(target, ["product_id", "order_day"])
-    writer = (per_day.writeStream.outputMode("update").foreachBatch(log.write)
+    sink = IncrementLog(target, ["product_id", "order_day"])
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        per_day = (_with_headers(batch, h, max_broadcast_rows)
+                   .groupBy("product_id", "order_day")
+                   .agg(F.sum("qty").alias("units"), F.count(F.lit(1)).alias("lines")))
+        sink.write(per_day, batch_id)
+
+    writer = (first.writeStream.outputMode("append").foreachBatch(_per_batch(add))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
 
 
 def product_daily_units_result(spark: SparkSession, target: str) -> DataFrame:
-    return UpsertLog(target, ["product_id", "order_day"]).current(spark).select(
+    return IncrementLog(target, ["product_id", "order_day"]).current(spark).select(
         "product_id", "order_day", "units", "lines")
 
 

@@ -4,8 +4,11 @@
 mode without a table format that supports MERGE: each micro-batch's changed
 rows are written to their own ``batch_id=<n>`` folder (overwrite, so a
 replayed batch replaces its own earlier attempt), and the current table is
-the newest row per key.  :class:`SnapshotTable` replaces a small table with
-each batch (for complete-mode results such as a top-k).
+the newest row per key.  :class:`IncrementLog` keeps additive totals: each
+batch writes the increments it contributes and the current table sums them
+per key.  :class:`AppendLog` keeps appended rows, one folder per batch.
+:class:`SnapshotTable` replaces a small table with each batch (for
+complete-mode results such as a top-k).
 """
 
 from __future__ import annotations
@@ -45,3 +48,32 @@ class SnapshotTable:
         log = spark.read.parquet(self.path)
         newest = log.select(F.max("batch_id")).scalar()
         return log.where(F.col("batch_id") == newest).drop("batch_id")
+
+
+class IncrementLog:
+    """Additive per-key totals kept as per-batch increments (idempotent on replay)."""
+
+    def __init__(self, path: str, keys: Sequence[str]):
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+
+    def write(self, increments: DataFrame, batch_id: int) -> None:
+        increments.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        log = spark.read.parquet(self.path)
+        values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
+        return log.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in values])
+
+
+class AppendLog:
+    """Rows appended batch by batch; a replayed batch replaces its own folder."""
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.path).drop("batch_id")

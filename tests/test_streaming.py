@@ -65,3 +65,18 @@ def test_students_passing_all_never_withdraws(spark, scratch):
     t2 = {r[0] for r in jobs.students_passing_all_result(spark, f"{scratch}/T2", teaching, "T2").collect()}
     assert t1 == {"s1"}
     assert t2 == set()
+
+
+def test_large_batches_join_without_broadcast(spark, scratch):
+    # Made-up lines; a bound of 0 rows forces the shuffle join for every batch.
+    rows = [line(1, 1, 7, 2, T(2024, 3, 1)), line(1, 2, 7, 3, T(2024, 3, 1)), line(1, 2, 7, 3, T(2024, 3, 2))]
+    headers = spark.createDataFrame([(1, T(2024, 1, 1))], "order_id bigint, order_date timestamp_ntz")
+    write_chunk(spark, rows, ORDER_LINE_SCHEMA, f"{scratch}/feed/part-0")
+    jobs.start_product_daily_units(spark, f"{scratch}/feed/*", headers, f"{scratch}/units",
+                                   f"{scratch}/ck1", max_broadcast_rows=0).awaitTermination()
+    jobs.start_late_line_alerts(spark, f"{scratch}/feed/*", headers, f"{scratch}/alerts",
+                                f"{scratch}/ck2", max_broadcast_rows=0).awaitTermination()
+    units = [tuple(r) for r in jobs.product_daily_units_result(spark, f"{scratch}/units").collect()]
+    assert units == [(7, dt.date(2024, 1, 1), 5, 2)]
+    alerts = sorted(r["line_id"] for r in jobs.late_line_alerts_result(spark, f"{scratch}/alerts").collect())
+    assert alerts == [1, 2]
