@@ -7,7 +7,8 @@ run works.  Each ``*_result`` function reads the job's current output.
 
 State grows with the number of distinct keys kept for de-duplication
 (``line_id``, ``order_id``); the RocksDB state store keeps it off the JVM
-heap and is selected for these queries unless the session chose a provider.
+heap and is selected for these queries unless the session chose a provider
+other than Spark's default.
 """
 
 from __future__ import annotations
@@ -197,9 +198,6 @@ def top_products_result(spark: SparkSession, target: str) -> DataFrame:
 
 # ---------------------------------------------------------------- order headers
 
-HEADER_SCHEMA_COLUMNS = ("order_id", "order_date", "seller_id", "territory_id", "subtotal", "modified_at")
-
-
 def start_seller_totals(spark: SparkSession, source: str, schema, target: str, checkpoint: str,
                         trigger: str | None = None) -> StreamingQuery:
     """Running order count, sales and latest order per seller, updated each batch."""
