@@ -142,39 +142,54 @@ PASS_FEATURES = ("prior_attempts", "prior_mean_grade", "prior_pass_share", "has_
 
 
 def pass_features(spark: SparkSession, tables: TablesLike, pass_mark: int = 6) -> DataFrame:
-    """One row per enrolment attempt with features from strictly earlier attempts.
-
-    Features come from the student's earlier rows (by ``recorded_at``):
-    attempts, mean grade and share passed overall, and attempts and best
-    grade on the same course; plus the number of teaching sections of the
-    course in the attempt's term.  ``passed`` is the recorded outcome (NULL
-    when the grade is missing).
+    """One row per enrolment attempt with features from the student's earlier terms.
+
+    Features use only terms strictly before the attempt's term, as known
+    when the term starts: attempts, mean grade and share passed overall,
+    attempts and best grade on the same course, plus the number of teaching
+    sections of the course in the attempt's term.  ``passed`` is the
+    recorded outcome (NULL when the grade is missing).
+
+    Attempts are first summed per (student, term) and per (student, course,
+    term); the running totals over terms are windows over those few rows per
+    student, so a student with a very large history costs a handful of rows
+    in the window, and the per-attempt rows are only joined back.
     """
     t = open_tables(spark, tables)
     e = t["enrolment"].where(F.col("student_id").isNotNull() & F.col("course_id").isNotNull())
-    e = e.withColumn("__pass", (F.col("grade") >= F.lit(pass_mark)).cast("double"))
-    before = Window.partitionBy("student_id").orderBy("recorded_at").rowsBetween(
+    passed = (F.col("grade") >= F.lit(pass_mark)).cast("long")
+    per_term = e.groupBy("student_id", "term").agg(
+        F.count("grade").alias("n"), F.sum("grade").alias("s"), F.sum(passed).alias("p"))
+    earlier = Window.partitionBy("student_id").orderBy("term").rowsBetween(
         Window.unboundedPreceding, -1)
-    before_course = Window.partitionBy("student_id", "course_id").orderBy("recorded_at").rowsBetween(
+    per_term = per_term.select(
+        "student_id", "term",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).cast("double").alias("prior_attempts"),
+        F.sum("s").over(earlier).alias("__s"), F.sum("p").over(earlier).alias("__p"))
+    per_course = e.groupBy("student_id", "course_id", "term").agg(
+        F.count("grade").alias("n"), F.max("grade").alias("best"))
+    earlier_course = Window.partitionBy("student_id", "course_id").orderBy("term").rowsBetween(
         Window.unboundedPreceding, -1)
-    feats = e.select(
-        "student_id", "course_id", "term", "recorded_at", "grade",
-        (F.col("grade") >= F.lit(pass_mark)).alias("passed"),
-        F.count("grade").over(before).cast("double").alias("prior_attempts"),
-        F.avg("grade").over(before).alias("prior_mean_grade"),
-        F.avg("__pass").over(before).alias("prior_pass_share"),
-        F.count("grade").over(before_course).cast("double").alias("course_prior_attempts"),
-        F.max("grade").over(before_course).cast("double").alias("course_prior_best"))
+    per_course = per_course.select(
+        "student_id", "course_id", "term",
+        F.coalesce(F.sum("n").over(earlier_course), F.lit(0)).cast("double")
+        .alias("course_prior_attempts"),
+        F.max("best").over(earlier_course).cast("double").alias("course_prior_best"))
     sections = (t["teaching"].where(F.col("course_id").isNotNull())
                 .groupBy("course_id", "term").agg(F.count(F.lit(1)).cast("double")
                                                   .alias("course_sections")))
-    feats = feats.join(sections, ["course_id", "term"], "left")
+    feats = (e.select("student_id", "course_id", "term", "recorded_at", "grade",
+                      (F.col("grade") >= F.lit(pass_mark)).alias("passed"))
+             .join(per_term, ["student_id", "term"])
+             .join(per_course, ["student_id", "course_id", "term"])
+             .join(sections, ["course_id", "term"], "left"))
+    prior_n = F.col("prior_attempts")
     return feats.select(
         "student_id", "course_id", "term", "recorded_at", "grade", "passed",
         "prior_attempts",
-        F.coalesce("prior_mean_grade", F.lit(0.0)).alias("prior_mean_grade"),
-        F.coalesce("prior_pass_share", F.lit(0.0)).alias("prior_pass_share"),
-        (F.col("prior_attempts") > 0).cast("double").alias("has_history"),
+        F.when(prior_n > 0, F.col("__s") / prior_n).otherwise(F.lit(0.0)).alias("prior_mean_grade"),
+        F.when(prior_n > 0, F.col("__p") / prior_n).otherwise(F.lit(0.0)).alias("prior_pass_share"),
+        (prior_n > 0).cast("double").alias("has_history"),
         "course_prior_attempts",
         F.coalesce("course_prior_best", F.lit(-1.0)).alias("course_prior_best"),
         F.coalesce("course_sections", F.lit(0.0)).alias("course_sections"))

@@ -61,7 +61,8 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     Reruns over the same input reuse (and replace) the same folder, so a
     rerun after a stop leaves the same tables as a clean run.
     """
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    location = source if "://" in source else os.path.abspath(source)
+    tag = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_root(spark)}/tally/{job}/{tag}"
 
 
