@@ -80,11 +80,14 @@ def buyer_segments(spark: SparkSession, tables: TablesLike, k: int = 4, seed: in
     ])
     model = pipeline.fit(feats)
     assigned = model.transform(feats)
-    order = assigned.groupBy("cluster").agg(F.avg("m").alias("spend"))
-    order = order.select("cluster", (F.row_number().over(Window.orderBy("spend", "cluster")) - 1)
-                         .cast("int").alias("segment"))
-    return assigned.join(order, "cluster").select(
-        "buyer_id", "segment", "recency_days", "frequency", "monetary")
+    # k rows: the clusters' mean log-spend, fetched to number the segments.
+    means = assigned.groupBy("cluster").agg(F.avg("m").alias("spend")).collect()
+    ranked = sorted(means, key=lambda r: (r["spend"], r["cluster"]))
+    segment = F.lit(None).cast("int")
+    for position, row in enumerate(ranked):
+        segment = F.when(F.col("cluster") == row["cluster"], F.lit(position)).otherwise(segment)
+    return assigned.select("buyer_id", segment.alias("segment"), "recency_days", "frequency",
+                           "monetary")
 
 
 def territory_monthly_sales(spark: SparkSession, tables: TablesLike, until=None) -> DataFrame:
