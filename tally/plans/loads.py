@@ -10,6 +10,7 @@ earlier output and leaves the same tables.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -209,7 +210,7 @@ def merge_order_lines_incremental(spark: SparkSession, tables: TablesLike,
 
 
 def run_sales_reports(spark: SparkSession, tables: TablesLike, output: str | None = None,
-                      year: int = 2024) -> DataFrame:
+                      year: int = 2024, parallel_writes: int = 4) -> DataFrame:
     """Run the eight standard reports with their defaults and write each as a table.
 
     The reports are: top products by units, the order lines of ``year``, the
@@ -238,9 +239,17 @@ def run_sales_reports(spark: SparkSession, tables: TablesLike, output: str | Non
         ("students_passing_all_teacher_courses",
          school.students_passing_all_teacher_courses(spark, t)),
     ]
-    counts = None
-    for name, df in reports:
+    # The reports are independent Spark jobs; submitting their writes from a
+    # few driver threads lets small ones share the executors instead of
+    # queueing behind each other.
+    def write(item):
+        name, df = item
         df.write.mode("overwrite").parquet(f"{target}/{name}")
+
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        list(pool.map(write, reports))
+    counts = None
+    for name, _ in reports:
         written = spark.read.parquet(f"{target}/{name}").agg(
             F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count")
         counts = written if counts is None else counts.unionByName(written)
