@@ -578,3 +578,67 @@ def buyer_first_purchase_cohorts(spark: SparkSession, tables: TablesLike) -> Dat
     return per_buyer.groupBy("cohort_month", "month_offset").agg(
         F.count(F.lit(1)).alias("active_buyers"), F.sum("orders").alias("orders"),
         F.sum("sales").cast(AMOUNT_SUM_TYPE).alias("total_sales"))
+
+
+def territory_group_year_sales(spark: SparkSession, tables: TablesLike) -> DataFrame:
+    """Orders and sales per calendar year, rolled up territory -> territory group -> all.
+
+    One aggregation with grouping sets (``rollup``) gives every level at
+    once; ``level`` says which: 'territory', 'group' (``territory_name``
+    NULL) or 'all' (both NULL).  Orders with an unknown territory drop.
+    """
+    t = open_tables(spark, tables)
+    terr = t["territory"].select("territory_id", "territory_group",
+                                 F.col("name").alias("territory_name"))
+    orders = t["order_header"].select("order_id", "territory_id", "order_date", "subtotal").join(
+        terr, "territory_id").withColumn("order_year", order_year())
+    rolled = orders.rollup("order_year", "territory_group", "territory_name").agg(
+        _orders().alias("order_count"), _amount_sum().alias("total_sales"),
+        F.grouping_id().alias("__gid"))
+    level = (F.when(F.col("__gid") == 0, F.lit("territory"))
+             .when(F.col("__gid") == 1, F.lit("group")).otherwise(F.lit("all")))
+    return rolled.where(F.col("__gid") <= 3).select(
+        "order_year", "territory_group", "territory_name", level.alias("level"),
+        "order_count", "total_sales")
+
+
+def product_discount_effect(spark: SparkSession, tables: TablesLike) -> DataFrame:
+    """Per product and special offer: units, gross and net line value, and the discount given.
+
+    Each ``line_id`` counts once; lines without a price are skipped.  Gross
+    is ``qty * unit_price``, net the line value after discount (both exact);
+    ``discount_given`` = gross - net; ``mean_discount`` is the unweighted
+    mean of the discount fraction over the lines, truncated to 4 places.
+    """
+    t = open_tables(spark, tables)
+    lines = (t.lines().where(F.col("unit_price").isNotNull())
+             .select("product_id", "special_offer_id", "qty", "unit_price", "unit_price_discount"))
+    gross = (F.col("qty").cast("decimal(10,0)") * F.col("unit_price")).cast(LINE_VALUE_TYPE)
+    per = lines.groupBy("product_id", "special_offer_id").agg(
+        F.count(F.lit(1)).alias("line_count"), F.sum("qty").alias("units"),
+        F.sum(gross).cast(LINE_VALUE_TYPE).alias("gross_value"),
+        F.sum(line_value()).cast(LINE_VALUE_TYPE).alias("net_value"),
+        truncated_mean("unit_price_discount").alias("mean_discount"))
+    return per.select("product_id", "special_offer_id", "line_count", "units", "gross_value",
+                      "net_value",
+                      (F.col("gross_value") - F.col("net_value")).cast(LINE_VALUE_TYPE)
+                      .alias("discount_given"), "mean_discount")
+
+
+def ship_delay_by_method(spark: SparkSession, tables: TablesLike) -> DataFrame:
+    """Per ship method and calendar year of ordering: how fast shipped orders left.
+
+    Over orders with a ship date: ``shipped`` orders, the mean and the
+    largest number of whole days from order to shipment, and the share
+    shipped after their due date.
+    """
+    t = open_tables(spark, tables)
+    h = t["order_header"].where(F.col("ship_date").isNotNull()).select(
+        "order_id", "ship_method_id", order_year().alias("order_year"),
+        whole_days_between("order_date", "ship_date").alias("days"),
+        (F.col("ship_date") > F.col("due_date")).alias("late"))
+    return h.groupBy("ship_method_id", "order_year").agg(
+        _orders().alias("shipped"),
+        F.avg("days").alias("mean_days"),
+        F.max("days").alias("max_days"),
+        (F.count(F.when(F.col("late"), F.lit(1))) / F.count(F.lit(1))).alias("late_share"))
