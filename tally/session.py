@@ -21,6 +21,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Remove this application's reliable checkpoint files once nothing
+    # references them any more (they are otherwise kept for good).
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
