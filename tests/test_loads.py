@@ -52,7 +52,7 @@ def test_merge_resumes_after_a_stop_without_loss_or_doubles(spark, small, scratc
                                                   stop_after=3)
     assert 0 < partial.count()
     full = loads.merge_order_lines_incremental(spark, small, output=scratch, batch_unit="quarter")
-    expected = loads.load_order_lines(spark, small, output=os.path.join(scratch, "reference"))
+    expected = loads.load_order_lines(spark, small, output=os.path.join(scratch, "expected"))
     assert sorted(map(tuple, full.collect())) == sorted(map(tuple, expected.collect()))
     listing = sorted(os.listdir(scratch))
     again = loads.merge_order_lines_incremental(spark, small, output=scratch, batch_unit="quarter")
