@@ -256,8 +256,8 @@ def run_sales_reports(spark: SparkSession, tables: TablesLike, output: str | Non
     return counts
 
 
-def publish_tables(spark: SparkSession, tables: TablesLike, database: str, buckets: int = 64,
-                   location: str | None = None) -> DataFrame:
+def publish_tables(spark: SparkSession, tables: TablesLike, database: str = "tally_sales",
+                   buckets: int = 64, location: str | None = None) -> DataFrame:
     """Publish the twelve tables to a catalog database, laid out for the reports.
 
     ``order_line`` is de-duplicated on ``line_id`` and, like
@@ -267,10 +267,13 @@ def publish_tables(spark: SparkSession, tables: TablesLike, database: str, bucke
     de-duplication shuffle nor a shuffle to join lines to their orders:
     matching buckets are joined task by task.  Dimension and school tables
     are copied as they are.  Tables are replaced on a rerun.  ``location``
-    places a newly created database on shared storage.  Returns one row per
-    table with the rows written.
+    places a newly created database on shared storage (by default the job
+    folder for this input).  Returns one row per table with the rows
+    written.
     """
     t = open_tables(spark, tables)
+    if location is None and t.location is not None:
+        location = _output(spark, t, "publish_tables", None)
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     counts = None
