@@ -503,14 +503,16 @@ def orders_without_lines(spark: SparkSession, tables: TablesLike) -> DataFrame:
 
 
 def late_order_lines(spark: SparkSession, tables: TablesLike, max_days: int = 30) -> DataFrame:
-    """Lines that arrived more than ``max_days`` days after their order was placed."""
+    """Lines that arrived more than ``max_days`` days after their order was placed.
+
+    Lines are de-duplicated before they are joined to their orders, so
+    copies of a line collapse map-side and never meet in one join task.
+    """
     t = open_tables(spark, tables)
-    lines = t["order_line"].select("order_id", "line_id", "modified_at")
+    lines = t.lines().select("order_id", "line_id", "modified_at")
     headers = t["order_header"].select("order_id", "order_date")
     late = lines.join(headers, "order_id").where(
         F.col("modified_at") > F.col("order_date") + F.make_interval(days=F.lit(max_days)))
-    if not t.lines_unique:
-        late = late.dropDuplicates(["line_id"])
     return late.select("line_id", "order_id", "order_date",
                        F.col("modified_at").alias("arrived_at"),
                        whole_days_between("order_date", "modified_at").alias("delay_days"))
