@@ -103,7 +103,8 @@ def missing_pairs(dividend: DataFrame, divisor: DataFrame, keys: str | Sequence[
         tag = "__group"
         wanted = (cands.withColumn(tag, F.lit(0))
                   .join(req.withColumn(tag, F.lit(0)), tag, "inner").drop(tag))
-    held = dividend.select(*keys, *items)
+    # Distinct first: repeated dividend rows collapse map-side.
+    held = dividend.select(*keys, *items).distinct()
     cond = [wanted[c] == held[c] for c in keys + items]
     return wanted.join(held, cond, "left_anti").select(*groups, *keys, *items)
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from tally.functions.time import order_year
 from tally.operators.sketches import heavy_hitters
 from tally.plans.common import orders_with_territory
+from tally.plans.coverage import order_products
 from tally.sources.tables import TablesLike, open_tables
 
 # Relative standard deviation of the HyperLogLog++ estimates: 1%, so the
@@ -37,9 +38,10 @@ def approx_distinct_buyers_per_territory_year(spark: SparkSession, tables: Table
 def approx_distinct_products_per_seller(spark: SparkSession, tables: TablesLike) -> DataFrame:
     """Estimated distinct products sold per seller (lines of orders with a seller)."""
     t = open_tables(spark, tables)
-    lines = t["order_line"].select("order_id", "product_id")
     headers = t["order_header"].select("order_id", "seller_id").where(F.col("seller_id").isNotNull())
-    sold = lines.join(headers, "order_id")
+    # Per-order product sets collapse repeated lines before anything is shuffled.
+    sold = (order_products(t).join(headers, "order_id")
+            .select("seller_id", F.explode("products").alias("product_id")))
     return sold.groupBy("seller_id").agg(
         F.greatest(F.approx_count_distinct("product_id", DISTINCT_RSD), F.lit(1)).cast("long")
         .alias("products"))

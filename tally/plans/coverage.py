@@ -18,13 +18,25 @@ from tally.plans.common import category_products
 from tally.sources.tables import TablesLike, open_tables
 
 
-def _sold_pairs(t, who: str, required: DataFrame | None = None) -> DataFrame:
-    """Distinct (who, product_id) over lines of orders in order_header with non-NULL ``who``."""
+def order_products(t, required: DataFrame | None = None) -> DataFrame:
+    """Each order's set of distinct products (optionally only the required ones).
+
+    The aggregation is keyed by ``order_id``: repeated lines and repeated
+    products collapse inside each map task, and the result is already
+    partitioned for a join to the order headers.  A set holds at most the
+    order's distinct products.
+    """
     lines = t["order_line"].select("order_id", "product_id")
     if required is not None:
         lines = lines.join(required.select("product_id").distinct(), "product_id", "left_semi")
+    return lines.groupBy("order_id").agg(F.collect_set("product_id").alias("products"))
+
+
+def _sold_pairs(t, who: str, required: DataFrame | None = None) -> DataFrame:
+    """Distinct (who, product_id) over lines of orders in order_header with non-NULL ``who``."""
     headers = t["order_header"].select("order_id", who).where(F.col(who).isNotNull())
-    return lines.join(headers, "order_id").select(who, "product_id").distinct()
+    return (order_products(t, required).join(headers, "order_id")
+            .select(who, F.explode("products").alias("product_id")).distinct())
 
 
 def sellers_covering_category(spark: SparkSession, tables: TablesLike,
