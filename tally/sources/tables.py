@@ -23,8 +23,10 @@ SCHOOL_TABLES = ("enrolment", "teaching")
 class TableSet(Mapping):
     """Lazily loaded tables keyed by name.
 
-    ``location`` is a folder holding ``<name>.parquet`` (file or folder) per
-    table; ``frames`` overrides or supplies tables directly.  When
+    ``location`` is a folder holding one table per name, found with
+    ``pattern`` (by default ``<location>/<name>.parquet``, a file or a
+    folder; use ``"{location}/{name}"`` for plain folders); ``fmt`` is the
+    reader format.  ``frames`` overrides or supplies tables directly.  When
     ``lines_unique`` is true the order-line table is known to hold one row
     per ``line_id`` already (for example the output of the line loader), and
     :meth:`lines` skips its de-duplication shuffle.
@@ -32,17 +34,19 @@ class TableSet(Mapping):
 
     def __init__(self, spark: SparkSession, location: str | None = None,
                  frames: Mapping[str, DataFrame] | None = None,
-                 fmt: str = "parquet", lines_unique: bool = False):
+                 fmt: str = "parquet", lines_unique: bool = False,
+                 pattern: str = "{location}/{name}.parquet"):
         self.spark = spark
         self.location = location.rstrip("/") if location else None
         self.fmt = fmt
+        self.pattern = pattern
         self.lines_unique = lines_unique
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
     def path(self, name: str) -> str:
         if self.location is None:
             raise KeyError(f"table {name!r} was not given and no location is set")
-        return f"{self.location}/{name}.{self.fmt}"
+        return self.pattern.format(location=self.location, name=name)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
