@@ -2,8 +2,10 @@
 
 These are relational divisions.  The dividend is the set of distinct
 (seller or buyer, product) pairs; repeated lines and repeated sales give the
-same pair, so no ``line_id`` de-duplication shuffle is needed.  Lines are
-first reduced to the required products (a semi join against a small set).
+same pair, so no ``line_id`` de-duplication is needed.  Lines are first
+reduced to the required products (a semi join against a small set), then
+folded into one product set per order - which collapses repeated lines
+before anything is shuffled - and only then joined to the order headers.
 """
 
 from __future__ import annotations
