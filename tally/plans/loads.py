@@ -148,7 +148,10 @@ def order_line_facts(spark: SparkSession, tables: TablesLike, output: str | None
              .select(*FACT_COLUMNS))
     (facts.hint("rebalance", "order_year").write.mode("overwrite").partitionBy("order_year")
      .parquet(f"{target}/order_line_facts"))
-    return spark.read.parquet(f"{target}/order_line_facts").select(*FACT_COLUMNS)
+    # Read back with the known schema: a table with no rows has no partition
+    # folders to infer it from.
+    return spark.read.schema(facts.schema).parquet(f"{target}/order_line_facts").select(
+        *FACT_COLUMNS)
 
 
 BATCH_UNITS = ("day", "week", "month", "quarter", "year")

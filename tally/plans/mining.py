@@ -73,6 +73,9 @@ def buyer_segments(spark: SparkSession, tables: TablesLike, k: int = 4, seed: in
     # once so the order aggregation behind them runs a single time.
     ensure_checkpoint_dir(spark)
     feats = feats.checkpoint()
+    if feats.isEmpty():
+        return feats.select("buyer_id", F.lit(None).cast("int").alias("segment"), "recency_days",
+                            "frequency", "monetary")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["r", "f", "m"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -212,12 +215,17 @@ def student_pass_prediction(spark: SparkSession, tables: TablesLike, holdout_fro
     feats = pass_features(spark, tables, pass_mark).checkpoint()
     train = feats.where((F.col("term") < F.lit(holdout_from)) & F.col("passed").isNotNull())
     train = train.withColumn("label", F.col("passed").cast("double"))
+    held = feats.where(F.col("term") >= F.lit(holdout_from))
+    if train.isEmpty():
+        # Nothing to learn from: the held-out attempts come back unscored.
+        return held.select("student_id", "course_id", "term", "recorded_at",
+                           F.lit(None).cast("double").alias("pass_probability"),
+                           F.lit(None).cast("boolean").alias("predicted"), "passed")
     model = Pipeline(stages=[
         VectorAssembler(inputCols=list(PASS_FEATURES), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ]).fit(train)
-    held = feats.where(F.col("term") >= F.lit(holdout_from))
     scored = model.transform(held)
     return scored.select(
         "student_id", "course_id", "term", "recorded_at",
