@@ -269,27 +269,29 @@ def publish_tables(spark: SparkSession, tables: TablesLike, database: str = "tal
     :func:`tally.sources.tables.catalog_tables` then need neither the
     de-duplication shuffle nor a shuffle to join lines to their orders:
     matching buckets are joined task by task.  Dimension and school tables
-    are copied as they are.  Tables are replaced on a rerun.  ``location``
-    places a newly created database on shared storage (by default the job
-    folder for this input).  Returns one row per table with the rows
-    written.
+    are copied as they are.  Each table's files live at
+    ``<location>/<table>`` (by default under the job folder for this input,
+    on the shared checkpoint storage) and are replaced on a rerun, also from
+    a new session.  Returns one row per table with the rows written.
     """
     t = open_tables(spark, tables)
-    if location is None and t.location is not None:
+    if location is None:
         location = _output(spark, t, "publish_tables", None)
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
+    location = location.rstrip("/")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     counts = None
     for name in SALES_TABLES + SCHOOL_TABLES:
         df = t[name]
-        writer = None
         if name == "order_line":
             df = _declared(spark, t, name, ORDER_LINE_SCHEMA).dropDuplicates(["line_id"])
+        writer = df.write
         if name in ("order_line", "order_header"):
-            writer = df.write.bucketBy(buckets, "order_id").sortBy("order_id")
-        else:
-            writer = df.write
-        writer.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
+            writer = writer.bucketBy(buckets, "order_id").sortBy("order_id")
+        # An explicit path makes the table external: a rerun in a new session
+        # (whose catalog may not know the table) replaces the files at that
+        # path instead of refusing to reuse the location.
+        (writer.mode("overwrite").format("parquet").option("path", f"{location}/{name}")
+         .saveAsTable(f"`{database}`.`{name}`"))
         written = spark.table(f"`{database}`.`{name}`").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows")
         counts = written if counts is None else counts.unionByName(written)

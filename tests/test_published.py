@@ -38,3 +38,15 @@ def test_header_line_join_needs_no_shuffle(spark, published):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan
     assert "Exchange" not in plan
+
+
+def test_publishing_again_after_the_catalog_forgot_the_tables(spark, data_dir):
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="tally-republish-")
+    src = os.path.join(data_dir, "sf0.001")
+    first = dict(loads.publish_tables(spark, src, "tally_republish", buckets=4, location=folder).collect())
+    # A new session's catalog does not know the tables; their files remain.
+    for name in first:
+        spark.sql(f"DROP TABLE tally_republish.{name}")
+    again = dict(loads.publish_tables(spark, src, "tally_republish", buckets=4, location=folder).collect())
+    assert again == first
