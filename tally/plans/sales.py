@@ -649,3 +649,56 @@ def ship_delay_by_method(spark: SparkSession, tables: TablesLike) -> DataFrame:
         F.avg("days").alias("mean_days"),
         F.max("days").alias("max_days"),
         (F.count(F.when(F.col("late"), F.lit(1))) / F.count(F.lit(1))).alias("late_share"))
+
+
+def seller_commission_due(spark: SparkSession, tables: TablesLike) -> DataFrame:
+    """Per seller and calendar year: commission earned on sales, plus the bonus if quota is met.
+
+    Sales are the subtotals of the seller's orders placed that year, except
+    rejected (4) and cancelled (6) ones.  ``commission`` = sales x
+    ``commission_pct`` (exact); the seller's ``bonus`` is due when a quota
+    is set and the year's sales reach it.  Only ids in ``seller`` are
+    reported.
+    """
+    t = open_tables(spark, tables)
+    h = t["order_header"].where(F.col("seller_id").isNotNull() & ~F.col("status").isin(4, 6))
+    per = h.groupBy("seller_id", order_year().alias("order_year")).agg(
+        _amount_sum().alias("total_sales"))
+    terms = t["seller"].select("seller_id", "commission_pct", "sales_quota", "bonus")
+    out = per.join(terms, "seller_id")
+    commission = (F.col("total_sales").cast("decimal(27,4)") * F.col("commission_pct")).cast(
+        LINE_VALUE_TYPE)
+    met = F.coalesce(F.col("sales_quota").isNotNull() & (F.col("total_sales") >= F.col("sales_quota")),
+                     F.lit(False))
+    bonus = F.when(met, F.col("bonus")).otherwise(F.lit(0)).cast("decimal(19,4)")
+    return out.select(
+        "seller_id", "order_year", "total_sales", "commission_pct", commission.alias("commission"),
+        met.alias("quota_met"), bonus.alias("bonus_due"),
+        (commission + bonus).cast(LINE_VALUE_TYPE).alias("commission_due"))
+
+
+def store_buyer_activity(spark: SparkSession, tables: TablesLike) -> DataFrame:
+    """Per store: its buyers, how many of them ordered, and their orders and sales.
+
+    Orders are summed per buyer first (a hot buyer is one row after that),
+    then per store.  Every store is listed; a store without buyers or orders
+    shows zeros and NULL first/last order dates.
+    """
+    t = open_tables(spark, tables)
+    per_buyer = t["order_header"].groupBy("buyer_id").agg(
+        _orders().alias("orders"), _amount_sum().alias("sales"),
+        F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"))
+    buyers = t["buyer"].where(F.col("store_id").isNotNull()).select("buyer_id", "store_id")
+    per_store = (buyers.join(per_buyer, "buyer_id", "left").groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("buyers"), F.count("orders").alias("ordering_buyers"),
+        F.sum("orders").alias("orders"), F.sum("sales").cast(AMOUNT_SUM_TYPE).alias("total_sales"),
+        F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order")))
+    stores = t["store"].select("store_id", F.col("name").alias("store_name"))
+    out = stores.join(per_store, "store_id", "left")
+    zero = F.lit(0).cast("long")
+    return out.select(
+        "store_id", "store_name", F.coalesce("buyers", zero).alias("buyers"),
+        F.coalesce("ordering_buyers", zero).alias("ordering_buyers"),
+        F.coalesce("orders", zero).alias("orders"),
+        F.coalesce("total_sales", F.lit(0).cast(AMOUNT_SUM_TYPE)).alias("total_sales"),
+        "first_order", "last_order")
