@@ -98,8 +98,10 @@ def missing_pairs(dividend: DataFrame, divisor: DataFrame, keys: str | Sequence[
     if groups:
         wanted = cands.join(req, groups, "inner")
     else:
-        # One implicit group: tag both sides with the same constant key so the
-        # pairing is an equi-join rather than a cartesian product operator.
+        # One implicit group: every candidate is paired with every required
+        # item, as the gap list is by definition (candidates x required minus
+        # held pairs).  Joining on a shared constant key lets Spark broadcast a
+        # small required set, or split the candidate side when it is large.
         tag = "__group"
         wanted = (cands.withColumn(tag, F.lit(0))
                   .join(req.withColumn(tag, F.lit(0)), tag, "inner").drop(tag))
