@@ -154,3 +154,39 @@ def course_retake_outcomes(spark: SparkSession, tables: TablesLike,
     return failed.select("student_id", "course_id", "term", "recorded_at", "grade",
                          F.col("first_pass").isNotNull().alias("passed_later"),
                          (F.col("first_pass") - F.col("attempt")).cast("int").alias("attempts_to_pass"))
+
+
+def enrolment_term_load(spark: SparkSession, tables: TablesLike,
+                        pass_mark: int = PASS_MARK) -> DataFrame:
+    """Per student and term: courses taken, passed and failed, and courses passed so far.
+
+    Rows without a student or course are ignored; exact repeats count once.
+    ``passed_courses`` are the term's courses with a passing grade,
+    ``failed_courses`` those with grades but none passing.
+    ``cumulative_passed`` counts the distinct courses passed up to and
+    including the term: each course counts in the term of its first pass,
+    so a course passed again later is not counted twice.  The running total
+    is a window over the student's few term rows.
+    """
+    t = open_tables(spark, tables)
+    e = (t["enrolment"].where(F.col("student_id").isNotNull() & F.col("course_id").isNotNull())
+         .distinct())
+    passing = F.col("grade") >= F.lit(pass_mark)
+    per_course = e.groupBy("student_id", "term", "course_id").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.max(F.coalesce(passing, F.lit(False))).alias("passed"),
+        F.count("grade").alias("graded"))
+    first_pass = (e.where(passing).groupBy("student_id", "course_id")
+                  .agg(F.min("term").alias("term"))
+                  .groupBy("student_id", "term").agg(F.count(F.lit(1)).alias("new_passes")))
+    per_term = per_course.groupBy("student_id", "term").agg(
+        F.count(F.lit(1)).alias("courses"), F.sum("attempts").alias("attempts"),
+        F.count(F.when(F.col("passed"), F.lit(1))).alias("passed_courses"),
+        F.count(F.when(~F.col("passed") & (F.col("graded") > 0), F.lit(1))).alias("failed_courses"))
+    so_far = Window.partitionBy("student_id").orderBy("term").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    out = per_term.join(first_pass, ["student_id", "term"], "left")
+    return out.select(
+        "student_id", "term", "courses", "attempts", "passed_courses", "failed_courses",
+        F.sum(F.coalesce(F.col("new_passes"), F.lit(0))).over(so_far).cast("long")
+        .alias("cumulative_passed"))
