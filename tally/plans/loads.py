@@ -52,7 +52,7 @@ def load_order_lines(spark: SparkSession, tables: TablesLike, output: str | None
     target = _output(spark, t, "load_order_lines", output)
     lines = _declared(spark, t, "order_line", ORDER_LINE_SCHEMA).dropDuplicates(["line_id"])
     lines.write.mode("overwrite").parquet(f"{target}/order_line")
-    return spark.read.parquet(f"{target}/order_line")
+    return spark.read.schema(ORDER_LINE_SCHEMA).parquet(f"{target}/order_line")
 
 
 def quarantine_orphan_lines(spark: SparkSession, tables: TablesLike,
@@ -79,12 +79,12 @@ def quarantine_orphan_lines(spark: SparkSession, tables: TablesLike,
               .when(F.col("unit_price").isNull(), F.lit("no_price")))
     classified = tagged.select(*[lines[c] for c in lines.columns], reason.alias("reason"))
     classified.write.mode("overwrite").parquet(f"{target}/_classified")
-    staged = spark.read.parquet(f"{target}/_classified")
+    staged = spark.read.schema(classified.schema).parquet(f"{target}/_classified")
     staged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
         f"{target}/clean_lines")
     staged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
         f"{target}/quarantined_lines")
-    return spark.read.parquet(f"{target}/quarantined_lines").select(
+    return spark.read.schema(classified.schema).parquet(f"{target}/quarantined_lines").select(
         "line_id", "order_id", "product_id", "reason")
 
 
@@ -107,7 +107,7 @@ def load_enrolments(spark: SparkSession, tables: TablesLike, output: str | None
              .select("student_id", course.alias("course_id"), "grade", "term", "recorded_at")
              .distinct())
     clean.write.mode("overwrite").parquet(f"{target}/enrolments")
-    return spark.read.parquet(f"{target}/enrolments")
+    return spark.read.schema(clean.schema).parquet(f"{target}/enrolments")
 
 
 FACT_COLUMNS = ("line_id", "order_id", "order_date", "order_year", "territory_name", "buyer_id",
@@ -252,8 +252,8 @@ def run_sales_reports(spark: SparkSession, tables: TablesLike, output: str | Non
     with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
         list(pool.map(write, reports))
     counts = None
-    for name, _ in reports:
-        written = spark.read.parquet(f"{target}/{name}").agg(
+    for name, df in reports:
+        written = spark.read.schema(df.schema).parquet(f"{target}/{name}").agg(
             F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count")
         counts = written if counts is None else counts.unionByName(written)
     return counts
