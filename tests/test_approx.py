@@ -2,8 +2,11 @@
 
 import math
 import os
+from collections import Counter
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from tally.operators.sketches import heavy_hitters
 from tally.plans import approx
@@ -90,3 +93,21 @@ def test_sample_fraction_per_territory_and_repeatable(spark, folder):
         k = sampled.get(tid, 0)
         assert abs(k - f * n) <= 4 * math.sqrt(n * f * (1 - f)) + 1, (tid, k, n)
     assert a.count() == a.select("order_id").distinct().count()
+
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.one_of(st.none(), st.integers(0, 30)), min_size=1, max_size=400),
+       share=st.sampled_from([0.05, 0.1, 0.25]), parts=st.integers(1, 6))
+def test_heavy_hitter_bounds_hold_on_random_input(spark, values, share, parts):
+    df = spark.createDataFrame([(v,) for v in values], "v bigint").repartition(parts)
+    got = {r[0]: r[1] for r in heavy_hitters(df, "v", share).collect()}
+    n = len(values)
+    counts = Counter(v for v in values if v is not None)
+    for value, c in counts.items():
+        if c >= share * n:
+            assert value in got
+        if c < share * n / 2:
+            assert value not in got
+    for value, est in got.items():
+        assert counts[value] - share * n / 2 <= est <= counts[value]
