@@ -706,3 +706,46 @@ def store_buyer_activity(spark: SparkSession, tables: TablesLike) -> DataFrame:
         F.coalesce("orders", zero).alias("orders"),
         F.coalesce("total_sales", F.lit(0).cast(AMOUNT_SUM_TYPE)).alias("total_sales"),
         "first_order", "last_order")
+
+
+NO_OFFER = 1  # special_offer_id of lines sold without an offer
+
+
+def special_offer_uplift(spark: SparkSession, tables: TablesLike) -> DataFrame:
+    """Per special offer and order month: offer lines against the same products without an offer.
+
+    Each ``line_id`` counts once and only with its order header; the month
+    is that of ``order_date``.  For each offer (other than "no offer") and
+    month: its lines, units and exact revenue, and - over the same products
+    in the same month - the lines and units sold without an offer.
+    ``uplift`` = (offer units per line) / (baseline units per line) - 1,
+    NULL when the products had no baseline lines or sold no baseline units.  Lines are summed per
+    (month, product, offer) first, so the comparison joins small tables.
+    """
+    t = open_tables(spark, tables)
+    lines = header_lines(t, ["order_date"], ["product_id", "special_offer_id", "qty", "unit_price",
+                                             "unit_price_discount"])
+    per = (lines.withColumn("month_start", month_start("order_date"))
+           .groupBy("month_start", "product_id", "special_offer_id")
+           .agg(F.count(F.lit(1)).alias("lines"), F.sum("qty").alias("units"),
+                _value_sum_of(line_value()).alias("revenue")))
+    base = (per.where(F.col("special_offer_id") == F.lit(NO_OFFER))
+            .select("month_start", "product_id", F.col("lines").alias("base_lines"),
+                    F.col("units").alias("base_units")))
+    offers = per.where(F.col("special_offer_id") != F.lit(NO_OFFER))
+    joined = offers.join(base, ["month_start", "product_id"], "left")
+    out = joined.groupBy("special_offer_id", "month_start").agg(
+        F.sum("lines").alias("offer_lines"), F.sum("units").alias("offer_units"),
+        F.sum("revenue").cast(LINE_VALUE_TYPE).alias("offer_revenue"),
+        F.coalesce(F.sum("base_lines"), F.lit(0)).cast("long").alias("base_lines"),
+        F.coalesce(F.sum("base_units"), F.lit(0)).cast("long").alias("base_units"))
+    uplift = F.when((F.col("base_lines") == 0) | (F.col("base_units") == 0), F.lit(None)).otherwise(
+        (F.col("offer_units").cast("double") / F.col("offer_lines").cast("double"))
+        / (F.col("base_units").cast("double") / F.col("base_lines").cast("double")) - F.lit(1.0))
+    return out.select("special_offer_id", "month_start", "offer_lines", "offer_units",
+                      "offer_revenue", "base_lines", "base_units", uplift.alias("uplift"))
+
+
+def _value_sum_of(value):
+    """Sum of exact line values, 0 when all are NULL."""
+    return F.coalesce(F.sum(value), F.lit(0).cast(LINE_VALUE_TYPE)).cast(LINE_VALUE_TYPE)
