@@ -164,11 +164,14 @@ def merge_order_lines_incremental(spark: SparkSession, tables: TablesLike,
 
     Batches are consecutive ``batch_unit`` periods of ``modified_at``.  Each
     batch keeps the first copy of each new ``line_id`` (one not already in
-    the target) and is written as its own folder ``batch=<start>``; the
-    write's commit marker is the batch's progress record.  A rerun lists the
-    committed batches and continues after them, re-doing a batch whose write
-    was interrupted, so lines are neither lost nor doubled, and a run with
-    no new input changes nothing.  ``stop_after`` ends the run after that
+    an earlier batch) and is written as its own folder ``batch=<start>``;
+    the write's commit marker is the batch's progress record.  A rerun lists
+    the committed batches and continues after them, re-doing a batch whose
+    write was interrupted, so lines are neither lost nor doubled.  The
+    newest committed batch is always merged again, replacing its folder, in
+    case its period received more lines after it was written; a run with no
+    new input therefore rewrites that batch with the same rows and changes
+    nothing else.  ``stop_after`` ends the run after that
     many new batches (used to exercise resuming).
 
     Returns the whole target table: one row per distinct ``line_id``.
@@ -182,7 +185,11 @@ def merge_order_lines_incremental(spark: SparkSession, tables: TablesLike,
     # The list of periods is tiny (one value per period with arrivals).
     starts = sorted(r[0] for r in feed.select(period.alias("p")).distinct().collect()
                     if r[0] is not None)
-    done = {name.split("=", 1)[1] for name in committed_children(spark, target, "batch=")}
+    done = sorted(name.split("=", 1)[1] for name in committed_children(spark, target, "batch="))
+    # The newest committed period may have been cut off by the end of an
+    # earlier feed; it is merged again (replacing its folder) so lines that
+    # arrived later in that period are not lost.  Older periods are closed.
+    done = set(done[:-1])
     committed = [f"{target}/batch={key}" for key in sorted(done)]
     new_batches = 0
     for i, start in enumerate(starts):

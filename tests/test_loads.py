@@ -86,3 +86,24 @@ def test_report_runner_counts_what_it_wrote(spark, small, scratch):
         school.students_passing_all_teacher_courses(spark, small).count()
     rerun = dict(loads.run_sales_reports(spark, small, output=scratch).collect())
     assert rerun == counts
+
+
+def test_merge_picks_up_late_arrivals_in_the_last_merged_period(spark, small, scratch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+    raw = spark.read.parquet(f"{small}/order_line.parquet")
+    # The earlier feed stops part-way through a busy month.
+    micros = raw.select(F.unix_micros(F.col("modified_at").cast("timestamp")).alias("u"))
+    cut = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros.approxQuantile("u", [0.7], 0.0)[0])
+    month_end = (cut.replace(day=28) + dt.timedelta(days=4)).replace(day=1, hour=0, minute=0, second=0,
+                                                                    microsecond=0)
+    later_same_month = raw.where((F.col("modified_at") >= F.lit(cut)) & (F.col("modified_at") < F.lit(month_end)))
+    assert later_same_month.count() > 0
+    first_feed = os.path.join(scratch, "feed1")
+    raw.where(F.col("modified_at") < F.lit(cut)).write.parquet(f"{first_feed}/order_line.parquet")
+    out = os.path.join(scratch, "target")
+    loads.merge_order_lines_incremental(spark, first_feed, output=out, batch_unit="month")
+    full = loads.merge_order_lines_incremental(spark, small, output=out, batch_unit="month")
+    expected = raw.select("line_id").distinct().count()
+    assert full.count() == expected == full.select("line_id").distinct().count()
