@@ -80,3 +80,14 @@ def test_large_batches_join_without_broadcast(spark, scratch):
     assert units == [(7, dt.date(2024, 1, 1), 5, 2)]
     alerts = sorted(r["line_id"] for r in jobs.late_line_alerts_result(spark, f"{scratch}/alerts").collect())
     assert alerts == [1, 2]
+
+
+def test_restart_without_new_files_changes_nothing(spark, scratch):
+    # Made-up lines, with one repeated delivery.
+    rows = [line(1, 1, 7, 2, T(2024, 3, 1)), line(1, 2, 8, 1, T(2024, 3, 1)), line(1, 2, 8, 1, T(2024, 3, 2))]
+    write_chunk(spark, rows, ORDER_LINE_SCHEMA, f"{scratch}/feed/part-0")
+    for _ in range(3):
+        jobs.start_order_lines_dedupe(spark, f"{scratch}/feed/*", f"{scratch}/lines",
+                                      f"{scratch}/ck").awaitTermination()
+    lines = jobs.order_lines_dedupe_result(spark, f"{scratch}/lines")
+    assert sorted(r["line_id"] for r in lines.collect()) == [1, 2]
