@@ -76,14 +76,21 @@ BROADCAST_BATCH_ROWS = 2_000_000
 def _with_headers(batch: DataFrame, headers: DataFrame, max_broadcast_rows: int) -> DataFrame:
     """Join one (persisted) micro-batch of lines to their order headers.
 
-    The header table is large and the batch usually small, so the batch is
-    broadcast - but only after counting it; beyond ``max_broadcast_rows`` a
-    shuffle join is used.  Either way the header table is scanned, not
-    shuffled, when the batch is broadcast.
+    One small aggregate gives the batch's size and its ``order_id`` range.
+    The range is applied to the header scan, where Parquet statistics can
+    skip row groups of orders outside it (a batch of recent lines mostly
+    touches recent orders; late lines only widen the range).  The batch is
+    broadcast when it has at most ``max_broadcast_rows`` rows, so the
+    header table is scanned, not shuffled; larger batches use a shuffle
+    join.
     """
-    if batch.count() <= max_broadcast_rows:
-        return F.broadcast(batch).join(headers, "order_id")
-    return batch.join(headers, "order_id")
+    rows, lo, hi = batch.agg(F.count(F.lit(1)), F.min("order_id"), F.max("order_id")).first()
+    if rows == 0:
+        return batch.join(headers, "order_id")
+    near = headers.where(F.col("order_id").between(lo, hi))
+    if rows <= max_broadcast_rows:
+        return F.broadcast(batch).join(near, "order_id")
+    return batch.join(near, "order_id")
 
 
 def _per_batch(fn):
