@@ -111,3 +111,11 @@ def test_heavy_hitter_bounds_hold_on_random_input(spark, values, share, parts):
             assert value not in got
     for value, est in got.items():
         assert counts[value] - share * n / 2 <= est <= counts[value]
+
+
+def test_sample_fraction_edges(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    orders = spark.read.parquet(os.path.join(folder, "order_header.parquet")).count()
+    assert approx.sample_orders_per_territory(spark, folder, fraction=0.0).count() == 0
+    everything = approx.sample_orders_per_territory(spark, folder, fraction=1.0)
+    assert everything.count() == orders == everything.select("order_id").distinct().count()
