@@ -749,3 +749,28 @@ def special_offer_uplift(spark: SparkSession, tables: TablesLike) -> DataFrame:
 def _value_sum_of(value):
     """Sum of exact line values, 0 when all are NULL."""
     return F.coalesce(F.sum(value), F.lit(0).cast(LINE_VALUE_TYPE)).cast(LINE_VALUE_TYPE)
+
+
+def product_margin_by_year(spark: SparkSession, tables: TablesLike) -> DataFrame:
+    """Per catalogued product and calendar year: revenue against standard cost.
+
+    Each ``line_id`` counts once and only with its order header; lines
+    without a price are skipped.  ``revenue`` is the exact sum of line
+    values, ``cost`` = units x the product's ``standard_cost``, ``margin``
+    = revenue - cost, and ``margin_share`` = margin / revenue as a double
+    (NULL when revenue is 0).  Lines are summed per (product, year) before
+    the catalogue is joined.
+    """
+    t = open_tables(spark, tables)
+    lines = header_lines(t, ["order_date"], ["product_id", "qty", "unit_price", "unit_price_discount"])
+    per = (lines.where(F.col("unit_price").isNotNull())
+           .groupBy("product_id", order_year().alias("order_year"))
+           .agg(F.sum("qty").alias("units"), _value_sum_of(line_value()).alias("revenue")))
+    product = t["product"].select("product_id", "standard_cost")
+    out = per.join(product, "product_id")
+    cost = (F.col("units").cast("decimal(20,0)") * F.col("standard_cost")).cast(LINE_VALUE_TYPE)
+    margin = (F.col("revenue") - cost.cast("decimal(37,8)")).cast(LINE_VALUE_TYPE)
+    share = F.when(F.col("revenue") == 0, F.lit(None)).otherwise(
+        margin.cast("double") / F.col("revenue").cast("double"))
+    return out.select("product_id", "order_year", "units", "revenue", cost.alias("cost"),
+                      margin.alias("margin"), share.alias("margin_share"))
