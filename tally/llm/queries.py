@@ -6,10 +6,17 @@ whole table.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm.line_dedup import drop_repeated_lines
+from tally.llm.source_mixing import mix_sources
+from tally.llm.token_counts import count_tokens
+from tally.llm.web_archive import read_archive, write_archive
+from tally.session import shared_root
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -20,3 +27,25 @@ def line_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: lines before, lines dropped and the SHA-256 of the text that stays."""
     kept = drop_repeated_lines(_table(spark, tables, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_counts(spark: SparkSession, tables: str, tokenizers: str | None = None, limit: int = 1024) -> DataFrame:
+    """Per document: bytes, byte-level BPE tokens, and whether they exceed ``limit``.
+
+    ``tokenizers`` is the folder of tokenizer files, by default the one that TOKENIZER_DIR names.
+    """
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = count_tokens(_table(spark, tables, "documents"), path)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: how many of its words a mixture with weights 1, 2, 3 by source takes."""
+    return mix_sources(_table(spark, tables, "documents")).drop("source")
+
+
+def page_archive(spark: SparkSession, tables: str) -> DataFrame:
+    """Archive all pages in a new folder on shared storage and list the records read back."""
+    folder = f"{shared_root(spark)}/tally/page_archive/{uuid.uuid4()}"
+    write_archive(_table(spark, tables, "pages"), folder)
+    return read_archive(spark, folder)
