@@ -16,6 +16,7 @@ Token ids are never kept.
 from __future__ import annotations
 
 import json
+import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -28,7 +29,9 @@ from tokenizers import Tokenizer
 
 HEAD = 300_000
 LONGEST_HEAD = 64
-CACHED = 500_000
+CACHED = 200_000
+# Documents and distinct pre-tokens that a task holds at a time.
+TOGETHER = 500
 
 # How byte-level BPE cuts a text.
 _CUT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -40,6 +43,7 @@ class PreTokenizer:
     """The pre-tokens of a text and their piece counts, for one tokenizer definition."""
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -72,6 +76,12 @@ def specials(definition: str) -> regex.Pattern | None:
     return regex.compile("|".join(map(regex.escape, names))) if names else None
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), TOGETHER):
+            yield batch.slice(at, TOGETHER)
+
+
 def _head_key(token: str) -> str | bytes:
     return token if len(token) <= LONGEST_HEAD else xxhash.xxh3_128_digest(token.encode())
 
@@ -80,18 +90,24 @@ def _frequent(documents: DataFrame, definition: str) -> dict[str | bytes, int]:
     """Piece counts of the most frequent pre-tokens, at most HEAD of them.
 
     Which ones these are only decides where pieces are counted, so pre-tokens
-    seen once or twice in a whole batch of documents are left to the other way.
+    seen once or twice among thousands of documents are left to the other way.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut = PreTokenizer(definition)
-        for batch in batches:
-            seen: Counter = Counter()
-            for text in batch.column(0).to_pylist():
+        seen: Counter = Counter()
+        for texts in _slices(batches):
+            for text in texts.column(0).to_pylist():
                 seen.update(cut.frequencies(text or "")[0])
-            common = [(token, n) for token, n in seen.items() if n > 2]
-            yield pa.RecordBatch.from_arrays([pa.array([t for t, _ in common], pa.string()),
-                                              pa.array([n for _, n in common], pa.int64())], names=["token", "n"])
+            if len(seen) > CACHED:
+                yield common(seen)
+                seen.clear()
+        yield common(seen)
+
+    def common(seen: Counter) -> pa.RecordBatch:
+        often = [(token, n) for token, n in seen.items() if n > 2]
+        return pa.RecordBatch.from_arrays([pa.array([t for t, _ in often], pa.string()),
+                                           pa.array([n for _, n in often], pa.int64())], names=["token", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut = PreTokenizer(definition)
@@ -134,7 +150,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut, known = PreTokenizer(definition), head.value
-        for batch in batches:
+        for batch in _slices(batches):
             texts = [text or "" for text in batch.column("text").to_pylist()]
             rows, lengths, counted = batch.column("row").to_pylist(), [], []
             owners: list[int] = []
