@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm.line_dedup import drop_repeated_lines
+from tally.llm.near_duplicates import near_duplicates
 from tally.llm.source_mixing import mix_sources
 from tally.llm.token_counts import count_tokens
 from tally.llm.web_archive import read_archive, write_archive
@@ -49,3 +50,8 @@ def page_archive(spark: SparkSession, tables: str) -> DataFrame:
     folder = f"{shared_root(spark)}/tally/page_archive/{uuid.uuid4()}"
     write_archive(_table(spark, tables, "pages"), folder)
     return read_archive(spark, folder)
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: its component under a 4-word shingle similarity of 0.85 or more."""
+    return near_duplicates(_table(spark, tables, "documents"), width=4, percent=85)
