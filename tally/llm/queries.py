@@ -12,8 +12,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.llm.decontamination import contained_items
 from tally.llm.line_dedup import drop_repeated_lines
 from tally.llm.near_duplicates import near_duplicates
+from tally.llm.nearest_vectors import nearest_vectors
 from tally.llm.source_mixing import mix_sources
 from tally.llm.token_counts import count_tokens
 from tally.llm.web_archive import read_archive, write_archive
@@ -55,3 +57,14 @@ def page_archive(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: its component under a 4-word shingle similarity of 0.85 or more."""
     return near_duplicates(_table(spark, tables, "documents"), width=4, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that contain a benchmark item, with how much of it and in how many pieces."""
+    found = contained_items(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+    return found.drop("print")
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The five nearest rows of every fiftieth embedding."""
+    return nearest_vectors(_table(spark, tables, "embeddings"))
