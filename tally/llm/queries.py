@@ -9,10 +9,11 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm.decontamination import contained_items
+from tally.llm.language_model import score_texts
 from tally.llm.line_dedup import drop_repeated_lines
 from tally.llm.near_duplicates import near_duplicates
 from tally.llm.nearest_vectors import nearest_vectors
@@ -26,6 +27,11 @@ def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """A fixed fold for each document, 0 to ``folds`` - 1."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def line_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: lines before, lines dropped and the SHA-256 of the text that stays."""
     kept = drop_repeated_lines(_table(spark, tables, "documents").select("doc_id", "text"))
@@ -68,3 +74,8 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """The five nearest rows of every fiftieth embedding."""
     return nearest_vectors(_table(spark, tables, "embeddings"))
+
+
+def text_likelihood(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: its log10 probability under a model of six sevenths of the documents."""
+    return score_texts(_table(spark, tables, "documents"), held_out=_fold(7) == 2)
