@@ -17,11 +17,15 @@ from tally.llm.language_model import score_texts
 from tally.llm.line_dedup import drop_repeated_lines
 from tally.llm.near_duplicates import near_duplicates
 from tally.llm.nearest_vectors import nearest_vectors
+from tally.llm.quality_model import fit_quality, score_quality
 from tally.llm.source_mixing import mix_sources
 from tally.llm.token_counts import count_tokens
+from tally.llm.url_filter import judge_urls
 from tally.llm.web_archive import read_archive, write_archive
 from tally.session import shared_root
 
+URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
+
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
@@ -79,3 +83,16 @@ def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: its log10 probability under a model of six sevenths of the documents."""
     return score_texts(_table(spark, tables, "documents"), held_out=_fold(7) == 2)
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: the share of good text by a model that never saw a third of the labels."""
+    documents = _table(spark, tables, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_fold(3) == 1, F.lit(False))
+    model = fit_quality(documents, _table(spark, tables, "labels").where(~held_out))
+    return score_quality(documents, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per page: host, path, the rule that fits its url, and whether it is allowed."""
+    return judge_urls(_table(spark, tables, "pages"), URL_RULES)
