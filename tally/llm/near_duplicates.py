@@ -211,3 +211,10 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first", "doc_id"))
     return (described.join(classes, ["high", "low"], "left").join(joined, "first", "left")
             .select("doc_id", F.col("size").alias("n_shingles"), component.alias("component_id")))
+
+
+def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with one row for each component: that of the smallest doc_id.  Rows without a doc_id stay."""
+    first = near_duplicates(documents, width, percent).where("doc_id = component_id").select("doc_id").distinct()
+    named = documents.where("doc_id IS NOT NULL").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.unionByName(documents.where("doc_id IS NULL"))
