@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tally.llm.words import WordHashes, mix, split_words
 from tally.session import ensure_checkpoint_dir
 
-BLOCK_DOCUMENTS = 2_000
+BLOCK_DOCUMENTS = 4_000
 ROUNDS = 40
 _END = np.uint64(xxhash.xxh3_64_intdigest(b" end of text "))
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
@@ -37,7 +37,7 @@ _STEPS = 8  # classes per doubling in which held-out estimates are gathered
 def _grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sizes of the texts in tokens, and the keys of every token and of its bigram.
 
-    Word keys are even and bigram keys odd.  Every text ends with a token of its
+    Keys have 56 bits; those of words are even and those of bigrams odd.  Every text ends with a token of its
     own, which is also the context of the first word.
     """
     known, parts = WordHashes(), []
@@ -46,19 +46,32 @@ def _grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     sizes = np.array([len(a) + 1 for a in parts[::2]], np.int64)
     tokens = np.concatenate(parts)
     before = np.concatenate((_END.reshape(1), tokens[:-1]))
-    return sizes, mix(tokens) & ~np.uint64(1), mix(before * _PAIR + tokens) | np.uint64(1)
+    return sizes, _key(tokens) & ~np.uint64(1), _key(before * _PAIR + tokens) | np.uint64(1)
+
+
+def _key(hashes: np.ndarray) -> np.ndarray:
+    return mix(hashes) >> np.uint64(8)
 
 
 def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    return ((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+    return ((keys >> np.uint64(24)) * np.uint64(shards)) >> np.uint64(32)
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on: the high ones are nearly all 0 and compress away."""
+    return values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _values(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 
 def _pack(values: np.ndarray) -> bytes:
-    return zlib.compress(values.astype(np.int64).tobytes(), 1)
+    return zlib.compress(_planes(values), 6)
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(data), np.int64)
+    return _values(zlib.decompress(data))
 
 
 def _logs(counts: np.ndarray) -> np.ndarray:
@@ -77,17 +90,17 @@ def _count(blocks: DataFrame, shards: int) -> DataFrame:
         shard, starts = np.unique(_shard_of(keys, shards), return_index=True)
         ends = np.append(starts, len(keys))[1:]
         return pa.table([pa.array(shard.astype(np.int32)), pa.array([table.column("block")[0].as_py()] * len(shard), pa.int32()),
-                         pa.array([keys[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
+                         pa.array([_planes(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in zip(starts, ends)], pa.binary()),
                          pa.array([_pack(counts[a:b]) for a, b in zip(starts, ends)], pa.binary())], names=["shard", "block", "keys", "counts"])
 
     def answer(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(each, np.uint64) for each in table.column("keys").to_pylist()]
+        keys = [np.cumsum(_values(each)) for each in table.column("keys").to_pylist()]
         counts = np.concatenate([_unpack(each) for each in table.column("counts").to_pylist()])
         ends = np.cumsum([len(each) for each in keys])
         distinct, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
         totals = np.bincount(at, counts, len(distinct)).astype(np.int64)
         # Each distinct training word is counted for the first block that has it.
-        new = first[(distinct & np.uint64(1) == 0) & (totals > 0)]
+        new = first[(distinct & 1 == 0) & (totals > 0)]
         owned = np.bincount(np.searchsorted(ends, new, "right"), minlength=len(ends))
         return pa.table([table.column("block"), table.column("shard"), pa.array([_pack(each) for each in np.split(totals[at], ends[:-1])], pa.binary()),
                          pa.array(owned.astype(np.int64))], names=["block", "shard", "totals", "n_new"])
