@@ -20,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.llm.bit_filter import bit_filter, may_hold
 from tally.llm.words import WordHashes, windows
 from tally.session import ensure_checkpoint_dir
 
-FILTER_BITS = 2 ** 25
 _WORD = re.compile(r"\w+")
 
 
@@ -68,13 +68,7 @@ def longest_tiles(item: np.ndarray, text: np.ndarray, tile: int) -> list[tuple[i
 
 def _suspects(documents: DataFrame, seeds: DataFrame, tile: int) -> DataFrame:
     """Documents that may hold a seed: row, doc_id, print, words and the seeds."""
-    slot = F.pmod("seed", F.lit(FILTER_BITS))
-    # At most FILTER_BITS / 64 rows, however large the benchmark is.
-    packed = (seeds.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(seed, {FILTER_BITS}) & 63 as int))")).alias("bits"))
-              .toArrow())
-    bits = np.zeros(FILTER_BITS // 64, np.uint64)
-    bits[packed.column("at").to_numpy()] = packed.column("bits").to_numpy().view(np.uint64)
-    shared = documents.sparkSession.sparkContext.broadcast(bits)
+    shared = documents.sparkSession.sparkContext.broadcast(bit_filter(seeds.select("seed")))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, filled = WordHashes(), shared.value
@@ -85,8 +79,7 @@ def _suspects(documents: DataFrame, seeds: DataFrame, tile: int) -> DataFrame:
                 if len(own) < tile:
                     continue
                 runs = windows(own, tile)
-                slots = runs.view(np.int64) % FILTER_BITS
-                held = runs[(filled[slots >> 6] >> (slots & 63).astype(np.uint64)) & np.uint64(1) == 1]
+                held = runs[may_hold(filled, runs)]
                 if len(held):
                     rows.append(at)
                     words.append(own.view(np.int64))

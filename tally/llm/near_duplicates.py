@@ -13,8 +13,8 @@ then always share an indexed word, because the fullest word in which they agree
 is among them.  A set is entered in its own size band, and in the one below if a
 smaller set there could be similar.
 
-Sets that share a word are compared in two steps, each with a 256-bit parity
-sketch as a filter before the shingles themselves:
+Sets that share a word are compared in two steps, each with parity sketches of
+256 and 4096 bits as filters before the shingles themselves:
 
 1. with the smallest id under the word, which joins large groups of near copies
    without listing their pairs;
@@ -32,6 +32,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.llm.bit_filter import bit_filter, may_hold
 from tally.llm.components import components
 from tally.llm.words import WordHashes, mix, split_words, windows
 from tally.session import ensure_checkpoint_dir
@@ -39,6 +40,7 @@ from tally.session import ensure_checkpoint_dir
 BAND = 1.5
 _LANES = ["s0", "s1", "s2", "s3"]
 _BLOCK = 512
+_WIDE = 12
 
 
 def shingle_set(known: WordHashes, text: bytes | None, width: int) -> np.ndarray:
@@ -78,9 +80,9 @@ def indexed_words(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """256 bits; each says whether an odd number of shingles hash to it."""
-    odd = np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=256) & 1
+def parity_sketch(shingles: np.ndarray, power: int = 8) -> np.ndarray:
+    """2 ** power bits; each says whether an odd number of shingles hash to it."""
+    odd = np.bincount((shingles >> np.uint64(64 - power)).astype(np.int64), minlength=2 ** power) & 1
     return np.packbits(odd.astype(bool), bitorder="little").view(np.int64)
 
 
@@ -102,22 +104,33 @@ def _sets(documents: DataFrame, width: int) -> DataFrame:
     return documents.select("doc_id", F.col("text").cast("binary")).mapInArrow(describe, f"doc_id long, size long, high long, low long, {lanes}")
 
 
-def _hashed(documents: DataFrame, width: int, percent: int | None = None) -> DataFrame:
-    """doc_id with its shingles as ``values``, or with its indexed words if ``percent`` is given."""
+def _hashed(documents: DataFrame, width: int, percent: int | None = None, only: DataFrame | None = None) -> DataFrame:
+    """doc_id with its shingles as ``values`` and a ``wide`` parity sketch, or with its indexed words if ``percent`` is given.
+
+    With ``only``, a table of ids, other documents are left out before anything is hashed.
+    """
+    wanted = documents.sparkSession.sparkContext.broadcast(bit_filter(only)) if only is not None else None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
+                if wanted:
+                    ids = part.column(0).fill_null(0).to_numpy()
+                    part = part.filter(pa.array(may_hold(wanted.value, ids)))
+                    if not len(part):
+                        continue
                 found = [shingle_set(known, text.as_py(), width) for text in part.column(1)]
                 if percent:
                     found = [indexed_words(each, percent) if len(each) else each for each in found]
                 ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([part.column(0), lists], names=["doc_id", "values"])
+                wide = pa.array([None if percent else parity_sketch(each, _WIDE) for each in found], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([part.column(0), lists, wide], names=["doc_id", "values", "wide"])
 
-    return documents.select("doc_id", F.col("text").cast("binary")).mapInArrow(read, "doc_id long, values array<long>")
+    hashed = documents.select("doc_id", F.col("text").cast("binary")).mapInArrow(read, "doc_id long, values array<long>, wide array<long>")
+    return hashed if only is None else hashed.join(only, "doc_id", "left_semi")
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -169,7 +182,12 @@ def _links(pairs: DataFrame, documents: DataFrame, width: int, percent: int) ->
     """The ``pairs`` (a, b) whose shingle sets are similar enough."""
     pairs = pairs.distinct().checkpoint()
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = _hashed(documents.join(ids, "doc_id", "left_semi"), width).checkpoint()
+    sets = _hashed(documents, width, only=ids).checkpoint()
+    # Long texts fill the short sketch, so most of their chance pairs go here, before any shingles are shuffled.
+    wide = lambda name: sets.select(F.col("doc_id").alias(name), F.col("wide").alias(f"{name}_wide"), F.size("values").alias(f"{name}_size"))
+    apart = F.aggregate(F.zip_with("a_wide", "b_wide", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    pairs = (pairs.join(wide("a"), "a").join(wide("b"), "b")
+             .where(apart * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)).select("a", "b").checkpoint())
     common = F.size(F.array_intersect("a_set", "b_set"))
     return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("values").alias("a_set")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("values").alias("b_set")), "b")
@@ -215,6 +233,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
 def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with one row for each component: that of the smallest doc_id.  Rows without a doc_id stay."""
-    first = near_duplicates(documents, width, percent).where("doc_id = component_id").select("doc_id").distinct()
-    named = documents.where("doc_id IS NOT NULL").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(documents.where("doc_id IS NULL"))
+    found = near_duplicates(documents, width, percent).where("doc_id IS NOT NULL")
+    # Most documents stay, so the few to leave out are joined; rows that repeat an id are rarer still.
+    found = found.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("n")).checkpoint()
+    single = documents.join(found.where("doc_id != component_id OR n > 1"), "doc_id", "left_anti")
+    repeated = documents.join(found.where("doc_id = component_id AND n > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return single.unionByName(repeated.select(single.columns))
