@@ -17,13 +17,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def year_start(year: int) -> dt.datetime:
-    return dt.datetime(year, 1, 1)
+def year_start(year: int | str) -> dt.datetime:
+    return dt.datetime(int(year), 1, 1)
 
 
-def period_of_year(year: int) -> tuple[dt.datetime, dt.datetime]:
+def period_of_year(year: int | str) -> tuple[dt.datetime, dt.datetime]:
     """``[year-01-01 00:00, (year+1)-01-01 00:00)``."""
-    return year_start(year), year_start(year + 1)
+    return year_start(year), year_start(int(year) + 1)
 
 
 def _ntz(value) -> Column:

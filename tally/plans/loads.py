@@ -293,7 +293,8 @@ def publish_tables(spark: SparkSession, tables: TablesLike, database: str = "tal
             df = _declared(spark, t, name, ORDER_LINE_SCHEMA).dropDuplicates(["line_id"])
         writer = df.write
         if name in ("order_line", "order_header"):
-            writer = writer.bucketBy(buckets, "order_id").sortBy("order_id")
+            # One task holds a whole bucket, so a bucket is one file.
+            writer = df.repartition(buckets, "order_id").write.bucketBy(buckets, "order_id").sortBy("order_id")
         # An explicit path makes the table external: a rerun in a new session
         # (whose catalog may not know the table) replaces the files at that
         # path instead of refusing to reuse the location.

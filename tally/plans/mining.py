@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -50,7 +51,7 @@ def frequent_product_sets(spark: SparkSession, tables: TablesLike, min_support:
     t = open_tables(spark, tables)
     baskets = _baskets(t)
     total = baskets.select(F.count_distinct("order_id")).scalar()
-    return frequent_itemsets(baskets, "order_id", "product_id", total * F.lit(float(min_support)),
+    return frequent_itemsets(baskets, "order_id", "product_id", total * F.lit(Decimal(str(min_support))),
                              max_size)
 
 
@@ -162,7 +163,9 @@ def pass_features(spark: SparkSession, tables: TablesLike, pass_mark: int = 6) -
     in the window, and the per-attempt rows are only joined back.
     """
     t = open_tables(spark, tables)
-    e = t["enrolment"].where(F.col("student_id").isNotNull() & F.col("course_id").isNotNull())
+    # Repeated rows are the same attempt, and course codes differ in case and blanks.
+    e = (t["enrolment"].where(F.col("student_id").isNotNull() & F.col("course_id").isNotNull())
+         .withColumn("course_id", F.upper(F.trim("course_id"))).distinct())
     passed = (F.col("grade") >= F.lit(pass_mark)).cast("long")
     per_term = e.groupBy("student_id", "term").agg(
         F.count("grade").alias("n"), F.sum("grade").alias("s"), F.sum(passed).alias("p"))

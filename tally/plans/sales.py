@@ -518,27 +518,14 @@ def late_order_lines(spark: SparkSession, tables: TablesLike, max_days: int = 30
                        whole_days_between("order_date", "modified_at").alias("delay_days"))
 
 
-def repeated_line_deliveries(spark: SparkSession, tables: TablesLike,
-                             max_broadcast_ids: int = 2_000_000) -> DataFrame:
+def repeated_line_deliveries(spark: SparkSession, tables: TablesLike) -> DataFrame:
     """Lines delivered more than once: copies, distinct versions, first and last arrival.
 
-    A narrow first pass counts rows per ``line_id`` (one column, combined
-    map-side) and keeps the repeated ids.  When there are at most
-    ``max_broadcast_ids``, they are broadcast to pick the repeated rows where
-    they are read, and only those are grouped on every column.  Otherwise
-    every row is grouped on every column directly, which collapses copies
-    map-side before the shuffle.  Versions compare all columns, NULLs equal.
+    Rows are grouped on every column first, which collapses copies map-side
+    before the shuffle.  Versions compare all columns, NULLs equal.
     """
     t = open_tables(spark, tables)
     lines = t["order_line"]
-    repeated = (lines.groupBy("line_id").agg(F.count(F.lit(1)).alias("__n"))
-                .where(F.col("__n") > 1).select("line_id"))
-    # Written once to the checkpoint folder: the count and the lookup below
-    # both read it instead of aggregating the line table twice.
-    ensure_checkpoint_dir(spark)
-    repeated = repeated.checkpoint(eager=True)
-    if repeated.count() <= max_broadcast_ids:
-        lines = lines.join(F.broadcast(repeated), "line_id", "left_semi")
     versions = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("__copies"))
     per = versions.groupBy("line_id").agg(
         F.sum("__copies").alias("copies"),

@@ -68,28 +68,18 @@ def order_lines_dedupe_result(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(ORDER_LINE_SCHEMA).parquet(target)
 
 
-# Largest micro-batch (in rows) that is broadcast to the header table.  The
-# batch is counted first; larger batches use a shuffle join instead.
-BROADCAST_BATCH_ROWS = 2_000_000
-
-
-def _with_headers(batch: DataFrame, headers: DataFrame, max_broadcast_rows: int) -> DataFrame:
+def _with_headers(batch: DataFrame, headers: DataFrame) -> DataFrame:
     """Join one (persisted) micro-batch of lines to their order headers.
 
-    One small aggregate gives the batch's size and its ``order_id`` range.
+    One small aggregate gives the batch's ``order_id`` range.
     The range is applied to the header scan, where Parquet statistics can
     skip row groups of orders outside it (a batch of recent lines mostly
-    touches recent orders; late lines only widen the range).  The batch is
-    broadcast when it has at most ``max_broadcast_rows`` rows, so the
-    header table is scanned, not shuffled; larger batches use a shuffle
-    join.
+    touches recent orders; late lines only widen the range).
     """
     rows, lo, hi = batch.agg(F.count(F.lit(1)), F.min("order_id"), F.max("order_id")).first()
     if rows == 0:
         return batch.join(headers, "order_id")
     near = headers.where(F.col("order_id").between(lo, hi))
-    if rows <= max_broadcast_rows:
-        return F.broadcast(batch).join(near, "order_id")
     return batch.join(near, "order_id")
 
 
@@ -105,8 +95,7 @@ def _per_batch(fn):
 
 
 def start_late_line_alerts(spark: SparkSession, source: str, headers: DataFrame, target: str,
-                           checkpoint: str, max_days: int = 30, trigger: str | None = None,
-                           max_broadcast_rows: int = BROADCAST_BATCH_ROWS) -> StreamingQuery:
+                           checkpoint: str, max_days: int = 30, trigger: str | None = None) -> StreamingQuery:
     """Append an alert the first time a line arrives more than ``max_days`` after its order.
 
     Lines are de-duplicated on ``line_id`` in the stream (state keeps every
@@ -122,7 +111,7 @@ def start_late_line_alerts(spark: SparkSession, source: str, headers: DataFrame,
     sink = AppendLog(target)
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        joined = _with_headers(batch, h, max_broadcast_rows)
+        joined = _with_headers(batch, h)
         late = joined.where(
             F.col("modified_at") > F.col("order_date") + F.make_interval(days=F.lit(max_days)))
         sink.write(late.select("line_id", "order_id", "order_date",
@@ -141,8 +130,7 @@ def late_line_alerts_result(spark: SparkSession, target: str) -> DataFrame:
 
 
 def start_product_daily_units(spark: SparkSession, source: str, headers: DataFrame, target: str,
-                              checkpoint: str, trigger: str | None = None,
-                              max_broadcast_rows: int = BROADCAST_BATCH_ROWS) -> StreamingQuery:
+                              checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Keep units and line counts per (product, order day) current; late lines included.
 
     New lines (each ``line_id`` once, however late its copy) are joined to
@@ -158,7 +146,7 @@ def start_product_daily_units(spark: SparkSession, source: str, headers: DataFra
     sink = IncrementLog(target, ["product_id", "order_day"])
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        per_day = (_with_headers(batch, h, max_broadcast_rows)
+        per_day = (_with_headers(batch, h)
                    .groupBy("product_id", "order_day")
                    .agg(F.sum("qty").alias("units"), F.count(F.lit(1)).alias("lines")))
         sink.write(per_day, batch_id)

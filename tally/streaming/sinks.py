@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.sources.storage import committed_children
+
 
 class UpsertLog:
     def __init__(self, path: str, keys: Sequence[str]):
@@ -45,9 +47,9 @@ class SnapshotTable:
         table.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
     def current(self, spark: SparkSession) -> DataFrame:
-        log = spark.read.parquet(self.path)
-        newest = log.select(F.max("batch_id")).scalar()
-        return log.where(F.col("batch_id") == newest).drop("batch_id")
+        # By folder, not by row: the newest snapshot may be empty.
+        newest = max(committed_children(spark, self.path, "batch_id="), key=lambda name: int(name.partition("=")[2]))
+        return spark.read.parquet(f"{self.path}/{newest}")
 
 
 class IncrementLog:

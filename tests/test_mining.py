@@ -98,3 +98,12 @@ def test_pass_prediction_beats_majority_on_held_out_terms(spark, data_dir):
         F.avg(F.col("passed").cast("double")), F.count(F.lit(1))).first()
     assert n > 100
     assert acc >= max(base, 1 - base) - 0.01
+
+
+def test_support_bound_is_exact(spark):
+    # 0.07 of 100 baskets is 7, which binary fractions miss.
+    lines = [(b, b, 1 if b < 7 else 2) for b in range(100)]
+    tables = {"order_line": spark.createDataFrame(lines, "order_id long, line_id long, product_id long"),
+              "order_header": spark.range(100).withColumnRenamed("id", "order_id")}
+    found = mining.frequent_product_sets(spark, tables, min_support=0.07)
+    assert found.count() == 2

@@ -5,6 +5,7 @@ from decimal import Decimal as D
 
 from tally.sources.schemas import ENROLMENT_SCHEMA, ORDER_LINE_SCHEMA
 from tally.streaming import jobs
+from tally.streaming.sinks import SnapshotTable
 
 T = dt.datetime
 
@@ -67,21 +68,6 @@ def test_students_passing_all_never_withdraws(spark, scratch):
     assert t2 == set()
 
 
-def test_large_batches_join_without_broadcast(spark, scratch):
-    # Made-up lines; a bound of 0 rows forces the shuffle join for every batch.
-    rows = [line(1, 1, 7, 2, T(2024, 3, 1)), line(1, 2, 7, 3, T(2024, 3, 1)), line(1, 2, 7, 3, T(2024, 3, 2))]
-    headers = spark.createDataFrame([(1, T(2024, 1, 1))], "order_id bigint, order_date timestamp_ntz")
-    write_chunk(spark, rows, ORDER_LINE_SCHEMA, f"{scratch}/feed/part-0")
-    jobs.start_product_daily_units(spark, f"{scratch}/feed/*", headers, f"{scratch}/units",
-                                   f"{scratch}/ck1", max_broadcast_rows=0).awaitTermination()
-    jobs.start_late_line_alerts(spark, f"{scratch}/feed/*", headers, f"{scratch}/alerts",
-                                f"{scratch}/ck2", max_broadcast_rows=0).awaitTermination()
-    units = [tuple(r) for r in jobs.product_daily_units_result(spark, f"{scratch}/units").collect()]
-    assert units == [(7, dt.date(2024, 1, 1), 5, 2)]
-    alerts = sorted(r["line_id"] for r in jobs.late_line_alerts_result(spark, f"{scratch}/alerts").collect())
-    assert alerts == [1, 2]
-
-
 def test_restart_without_new_files_changes_nothing(spark, scratch):
     # Made-up lines, with one repeated delivery.
     rows = [line(1, 1, 7, 2, T(2024, 3, 1)), line(1, 2, 8, 1, T(2024, 3, 1)), line(1, 2, 8, 1, T(2024, 3, 2))]
@@ -91,3 +77,24 @@ def test_restart_without_new_files_changes_nothing(spark, scratch):
                                       f"{scratch}/ck").awaitTermination()
     lines = jobs.order_lines_dedupe_result(spark, f"{scratch}/lines")
     assert sorted(r["line_id"] for r in lines.collect()) == [1, 2]
+
+
+def test_newest_snapshot_may_be_empty(spark, scratch):
+    snapshots = SnapshotTable(scratch)
+    rows = spark.createDataFrame([(1, "a")], "id long, name string")
+    for batch_id, table in ((9, rows), (10, rows.limit(0))):
+        snapshots.write(table, batch_id)
+    assert snapshots.current(spark).collect() == []
+
+
+def test_repeated_lines_count_once_per_batch(spark, scratch):
+    # Made-up lines; line 2 is delivered twice.
+    rows = [line(1, 1, 7, 2, T(2024, 3, 1)), line(1, 2, 7, 3, T(2024, 3, 1)), line(1, 2, 7, 3, T(2024, 3, 2))]
+    headers = spark.createDataFrame([(1, T(2024, 1, 1))], "order_id bigint, order_date timestamp_ntz")
+    write_chunk(spark, rows, ORDER_LINE_SCHEMA, f"{scratch}/feed/part-0")
+    jobs.start_product_daily_units(spark, f"{scratch}/feed/*", headers, f"{scratch}/units", f"{scratch}/ck1").awaitTermination()
+    jobs.start_late_line_alerts(spark, f"{scratch}/feed/*", headers, f"{scratch}/alerts", f"{scratch}/ck2").awaitTermination()
+    units = [tuple(r) for r in jobs.product_daily_units_result(spark, f"{scratch}/units").collect()]
+    assert units == [(7, dt.date(2024, 1, 1), 5, 2)]
+    alerts = sorted(r["line_id"] for r in jobs.late_line_alerts_result(spark, f"{scratch}/alerts").collect())
+    assert alerts == [1, 2]
