@@ -3,20 +3,28 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 2 ** 25
 
 
-def bit_filter(keys: DataFrame) -> np.ndarray:
-    """One bit for each key of the single column ``keys``.  BITS / 64 rows come to the driver at most."""
+def _packed(keys: DataFrame) -> DataFrame:
+    """``_at`` and ``_bits``: the 64-bit words of the filter that aren't 0, BITS / 64 rows at most."""
     key = F.col(keys.columns[0])
-    slot = F.pmod(key, F.lit(BITS))
     bit = F.expr(f"shiftleft(1L, cast(pmod(`{keys.columns[0]}`, {BITS}) & 63 as int))")
-    packed = keys.where(key.isNotNull()).groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    return keys.where(key.isNotNull()).groupBy(_word_of(key).alias("_at")).agg(F.bit_or(bit).alias("_bits"))
+
+
+def _word_of(key: Column) -> Column:
+    return F.shiftright(F.pmod(key, F.lit(BITS)), 6)
+
+
+def bit_filter(keys: DataFrame) -> np.ndarray:
+    """One bit for each key of the single column ``keys``.  BITS / 64 rows come to the driver at most."""
+    packed = _packed(keys).toArrow()
     bits = np.zeros(BITS // 64, np.uint64)
-    bits[packed.column("at").to_numpy()] = packed.column("bits").to_numpy().view(np.uint64)
+    bits[packed.column("_at").to_numpy()] = packed.column("_bits").to_numpy().view(np.uint64)
     return bits
 
 
@@ -24,3 +32,21 @@ def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """False for keys that are not in the table; a few others pass too."""
     slots = keys.view(np.int64) % BITS
     return (bits[slots >> 6] >> (slots & 63).astype(np.uint64)) & np.uint64(1) == 1
+
+
+def _marked(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` with ``_may``: false where doc_id is surely not in ``ids``, as for NULL."""
+    bit = F.expr(f"getbit(_bits, cast(pmod(doc_id, {BITS}) & 63 as int)) = 1")
+    return (rows.join(F.broadcast(_packed(ids)), _word_of(F.col("doc_id")) == F.col("_at"), "left")
+            .withColumn("_may", F.coalesce(bit, F.lit(False))).drop("_at", "_bits"))
+
+
+def rows_with(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` whose doc_id is in the single column ``ids``.  Hardly any others are shuffled."""
+    return _marked(rows, ids).where("_may").drop("_may").join(ids, "doc_id", "left_semi")
+
+
+def rows_without(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` whose doc_id isn't in the single column ``ids``; NULL isn't.  Most of them aren't shuffled."""
+    marked = _marked(rows, ids)
+    return marked.where("NOT _may").drop("_may").union(marked.where("_may").drop("_may").join(ids, "doc_id", "left_anti").select(rows.columns))

@@ -23,7 +23,7 @@ Sets that share a word are compared in two steps, each with parity sketches of
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.llm.bit_filter import bit_filter, may_hold
+from tally.llm.bit_filter import rows_with, rows_without
 from tally.llm.components import components
 from tally.llm.words import WordHashes, mix, split_words, windows
 from tally.session import ensure_checkpoint_dir
@@ -64,6 +64,8 @@ def bands_of(size: int, percent: int) -> list[int]:
 
 def indexed_words(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys under which similar sets meet."""
+    if not len(shingles):
+        return shingles
     out = []
     for band in bands_of(len(shingles), percent):
         kept = band_limits(band, percent)[2] + 1
@@ -104,33 +106,24 @@ def _sets(documents: DataFrame, width: int) -> DataFrame:
     return documents.select("doc_id", F.col("text").cast("binary")).mapInArrow(describe, f"doc_id long, size long, high long, low long, {lanes}")
 
 
-def _hashed(documents: DataFrame, width: int, percent: int | None = None, only: DataFrame | None = None) -> DataFrame:
-    """doc_id with its shingles as ``values`` and a ``wide`` parity sketch, or with its indexed words if ``percent`` is given.
-
-    With ``only``, a table of ids, other documents are left out before anything is hashed.
-    """
-    wanted = documents.sparkSession.sparkContext.broadcast(bit_filter(only)) if only is not None else None
+def _derived(documents: DataFrame, width: int, derive: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """doc_id, the ``size`` of its shingle set and ``values``, what ``derive`` makes of that set."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
-                if wanted:
-                    ids = part.column(0).fill_null(0).to_numpy()
-                    part = part.filter(pa.array(may_hold(wanted.value, ids)))
-                    if not len(part):
-                        continue
-                found = [shingle_set(known, text.as_py(), width) for text in part.column(1)]
-                if percent:
-                    found = [indexed_words(each, percent) if len(each) else each for each in found]
+                sizes, found = [], []
+                for text in part.column(1):
+                    shingles = shingle_set(known, text.as_py(), width)
+                    sizes.append(len(shingles))
+                    found.append(derive(shingles).view(np.int64))
                 ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).view(np.int64)))
-                wide = pa.array([None if percent else parity_sketch(each, _WIDE) for each in found], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([part.column(0), lists, wide], names=["doc_id", "values", "wide"])
+                values = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), values], names=["doc_id", "size", "values"])
 
-    hashed = documents.select("doc_id", F.col("text").cast("binary")).mapInArrow(read, "doc_id long, values array<long>, wide array<long>")
-    return hashed if only is None else hashed.join(only, "doc_id", "left_semi")
+    return documents.select("doc_id", F.col("text").cast("binary")).mapInArrow(read, "doc_id long, size long, values array<long>")
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -178,20 +171,22 @@ def _pairs_apart(rows: DataFrame, percent: int) -> DataFrame:
     return rows.select("word", "doc_id", "group", "size", *_LANES).mapInArrow(compare, "a long, b long")
 
 
+def _where(pairs: DataFrame, documents: DataFrame, width: int, derive: Callable[[np.ndarray], np.ndarray], similar: Column) -> DataFrame:
+    """The ``pairs`` (a, b) for which ``similar`` holds.  It sees what :func:`_derived` gives of both, as the structs x and y."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    derived = _derived(rows_with(documents, ids), width, derive).checkpoint()
+    x, y = (derived.select(F.col("doc_id").alias(end), F.struct("size", "values").alias(name)) for end, name in (("a", "x"), ("b", "y")))
+    return pairs.join(x, "a").join(y, "b").where(similar).select("a", "b").checkpoint()
+
+
 def _links(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose shingle sets are similar enough."""
-    pairs = pairs.distinct().checkpoint()
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = _hashed(documents, width, only=ids).checkpoint()
     # Long texts fill the short sketch, so most of their chance pairs go here, before any shingles are shuffled.
-    wide = lambda name: sets.select(F.col("doc_id").alias(name), F.col("wide").alias(f"{name}_wide"), F.size("values").alias(f"{name}_size"))
-    apart = F.aggregate(F.zip_with("a_wide", "b_wide", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
-    pairs = (pairs.join(wide("a"), "a").join(wide("b"), "b")
-             .where(apart * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)).select("a", "b").checkpoint())
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("values").alias("a_set")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("values").alias("b_set")), "b")
-            .where(common * 100 >= (F.size("a_set") + F.size("b_set") - common) * percent).select("a", "b").checkpoint())
+    apart = F.aggregate(F.zip_with("x.values", "y.values", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    sizes = F.col("x.size") + F.col("y.size")
+    pairs = _where(pairs.distinct().checkpoint(), documents, width, lambda found: parity_sketch(found, _WIDE), apart * (100 + percent) <= sizes * (100 - percent))
+    common = F.size(F.array_intersect("x.values", "y.values"))
+    return _where(pairs, documents, width, lambda found: found, common * 100 >= (sizes - common) * percent)
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -209,7 +204,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     # One text stands for each class of equal sets.
     firsts = (described.join(classes, ["high", "low"]).where("doc_id = first")
               .select("doc_id", "size", *_LANES).dropDuplicates(["doc_id"]).checkpoint())
-    words = _hashed(documents, width, percent).join(firsts, "doc_id", "left_semi").select("doc_id", F.explode("values").alias("word"))
+    copies = described.where("size > 0 AND doc_id IS NOT NULL").join(firsts, "doc_id", "left_anti").select("doc_id").distinct().checkpoint()
+    words = (_derived(rows_without(documents.where("doc_id IS NOT NULL"), copies), width, lambda found: indexed_words(found, percent))
+             .select("doc_id", F.explode("values").alias("word")))
     same = Window.partitionBy("word")
     shared = (words.withColumns({"center": F.min("doc_id").over(same), "last": F.max("doc_id").over(same)})
               .where("center != last").select("word", "doc_id", "center").checkpoint())
@@ -234,8 +231,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with one row for each component: that of the smallest doc_id.  Rows without a doc_id stay."""
     found = near_duplicates(documents, width, percent).where("doc_id IS NOT NULL")
-    # Most documents stay, so the few to leave out are joined; rows that repeat an id are rarer still.
+    # Most documents stay as they are; rows that repeat an id are rare.
     found = found.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("n")).checkpoint()
-    single = documents.join(found.where("doc_id != component_id OR n > 1"), "doc_id", "left_anti")
-    repeated = documents.join(found.where("doc_id = component_id AND n > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    single = rows_without(documents, found.where("doc_id != component_id OR n > 1").select("doc_id"))
+    repeated = rows_with(documents, found.where("doc_id = component_id AND n > 1").select("doc_id")).dropDuplicates(["doc_id"])
     return single.unionByName(repeated.select(single.columns))
