@@ -162,17 +162,16 @@ def merge_order_lines_incremental(spark: SparkSession, tables: TablesLike,
                                   stop_after: int | None = None) -> DataFrame:
     """Upsert the order-line feed, one arrival period at a time, into a line table.
 
-    Batches are consecutive ``batch_unit`` periods of ``modified_at``.  Each
-    batch keeps the first copy of each new ``line_id`` (one not already in
-    an earlier batch) and is written as its own folder ``batch=<start>``;
-    the write's commit marker is the batch's progress record.  A rerun lists
-    the committed batches and continues after them, re-doing a batch whose
-    write was interrupted, so lines are neither lost nor doubled.  The
-    newest committed batch is always merged again, replacing its folder, in
-    case its period received more lines after it was written; a run with no
-    new input therefore rewrites that batch with the same rows and changes
-    nothing else.  ``stop_after`` ends the run after that
-    many new batches (used to exercise resuming).
+    Batches are consecutive ``batch_unit`` periods of ``modified_at``, each
+    written as the next numbered folder ``merged=<n>``.  The write's commit
+    marker is the batch's progress record; a batch whose write was
+    interrupted is written again.  A run continues from the newest
+    ``modified_at`` that was merged, wherever in a period that lies, so
+    ``batch_unit`` may change between runs, and a run without new input
+    writes nothing.  Copies of a line share their ``modified_at``: they meet
+    in one batch, or at the instant where the last run ended, whose ids are
+    looked up.  ``stop_after`` ends the run after that many new batches
+    (used to exercise resuming).
 
     Returns the whole target table: one row per distinct ``line_id``.
     """
@@ -181,39 +180,25 @@ def merge_order_lines_incremental(spark: SparkSession, tables: TablesLike,
     t = open_tables(spark, tables)
     target = _output(spark, t, "merge_order_lines_incremental", output)
     feed = _declared(spark, t, "order_line", ORDER_LINE_SCHEMA)
+    columns = feed.columns
+    moment = lambda value: F.lit(value.isoformat()).cast("timestamp_ntz")
+    committed = [f"{target}/{name}" for name in committed_children(spark, target, "merged=")]
+    if committed:
+        newest = spark.read.schema(ORDER_LINE_SCHEMA).parquet(committed[-1])
+        merged_to = moment(newest.agg(F.max("modified_at")).first()[0])
+        at_edge = newest.where(F.col("modified_at") == merged_to).select("line_id")
+        feed = feed.where(F.col("modified_at") >= merged_to).join(at_edge, "line_id", "left_anti")
     period = F.date_trunc(batch_unit, F.col("modified_at").cast("timestamp")).cast("timestamp_ntz")
     # The list of periods is tiny (one value per period with arrivals).
     starts = sorted(r[0] for r in feed.select(period.alias("p")).distinct().collect()
                     if r[0] is not None)
-    done = sorted(name.split("=", 1)[1] for name in committed_children(spark, target, "batch="))
-    # The newest committed period may have been cut off by the end of an
-    # earlier feed; it is merged again (replacing its folder) so lines that
-    # arrived later in that period are not lost.  Older periods are closed.
-    done = set(done[:-1])
-    committed = [f"{target}/batch={key}" for key in sorted(done)]
-    new_batches = 0
-    for i, start in enumerate(starts):
-        key = start.strftime("%Y-%m-%d")
-        if key in done:
-            continue
-        if stop_after is not None and new_batches >= stop_after:
-            break
-        end = starts[i + 1] if i + 1 < len(starts) else None
-        batch = feed.where(F.col("modified_at") >= F.lit(start).cast("timestamp_ntz"))
+    for start, end in list(zip(starts, [*starts[1:], None]))[:stop_after]:
+        batch = feed.where(F.col("modified_at") >= moment(start))
         if end is not None:
-            batch = batch.where(F.col("modified_at") < F.lit(end).cast("timestamp_ntz"))
-        batch = batch.dropDuplicates(["line_id"])
-        if committed:
-            # Cut the target's ids to those in this batch first: the batch's
-            # ids are the small side, so the target's line_id column is only
-            # scanned (Spark can broadcast the batch ids), never shuffled.
-            target_ids = spark.read.schema(ORDER_LINE_SCHEMA).parquet(*committed).select("line_id")
-            seen = target_ids.join(batch.select("line_id"), "line_id", "left_semi")
-            batch = batch.join(seen, "line_id", "left_anti")
-        path = f"{target}/batch={key}"
-        batch.select(*[f.name for f in ORDER_LINE_SCHEMA.fields]).write.mode("overwrite").parquet(path)
+            batch = batch.where(F.col("modified_at") < moment(end))
+        path = f"{target}/merged={len(committed):08d}"
+        batch.dropDuplicates(["line_id"]).select(*columns).write.mode("overwrite").parquet(path)
         committed.append(path)
-        new_batches += 1
     if not committed:
         return spark.createDataFrame([], ORDER_LINE_SCHEMA)
     return spark.read.schema(ORDER_LINE_SCHEMA).parquet(*committed)

@@ -107,3 +107,28 @@ def test_merge_picks_up_late_arrivals_in_the_last_merged_period(spark, small, sc
     full = loads.merge_order_lines_incremental(spark, small, output=out, batch_unit="month")
     expected = raw.select("line_id").distinct().count()
     assert full.count() == expected == full.select("line_id").distinct().count()
+
+
+def test_merge_goes_on_under_another_batch_unit_and_rewrites_nothing(spark, small, scratch):
+    def files():
+        return {(folder, name) for folder, _, names in os.walk(scratch) for name in names}
+
+    loads.merge_order_lines_incremental(spark, small, output=scratch, batch_unit="month", stop_after=2)
+    before = files()
+    full = loads.merge_order_lines_incremental(spark, small, output=scratch, batch_unit="year")
+    expected = spark.read.parquet(f"{small}/order_line.parquet").distinct()
+    assert sorted(r[0] for r in full.select("line_id").collect()) == sorted(r[0] for r in expected.select("line_id").collect())
+    after = files()
+    assert before < after
+    loads.merge_order_lines_incremental(spark, small, output=scratch, batch_unit="day")
+    assert files() == after
+
+
+def test_merge_takes_lines_that_arrive_at_the_instant_where_it_stopped(spark, small, scratch):
+    lines = spark.read.parquet(f"{small}/order_line.parquet").distinct().limit(6)
+    same = lines.withColumn("modified_at", F.lit("2024-05-01T10:00:00.000001").cast("timestamp_ntz"))
+    same = spark.createDataFrame(same.collect(), same.schema)
+    first = same.where(F.col("line_id") == same.agg(F.min("line_id")).first()[0])
+    loads.merge_order_lines_incremental(spark, {"order_line": first}, output=scratch)
+    full = loads.merge_order_lines_incremental(spark, {"order_line": same.union(first)}, output=scratch)
+    assert sorted(map(tuple, full.collect())) == sorted(map(tuple, same.collect()))
