@@ -8,49 +8,38 @@ from pyspark.sql import functions as F
 from tally.functions.names import full_name
 from tally.functions.time import in_period
 from tally.operators.lookup import flatten_hierarchy, resolve_label
+from tally.operators.membership import keep_possible
 from tally.sources.tables import TableSet
 
 
-# Most order headers of a filtered period that are broadcast to the lines.
-# The period's headers are counted first; above this, lines are
-# de-duplicated before a shuffle join instead.
-BROADCAST_HEADER_ROWS = 2_000_000
-
-
 def header_lines(t: TableSet, header_cols=(), line_cols=(), start=None, end=None,
-                 header_filter=None, max_broadcast_rows: int = BROADCAST_HEADER_ROWS) -> DataFrame:
+                 header_filter=None) -> DataFrame:
     """Lines (each ``line_id`` once) of orders present in ``order_header``.
 
     Only the named columns are read.  Header filters (a half-open
     ``order_date`` period, or any ``header_filter``) are applied to the
-    header scan, where Parquet can use them.
+    header scan, where Parquet can use them.  Lines of other orders are then
+    dropped where they are read, by a filter of fixed size over the order ids.
 
-    Copies of a line are always collapsed before lines cross the network:
+    Copies of a line are always collapsed before the join:
     ``dropDuplicates`` is a two-phase aggregate whose map-side half keeps
     one row per ``line_id`` in each task, so even a line delivered millions
     of times leaves a task as one row.  (Exact copies compress so well that
     the shuffle's size statistics would not even show them as skew.)
-
-    * Without a filter, lines are de-duplicated first and then joined to
-      the headers.
-    * With a filter, the period's headers are counted (a cheap scan of the
-      filtered key columns).  When there are at most ``max_broadcast_rows``
-      of them they are broadcast, so the lines are joined where they are
-      read and only the period's lines are de-duplicated; otherwise the
-      unfiltered path is used.
     """
     hcols = list(dict.fromkeys(["order_id", *header_cols]))
     lcols = list(dict.fromkeys(["order_id", "line_id", *line_cols]))
     headers = t["order_header"].select(*hcols)
-    filtered = start is not None or end is not None or header_filter is not None
     if start is not None or end is not None:
         headers = headers.where(in_period("order_date", start, end))
     if header_filter is not None:
         headers = headers.where(header_filter)
-    if filtered and headers.count() <= max_broadcast_rows:
-        joined = t["order_line"].select(*lcols).join(F.broadcast(headers), "order_id")
-        return joined if t.lines_unique else joined.dropDuplicates(["line_id"])
-    return t.lines().select(*lcols).join(headers, "order_id")
+    lines = t["order_line"].select(*lcols)
+    if start is not None or end is not None or header_filter is not None:
+        lines = keep_possible(lines, headers, "order_id")
+    if not t.lines_unique:
+        lines = lines.dropDuplicates(["line_id"])
+    return lines.join(headers, "order_id")
 
 
 def categorised_products(t: TableSet, how: str = "inner") -> DataFrame:

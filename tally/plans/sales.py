@@ -331,7 +331,7 @@ def territories_above_average_sales(spark: SparkSession, tables: TablesLike) ->
     orders = orders_with_territory(t, ["subtotal"])
     out = above_average(orders, [], "territory_name", _amount_sum(), total="total_sales",
                         mean="avg_sales",
-                        mean_of=lambda c: truncated_mean(c, AMOUNT_SUM_TYPE))
+                        mean_of=lambda total, n: truncated_ratio(total, n, AMOUNT_SUM_TYPE))
     return out.select("territory_name", "total_sales", "avg_sales")
 
 
@@ -371,7 +371,7 @@ def _sellers_above_average(t, territory_name: str | None) -> DataFrame:
         orders = orders.where(F.col("territory_name") == F.lit(territory_name))
     above = above_average(orders, ["territory_name"], "seller_id", _amount_sum(),
                           total="total_sales", mean="avg_sales",
-                          mean_of=lambda c: truncated_mean(c, AMOUNT_SUM_TYPE))
+                          mean_of=lambda total, n: truncated_ratio(total, n, AMOUNT_SUM_TYPE))
     # The mean includes every seller id; only ids in both seller and person are named.
     sellers = t["seller"].select("seller_id")
     person = t["person"].select(F.col("person_id").alias("seller_id"),

@@ -51,10 +51,10 @@ def test_attach_top_contributor_drops_rows_without_one(spark, sales):
 
 def test_above_average_per_peer_group_and_globally(spark, sales):
     per = above_average(sales.where("amount is not null"), ["grp"], "member", F.sum("amount"),
-                        mean_of=lambda c: F.avg(c))
+                        mean_of=lambda total, n: total / n)
     assert rows(per.select("grp", "member")) == [("g1", "a"), ("g2", None)]
     overall = above_average(sales.where("amount is not null"), [], "member", F.sum("amount"),
-                            mean_of=lambda c: F.avg(c))
+                            mean_of=lambda total, n: total / n)
     assert {r[0] for r in overall.select("member").collect()} == {None, "a"}
 
 

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tally.plans import coverage, quality, sales, school
 
@@ -62,19 +63,21 @@ def test_no_cartesian_products_or_row_python(spark, sf, make):
         assert node not in p, node
 
 
-def test_period_lines_same_rows_when_headers_too_many_to_broadcast(spark, sf):
+def test_period_lines_are_cut_to_the_period_before_they_are_de_duplicated(spark, sf):
     import datetime as dt
 
     from tally.plans.common import header_lines
     from tally.sources.tables import open_tables
     t = open_tables(spark, sf)
-    args = (["buyer_id", "order_date"], ["product_id", "qty"], dt.datetime(2024, 1, 1),
-            dt.datetime(2025, 1, 1))
-    small = header_lines(t, *args)
-    large = header_lines(t, *args, max_broadcast_rows=0)
-    # Deeper plan nodes print later: the fallback de-duplicates below the join,
-    # the broadcast path joins first and de-duplicates the period's lines.
-    p_large, p_small = plan(large), plan(small)
-    assert p_large.index("Join") < p_large.index("keys=[line_id")
-    assert p_small.index("keys=[line_id") < p_small.index("Join")
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+    start, end = dt.datetime(2024, 1, 1), dt.datetime(2025, 1, 1)
+    found = header_lines(t, ["order_date"], ["product_id", "qty"], start, end)
+    # Deeper plan nodes print later.
+    p = plan(found)
+    assert p.index("keys=[line_id") < p.index("getbit")
+    every = header_lines(t, ["order_date"], ["product_id", "qty"]).where(
+        (F.col("order_date") >= F.lit(start)) & (F.col("order_date") < F.lit(end)))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, every.collect())) != []
+
+
+def test_above_average_reads_the_orders_once(spark, sf):
+    assert plan(sales.sellers_above_territory_average(spark, sf)).count("subtotal:decimal") == 1
