@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -50,10 +51,16 @@ def read_declared(spark: SparkSession, path: str, declared: T.StructType,
                   fmt: str = "parquet") -> DataFrame:
     """Read ``path`` with the declared schema, failing instead of coercing.
 
-    The file schema is taken from metadata only (no data is scanned) and
-    compared with the declaration before the read is planned.
+    The schema is merged from the metadata of every file, read on the
+    executors (no data is scanned), and compared with the declaration before
+    the read is planned.  A column that only some files lack is not noticed.
     """
-    stored = spark.read.format(fmt).load(path).schema
+    try:
+        stored = spark.read.format(fmt).option("mergeSchema", "true").load(path).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error.java_exception):
+            raise
+        raise SchemaMismatch(f"files of {path} differ in a column's type") from error
     check_schema(stored, declared)
     return spark.read.format(fmt).schema(declared).load(path).select(
         *[f.name for f in declared.fields])

@@ -35,6 +35,14 @@ def test_read_declared_returns_declared_column_order(spark, data_dir):
     assert df.columns == [f.name for f in ORDER_LINE_SCHEMA.fields]
 
 
+def test_read_declared_checks_every_file(spark, data_dir, tmp_path):
+    lines = spark.read.parquet(os.path.join(data_dir, "sf0.001", "order_line.parquet")).limit(5)
+    lines.write.parquet(f"{tmp_path}/feed")
+    lines.withColumn("product_id", lines.product_id.cast("int")).write.mode("append").parquet(f"{tmp_path}/feed")
+    with pytest.raises(SchemaMismatch):
+        read_declared(spark, f"{tmp_path}/feed", ORDER_LINE_SCHEMA)
+
+
 def test_job_folders_are_stable_and_keep_uris(spark):
     root = shared_root(spark)
     a = job_folder(spark, "job", "/data/sales/")
