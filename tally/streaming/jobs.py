@@ -3,7 +3,8 @@
 Each ``start_*`` function starts a query and returns its
 ``StreamingQuery``; ``trigger`` defaults to processing everything available
 and stopping (``availableNow``), which is also how a scheduled incremental
-run works.  Each ``*_result`` function reads the job's current output.
+run works.  A batch takes ``max_files`` files at most, so a backlog is worked
+off in several batches.  Each ``*_result`` function reads the job's current output.
 
 State grows with the number of distinct keys kept for de-duplication
 (``line_id``, ``order_id``); the RocksDB state store keeps it off the JVM
@@ -22,6 +23,7 @@ from tally.sources.schemas import ENROLMENT_SCHEMA, ORDER_LINE_SCHEMA
 from tally.streaming.sinks import AppendLog, IncrementLog, SnapshotTable, UpsertLog
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+FILES_PER_BATCH = 1_000
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
@@ -31,13 +33,10 @@ def _use_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def read_feed(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None,
+def read_feed(spark: SparkSession, source: str, schema, max_files: int = FILES_PER_BATCH,
               fmt: str = "parquet") -> DataFrame:
     """A file-stream reader with a declared schema (no inference)."""
-    reader = spark.readStream.format(fmt).schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(source)
+    return spark.readStream.format(fmt).schema(schema).option("maxFilesPerTrigger", max_files).load(source)
 
 
 def _trigger(writer, trigger: str | None):
@@ -49,7 +48,7 @@ def _trigger(writer, trigger: str | None):
 # ---------------------------------------------------------------- order lines
 
 def start_order_lines_dedupe(spark: SparkSession, source: str, target: str, checkpoint: str,
-                             trigger: str | None = None) -> StreamingQuery:
+                             trigger: str | None = None, max_files: int = FILES_PER_BATCH) -> StreamingQuery:
     """Append each ``line_id`` to ``target`` once; later copies are dropped however late.
 
     Without a watermark the de-duplication state keeps every ``line_id``
@@ -58,7 +57,7 @@ def start_order_lines_dedupe(spark: SparkSession, source: str, target: str, chec
     restarts.
     """
     _use_rocksdb(spark)
-    lines = read_feed(spark, source, ORDER_LINE_SCHEMA).dropDuplicates(["line_id"])
+    lines = read_feed(spark, source, ORDER_LINE_SCHEMA, max_files).dropDuplicates(["line_id"])
     writer = (lines.writeStream.format("parquet").outputMode("append")
               .option("path", target).option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
@@ -95,7 +94,7 @@ def _per_batch(fn):
 
 
 def start_late_line_alerts(spark: SparkSession, source: str, headers: DataFrame, target: str,
-                           checkpoint: str, max_days: int = 30, trigger: str | None = None) -> StreamingQuery:
+                           checkpoint: str, max_days: int = 30, trigger: str | None = None, max_files: int = FILES_PER_BATCH) -> StreamingQuery:
     """Append an alert the first time a line arrives more than ``max_days`` after its order.
 
     Lines are de-duplicated on ``line_id`` in the stream (state keeps every
@@ -105,7 +104,7 @@ def start_late_line_alerts(spark: SparkSession, source: str, headers: DataFrame,
     batch's own folder, replaced if the batch is replayed.
     """
     _use_rocksdb(spark)
-    lines = read_feed(spark, source, ORDER_LINE_SCHEMA).select("line_id", "order_id", "modified_at")
+    lines = read_feed(spark, source, ORDER_LINE_SCHEMA, max_files).select("line_id", "order_id", "modified_at")
     first = lines.dropDuplicates(["line_id"])
     h = headers.select("order_id", "order_date")
     sink = AppendLog(target)
@@ -130,7 +129,7 @@ def late_line_alerts_result(spark: SparkSession, target: str) -> DataFrame:
 
 
 def start_product_daily_units(spark: SparkSession, source: str, headers: DataFrame, target: str,
-                              checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+                              checkpoint: str, trigger: str | None = None, max_files: int = FILES_PER_BATCH) -> StreamingQuery:
     """Keep units and line counts per (product, order day) current; late lines included.
 
     New lines (each ``line_id`` once, however late its copy) are joined to
@@ -140,7 +139,7 @@ def start_product_daily_units(spark: SparkSession, source: str, headers: DataFra
     still counts for its day.
     """
     _use_rocksdb(spark)
-    lines = read_feed(spark, source, ORDER_LINE_SCHEMA).select("line_id", "order_id", "product_id", "qty")
+    lines = read_feed(spark, source, ORDER_LINE_SCHEMA, max_files).select("line_id", "order_id", "product_id", "qty")
     first = lines.dropDuplicates(["line_id"])
     h = headers.select("order_id", F.to_date("order_date").alias("order_day"))
     sink = IncrementLog(target, ["product_id", "order_day"])
@@ -162,7 +161,7 @@ def product_daily_units_result(spark: SparkSession, target: str) -> DataFrame:
 
 
 def start_top_products(spark: SparkSession, source: str, products: DataFrame, target: str,
-                       checkpoint: str, k: int = 10, trigger: str | None = None) -> StreamingQuery:
+                       checkpoint: str, k: int = 10, trigger: str | None = None, max_files: int = FILES_PER_BATCH) -> StreamingQuery:
     """After each batch, write the top ``k`` products by units over all lines so far.
 
     The running totals per product are the query's state (complete mode:
@@ -171,7 +170,7 @@ def start_top_products(spark: SparkSession, source: str, products: DataFrame, ta
     id missing from ``products`` leaves fewer than ``k`` rows.
     """
     _use_rocksdb(spark)
-    lines = read_feed(spark, source, ORDER_LINE_SCHEMA).select("line_id", "product_id", "qty")
+    lines = read_feed(spark, source, ORDER_LINE_SCHEMA, max_files).select("line_id", "product_id", "qty")
     totals = (lines.dropDuplicates(["line_id"]).groupBy("product_id")
               .agg(F.sum("qty").alias("total_qty")))
     names = products.select("product_id", F.col("name").alias("product_name"))
@@ -194,10 +193,10 @@ def top_products_result(spark: SparkSession, target: str) -> DataFrame:
 # ---------------------------------------------------------------- order headers
 
 def start_seller_totals(spark: SparkSession, source: str, schema, target: str, checkpoint: str,
-                        trigger: str | None = None) -> StreamingQuery:
+                        trigger: str | None = None, max_files: int = FILES_PER_BATCH) -> StreamingQuery:
     """Running order count, sales and latest order per seller, updated each batch."""
     _use_rocksdb(spark)
-    h = read_feed(spark, source, schema).select("order_id", "order_date", "seller_id", "subtotal")
+    h = read_feed(spark, source, schema, max_files).select("order_id", "order_date", "seller_id", "subtotal")
     per = (h.where(F.col("seller_id").isNotNull()).dropDuplicates(["order_id"])
            .groupBy("seller_id").agg(F.count(F.lit(1)).alias("order_count"),
                                      F.sum("subtotal").cast("decimal(29,4)").alias("total_sales"),
@@ -215,14 +214,14 @@ def seller_totals_result(spark: SparkSession, target: str) -> DataFrame:
 
 def start_territory_year_sales(spark: SparkSession, source: str, schema, territory: DataFrame,
                                target: str, checkpoint: str,
-                               trigger: str | None = None) -> StreamingQuery:
+                               trigger: str | None = None, max_files: int = FILES_PER_BATCH) -> StreamingQuery:
     """Order counts and sales per territory name and year, late orders included.
 
     Totals are kept for every group; the thresholds are applied when the
     result is read, because a group below them can still cross them later.
     """
     _use_rocksdb(spark)
-    h = read_feed(spark, source, schema).select("order_id", "order_date", "territory_id", "subtotal")
+    h = read_feed(spark, source, schema, max_files).select("order_id", "order_date", "territory_id", "subtotal")
     terr = territory.select("territory_id", F.col("name").alias("territory_name"))
     per = (h.dropDuplicates(["order_id"]).join(terr, "territory_id")
            .groupBy("territory_name", order_year().alias("order_year"))
@@ -246,7 +245,7 @@ def territory_year_sales_result(spark: SparkSession, target: str, min_orders: in
 
 def start_students_passing_all(spark: SparkSession, source: str, teaching: DataFrame, target: str,
                                checkpoint: str, teacher_id: str = "P0000001", pass_mark: int = 6,
-                               trigger: str | None = None) -> StreamingQuery:
+                               trigger: str | None = None, max_files: int = FILES_PER_BATCH) -> StreamingQuery:
     """Keep, per student, how many of the teacher's courses they have passed.
 
     Passing rows of the teacher's courses are de-duplicated on (student,
@@ -255,7 +254,7 @@ def start_students_passing_all(spark: SparkSession, source: str, teaching: DataF
     distinct courses (see :func:`students_passing_all_result`).
     """
     _use_rocksdb(spark)
-    e = read_feed(spark, source, ENROLMENT_SCHEMA)
+    e = read_feed(spark, source, ENROLMENT_SCHEMA, max_files)
     courses = (teaching.where(F.col("teacher_id") == F.lit(teacher_id))
                .where(F.col("course_id").isNotNull()).select("course_id").distinct())
     passed = (e.where((F.col("grade") >= F.lit(pass_mark)) & F.col("student_id").isNotNull())
