@@ -95,7 +95,11 @@ def buyer_segments(spark: SparkSession, tables: TablesLike, k: int = 4, seed: in
 
 
 def territory_monthly_sales(spark: SparkSession, tables: TablesLike, until=None) -> DataFrame:
-    """Sales per territory and calendar month, months without orders filled with 0."""
+    """Sales per territory and calendar month, months without orders filled with 0.
+
+    Every series ends with the last month of all territories, so one that
+    stopped ordering goes on with zeros.
+    """
     t = open_tables(spark, tables)
     orders = orders_with_territory(t, ["order_date", "subtotal"])
     if until is not None:
@@ -104,6 +108,8 @@ def territory_monthly_sales(spark: SparkSession, tables: TablesLike, until=None)
         F.sum("subtotal").cast("double").alias("sales"))
     spans = monthly.groupBy("territory_name").agg(F.min("month_start").alias("first"),
                                                   F.max("month_start").alias("last"))
+    everywhere = Window.partitionBy(F.lit(0))  # one row for each territory
+    spans = spans.withColumn("last", F.max("last").over(everywhere))
     grid = spans.select("territory_name", F.explode(
         F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
     return (grid.join(monthly, ["territory_name", "month_start"], "left")

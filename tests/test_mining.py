@@ -87,6 +87,7 @@ def test_forecast_matches_least_squares(spark, data_dir):
         slope, intercept = np.polyfit(x, y, 1)
         step = (row["month_start"].year - pts[0][0].year) * 12 + row["month_start"].month - pts[0][0].month
         assert step >= len(y)
+        assert row["month_start"] >= type(row["month_start"])(2025, 1, 1)
         assert row["forecast_sales"] == pytest.approx(intercept + slope * step, rel=1e-6)
 
 
