@@ -47,14 +47,16 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for job output and streaming progress.
 
     This is the cluster's ``spark.checkpoint.dir`` when it is set, else the
-    SQL warehouse folder.  Both are expected to be on storage every executor
-    can reach; nothing is written to a machine-local temporary folder.
+    SQL warehouse folder.  On a cluster, a warehouse in a local folder is
+    refused: the executors could not reach it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 
