@@ -190,3 +190,22 @@ def enrolment_term_load(spark: SparkSession, tables: TablesLike,
         "student_id", "term", "courses", "attempts", "passed_courses", "failed_courses",
         F.sum(F.coalesce(F.col("new_passes"), F.lit(0))).over(so_far).cast("long")
         .alias("cumulative_passed"))
+
+
+def teacher_group_results(spark: SparkSession, tables: TablesLike, pass_mark: int = PASS_MARK) -> DataFrame:
+    """Per teacher, term and group: students enrolled in the group's course that term, and how many passed.
+
+    Enrolments name no group, so groups of the same course and term show the
+    same figures.  Groups without students give 0 and 0.
+    """
+    t = open_tables(spark, tables)
+    passed = F.coalesce(F.col("grade") >= F.lit(pass_mark), F.lit(False)).cast("int")
+    students = (t["enrolment"].where(F.col("student_id").isNotNull())
+                .groupBy("course_id", "term", "student_id").agg(F.max(passed).alias("passed")))
+    results = students.groupBy("course_id", "term").agg(
+        F.count(F.lit(1)).alias("students"), F.sum("passed").alias("passed"))
+    groups = (t["teaching"].where(F.col("course_id").isNotNull())
+              .select("teacher_id", "term", "group_code", "course_id").distinct())
+    return groups.join(results, ["course_id", "term"], "left").select(
+        "teacher_id", "term", "group_code", "course_id",
+        F.coalesce("students", F.lit(0)).alias("students"), F.coalesce("passed", F.lit(0)).alias("passed"))
