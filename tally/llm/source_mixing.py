@@ -6,6 +6,8 @@ others by weight.  Documents are dealt into shards of about equal size, each
 within one source.  The mixture consists of equal blocks of words.  Blocks go to
 shards by highest quotients ``votes / (2 * seats + 1)``, where a shard's votes are
 its part of the source's target, so each shard gets a whole number of blocks.
+Blocks are small beside the smallest of these parts, however large the other
+sources are: otherwise small sources, and large ones of little weight, get none.
 Within a shard, documents stand in a seeded order and the blocks are taken from
 the front, starting over when the shard is used up.
 
@@ -64,13 +66,14 @@ def apportion(cells: DataFrame, votes: str, seats: Column) -> DataFrame:
 
 
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_repeats: int = 3,
-                shards: int = 1_000, blocks: int = 100_000, seed: int = 17) -> DataFrame:
+                shards: int = 1_000, shard_blocks: int = 100, seed: int = 17) -> DataFrame:
     """How many words of each document the mixture takes.
 
     Returns doc_id, source, size, source_size, target (the source's) and taken.  A
     document taken more than once counts each time, at most ``most_repeats``
     times its size; the last one of a shard may be taken in part.  The mixture
-    has as many words as the documents, cut into about ``blocks`` blocks.
+    has as many words as the documents.  Its blocks are cut so that the shards of
+    every source get ``shard_blocks`` or more on average, down to blocks of one word.
     NULL texts have size 0, documents without a source form one, repeated rows
     count one by one, and no documents give no rows.
     """
@@ -79,10 +82,11 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mo
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     everything = Window.partitionBy()
     total = F.sum("source_size").over(everything)
+    smallest = F.min(F.when(F.col("target") > 0, F.col("target") / F.col("parts"))).over(everything)
     sources = (source_targets(sizes, weights, most_repeats)
-               .withColumn("block", F.greatest(F.lit(1), F.floor(total / blocks)))
-               .withColumn("seats", F.floor(total / F.col("block")))
                .withColumn("parts", F.greatest(F.lit(1), F.ceil(F.col("source_size") * shards / F.greatest(total, F.lit(1)))))
+               .withColumn("block", F.greatest(F.lit(1), F.floor(smallest / shard_blocks)))
+               .withColumn("seats", F.floor(total / F.col("block")))
                .checkpoint())
     placed = (sized.join(sources, sized["source"].eqNullSafe(sources["source"])).drop(sources["source"])
               .withColumn("place", F.xxhash64(F.lit(seed), "doc_id"))

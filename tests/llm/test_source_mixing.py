@@ -1,8 +1,10 @@
 import heapq
 import random
 import re
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.source_mixing import apportion, mix_sources
@@ -60,6 +62,19 @@ def test_mixture_meets_targets(spark):
         assert taken[source] == pytest.approx(target, rel=0.02, abs=20)
 
 
+@pytest.mark.parametrize("small, weights", [(5, (1, 2, 3)), (5_000_000, (1, 5_000))])
+def test_small_targets_are_met_beside_large_ones(spark, small, weights):
+    # "a" has few words, or many words and little weight; "b" has 10 million words.
+    sizes = {"a": small, "b": 10_000_000}
+    each = {source: min(size, 10_000) for source, size in sizes.items()}
+    table = reduce(DataFrame.union, [
+        spark.range(sizes[s] // each[s]).select(F.concat(F.lit(s), "id").alias("doc_id"), F.repeat(F.lit("w "), each[s]).alias("text"), F.lit(s).alias("source"))
+        for s in sizes])
+    taken = {r.source: r.taken for r in mix_sources(table, weights).groupBy("source").agg(F.sum("taken").alias("taken")).collect()}
+    for source, target in targets(sizes, weights).items():
+        assert taken[source] == pytest.approx(target, rel=0.02)
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_nothing_to_mix(spark, texts):
     table = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string")
