@@ -106,8 +106,8 @@ class LineModel:
         return cls(value[:-4], value[-4:].reshape(2, 2))
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 4_000, lines: int = 200) -> LineModel:
-    """Fit on ``sample`` labelled documents at most, picked by hash, and the first ``lines`` lines of each.
+def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 4_000) -> LineModel:
+    """Fit on all lines of ``sample`` labelled documents at most, picked by hash.
 
     ``labels`` has doc_id and quality (1 good, 0 bad); rows with NULLs are left out.
     Without any labelled text every line is as likely good as bad.
@@ -117,7 +117,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 4_000, li
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [text_features(text.as_py())[0][:lines].tobytes() for text in batch.column("text")]
+            found = [text_features(text.as_py())[0].tobytes() for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), pa.array(found, pa.binary())], names=["doc_id", "quality", "features"])
 
     # `chosen` has `sample` rows at most.

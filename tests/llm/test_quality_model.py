@@ -36,6 +36,16 @@ def test_tells_held_out_documents_apart(spark, data_dir):
     assert right[0] > 0.97 and right[1] > 0.8, right
 
 
+def test_learns_from_the_end_of_long_texts(spark):
+    # Made up for the test: the bad texts turn into junk after 300 clean lines.
+    clean, junk = "The river was calm that morning.\n", "$$ 77 ## 77 77 ||\n"
+    rows = [(i, clean * 900 if i % 2 else clean * 300 + junk * 600) for i in range(8)] + [(8, clean * 20), (9, junk * 20)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(8)], "doc_id long, quality int")
+    scores = {r.doc_id: r.score for r in score_quality(table, fit_quality(table, labels)).collect()}
+    assert scores[8] > 0.8 and scores[9] < 0.1, scores
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (None, "A fine line.\n\n" * 4_000), (3, "x" * 300_000), (3, "x" * 300_000)]
     table = spark.createDataFrame([(*r, "s") for r in rows], "doc_id long, text string, score string")
