@@ -18,7 +18,9 @@ Sets that share a word are compared in two steps, each with parity sketches of
 
 1. with the smallest id under the word, which joins large groups of near copies
    without listing their pairs;
-2. with the sets under the word that step 1 left in other groups.
+2. with the sets under the word that step 1 left in other groups.  Many sets under
+   one word are cut into blocks by group, and the pairs of blocks that aren't
+   all of one group are spread over tasks.
 """
 
 from __future__ import annotations
@@ -40,6 +42,7 @@ from tally.session import ensure_checkpoint_dir
 BAND = 1.5
 _LANES = ["s0", "s1", "s2", "s3"]
 _BLOCK = 512
+_SPREAD = 4_096
 _WIDE = 12
 
 
@@ -132,8 +135,41 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return apart * (100 + percent) <= (F.col(f"{a}.size") + F.col(f"{b}.size")) * (100 - percent)
 
 
-def _pairs_apart(rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs under the same word, in different groups, that may link; ``rows`` come sorted by word."""
+def _block_pairs(rows: DataFrame, spread: int) -> DataFrame:
+    """Both blocks, as side 0 and 1, of each pair of blocks under a word that aren't all of one group.
+
+    ``rows`` are numbered by ``at`` in order of their group, from 1 to ``many`` under each word.
+    """
+    same = Window.partitionBy("word", "group")
+    block, other, last = F.col("block"), F.col("other"), F.floor((F.col("many") - 1) / spread)
+    # Of the first row's group: its last place.  Of the last row's group: the places before it.
+    blocks = (rows.withColumns({"upto": F.max("at").over(same), "before": F.min("at").over(same) - 1, "block": F.floor((F.col("at") - 1) / spread)})
+              .groupBy("word", "many", "block")
+              .agg(F.min("upto").alias("upto"), F.max("before").alias("before"), F.collect_list(F.struct("doc_id", "group", "size", *_LANES)).alias("held")))
+    later = F.when(F.col("upto") < F.col("many"), F.sequence(F.greatest(block, F.floor(F.col("upto") / spread)), last))
+    earlier = F.when(F.col("before") > 0, F.sequence(F.lit(0).cast("long"), F.least(block, F.floor((F.col("before") - 1) / spread))))
+    return (blocks.withColumn("side", F.explode(F.array(F.lit(0).cast("long"), F.lit(1).cast("long"))))
+            .withColumn("other", F.explode(F.when(F.col("side") == 0, later).otherwise(earlier)))
+            .select(F.xxhash64("word", F.least(block, other), F.greatest(block, other)).alias("word"), "side", "held")
+            .repartition("word").sortWithinPartitions("word", "side").select("word", "side", F.inline("held")))
+
+
+def _pairs_apart(rows: DataFrame, percent: int, spread: int = _SPREAD) -> DataFrame:
+    """Pairs (a, b) under the same word, in different groups, that may link.  Some come twice."""
+    order = Window.partitionBy("word").orderBy("group", "doc_id")
+    every = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = (rows.select("word", "doc_id", "group", "size", *_LANES)
+              .withColumns({"low": F.first("group").over(every), "high": F.last("group").over(every), "many": F.count("*").over(every),
+                            "at": F.row_number().over(order).cast("long")}).where("low != high"))
+    few = placed.where(F.col("many") <= spread).withColumn("side", F.lit(0).cast("long"))
+    return _compared(few, percent).union(_compared(_block_pairs(placed.where(F.col("many") > spread), spread), percent))
+
+
+def _compared(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different groups that may link: of side 0 with side 1, or of all rows where a word has only side 0.
+
+    ``rows`` come sorted by word and side.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []  # rows of the word that may go on in the next batch
@@ -157,18 +193,22 @@ def _pairs_apart(rows: DataFrame, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], names=["a", "b"])
 
     def blocks(rows: np.ndarray) -> Iterator[np.ndarray]:
-        ids, group, size, lanes = rows[0], rows[1], rows[2], rows[3:].T
-        for i in range(0, len(ids), _BLOCK):
-            for j in range(i, len(ids), _BLOCK):
-                a, b = slice(i, i + _BLOCK), slice(j, j + _BLOCK)
+        side, ids, group, size, lanes = *rows[:4], rows[4:].T
+        ends = int(np.searchsorted(side, 1))
+        alone = ends == len(ids)
+        for i in range(0, ends, _BLOCK):
+            for j in range(i if alone else ends, len(ids), _BLOCK):
+                a, b = slice(i, min(i + _BLOCK, ends)), slice(j, j + _BLOCK)
+                if group[a].min() == group[b].max() and group[a].max() == group[b].min():
+                    continue  # all of one group
                 apart = np.bitwise_count(lanes[a, None] ^ lanes[None, b]).sum(axis=2, dtype=np.int64)
                 near = apart * (100 + percent) <= (size[a, None] + size[None, b]) * (100 - percent)
                 near &= group[a, None] != group[None, b]
-                x, y = np.nonzero(np.triu(near) if i == j else near)
+                x, y = np.nonzero(np.triu(near) if alone and i == j else near)
                 if len(x):
                     yield np.stack((ids[a][x], ids[b][y]), axis=1)
 
-    return rows.select("word", "doc_id", "group", "size", *_LANES).mapInArrow(compare, "a long, b long")
+    return rows.select("word", "side", "doc_id", "group", "size", *_LANES).mapInArrow(compare, "a long, b long")
 
 
 def _where(pairs: DataFrame, documents: DataFrame, width: int, derive: Callable[[np.ndarray], np.ndarray], similar: Column) -> DataFrame:
@@ -218,8 +258,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
     groups = components(links).withColumnRenamed("node", "doc_id")
     grouped = (shared.join(firsts, "doc_id").join(groups, "doc_id", "left")
-               .withColumn("group", F.coalesce("component", "doc_id"))
-               .withColumns({"low": F.min("group").over(same), "high": F.max("group").over(same)}).where("low != high"))
+               .withColumn("group", F.coalesce("component", "doc_id")))
     links = links.union(_links(_pairs_apart(grouped, percent), documents, width, percent))
 
     joined = components(links).withColumnRenamed("node", "first")

@@ -2,8 +2,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tally.llm.near_duplicates import indexed_words, near_duplicates
+from tally.llm.near_duplicates import _block_pairs, _pairs_apart, indexed_words, near_duplicates
 
 
 def shingles(text, width):
@@ -62,5 +63,25 @@ def test_components_as_brute_force(spark, width, percent):
     assert [r.component_id for r in out if r.doc_id is None] == [None]
 
 
+def test_pairs_of_groups_under_one_word(spark):
+    random.seed(6)
+    # The groups of each word; all sketches are equal, so every pair of two groups may link.
+    words = [[7] * 50 + [8], [1] + [7] * 50, [3] * 20 + [5] + [7] * 20, [random.randrange(9) for _ in range(45)], list(range(30)), [4] * 40, [1, 2], [2, 2]]
+    rows = [(word, 1_000 * word + i, group, 9, 0, 0, 0, 0) for word, groups in enumerate(words) for i, group in enumerate(groups)]
+    random.shuffle(rows)
+    table = spark.createDataFrame(rows, "word long, doc_id long, group long, size long, s0 long, s1 long, s2 long, s3 long")
+    want = {(x[1], y[1]) for x in rows for y in rows if x[0] == y[0] and x[1] < y[1] and x[2] != y[2]}
+    for spread in (4, 10, 1_000):
+        assert {tuple(r) for r in _pairs_apart(table, 80, spread).collect()} == want
+
+
+def test_one_outsider_does_not_compare_a_group_with_itself(spark):
+    placed = spark.range(1, 10_001).select(
+        F.lit(1).alias("word"), F.col("id").alias("doc_id"), F.when(F.col("id") < 10_000, 1).otherwise(2).alias("group"), F.lit(9).alias("size"),
+        *[F.lit(0).alias(f"s{i}") for i in range(4)], F.col("id").alias("at"), F.lit(10_000).alias("many"))
+    pairs = _block_pairs(placed, 100).groupBy("word").agg(F.max("group").alias("group")).collect()
+    assert len(pairs) == 100 and {r.group for r in pairs} == {2}
+
+
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
