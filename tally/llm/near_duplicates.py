@@ -236,6 +236,10 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     ``component_id`` is the smallest doc_id that can be reached by links.  Texts
     without words have no shingles and link with nothing; so do rows without a
     doc_id, whose component is NULL.  Repeated rows get the same result each.
+
+    These are the components of the similarity join, not its links: documents that
+    are already connected aren't compared with each other, so neither all similar
+    pairs nor a document's number of links can be had from here.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     documents = documents.select("doc_id", "text")
