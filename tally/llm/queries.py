@@ -21,7 +21,7 @@ from tally.llm.quality_model import fit_quality, score_quality
 from tally.llm.source_mixing import mix_sources
 from tally.llm.token_counts import count_tokens
 from tally.llm.url_filter import judge_urls
-from tally.llm.web_archive import read_archive, write_archive
+from tally.llm.web_archive import list_archive, write_archive
 from tally.session import shared_root
 
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
@@ -61,7 +61,7 @@ def page_archive(spark: SparkSession, tables: str) -> DataFrame:
     """Archive all pages in a new folder on shared storage and list the records read back."""
     folder = f"{shared_root(spark)}/tally/page_archive/{uuid.uuid4()}"
     write_archive(_table(spark, tables, "pages"), folder)
-    return read_archive(spark, folder)
+    return list_archive(spark, folder)
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:

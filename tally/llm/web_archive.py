@@ -4,7 +4,8 @@ Pages are described by narrow headers: id, payload digest and length.  Headers
 meet by digest; the page with the smallest id keeps its payload as a response
 record and the others become revisit records that refer to it.  Only responses
 carry payloads into the archives.  Reading parses the records of each file by
-their lengths and joins revisits to their responses by digest.
+their lengths and joins revisits to their responses by digest, for whole pages
+or for their lengths alone.
 """
 
 from __future__ import annotations
@@ -91,31 +92,52 @@ def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:
         at += 4
 
 
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """A row for each record: page_id, payload_bytes, payload_digest, record_type and refers_to.
-
-    Digest and length of responses are taken from the payloads themselves; those
-    of revisits come from the response they refer to, and the length is NULL where it is missing.
-    """
-    ensure_checkpoint_dir(spark)
+def _records(spark: SparkSession, folder: str, whole: bool) -> DataFrame:
+    """The records as they stand in the archives; if ``whole``, with url and payload."""
+    names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", *["url", "payload"] * whole]
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for packed in batch.column(0):
                 rows = []
                 for fields, block in parse_records(gzip.decompress(packed.as_buffer())):
-                    digest, length, refers = fields["warc-payload-digest"].removeprefix("sha1:"), None, None
+                    digest, length, refers, payload = fields["warc-payload-digest"].removeprefix("sha1:"), None, None, None
                     if fields["warc-type"] == "response":
                         payload = block[bytes(block[:400]).index(b"\r\n\r\n") + 4:]
                         digest, length = base64.b32encode(hashlib.sha1(payload).digest()).decode(), len(payload)
                     else:
                         refers = _page_of(fields["warc-refers-to"])
-                    rows.append((_page_of(fields["warc-record-id"]), length, digest, fields["warc-type"], refers))
-                kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64())
+                    page = (fields.get("warc-target-uri"), payload) if whole else ()
+                    rows.append((_page_of(fields["warc-record-id"]), length, digest, fields["warc-type"], refers, *page))
+                kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), *(pa.string(), pa.binary()) * whole)
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)] if rows else [pa.array([], k) for k in kinds],
-                                                 names=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
+                                                 names=names)
+
+    return spark.read.format("binaryFile").load(folder).select("content").mapInArrow(parse, _RECORD + ", url string, payload binary" * whole)
+
+
+def read_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns of :func:`list_archive` with url, as it was archived, and payload (the page's bytes).
+
+    Revisits have the payload of the response with their digest, or NULL where it is missing.
+    """
+    records = _records(spark, folder, whole=True)
+    responses, revisits = records.where("record_type = 'response'"), records.where("record_type != 'response'")
+    # Only payloads that revisits refer to are joined, one for each digest.
+    held = (responses.join(revisits.select("payload_digest").distinct(), "payload_digest", "left_semi").dropDuplicates(["payload_digest"])
+            .select("payload_digest", F.col("payload_bytes").alias("length"), F.col("payload").alias("held")))
+    again = revisits.drop("payload_bytes", "payload").join(held, "payload_digest", "left").withColumnsRenamed({"length": "payload_bytes", "held": "payload"})
+    return responses.unionByName(again)
+
+
+def list_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """A row for each record: page_id, payload_bytes, payload_digest, record_type and refers_to.
 
-    records = spark.read.format("binaryFile").load(folder).select("content").mapInArrow(parse, _RECORD).checkpoint()
+    Digest and length of responses are taken from the payloads themselves; those
+    of revisits come from the response they refer to, and the length is NULL where it is missing.
+    """
+    ensure_checkpoint_dir(spark)
+    records = _records(spark, folder, whole=False).checkpoint()
     lengths = (records.where("record_type = 'response'").groupBy("payload_digest").agg(F.max("payload_bytes").alias("held")))
     return (records.join(lengths, "payload_digest", "left")
             .select("page_id", F.coalesce("payload_bytes", "held").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"))

@@ -1,7 +1,7 @@
 import base64
 import hashlib
 
-from tally.llm.web_archive import read_archive, write_archive
+from tally.llm.web_archive import list_archive, read_archive, write_archive
 
 
 def digest(html):
@@ -28,9 +28,13 @@ def test_round_trip(spark, scratch):
     table = spark.createDataFrame([(*p, 1) for p in pages], "page_id long, url string, html string, digest int").repartition(3)
     for min_bytes in (0, 2):
         write_archive(table, f"{scratch}/{min_bytes}", min_bytes=min_bytes)
-        assert sorted(map(tuple, read_archive(spark, f"{scratch}/{min_bytes}").collect()), key=str) == rows_of(pages, min_bytes)
+        assert sorted(map(tuple, list_archive(spark, f"{scratch}/{min_bytes}").collect()), key=str) == rows_of(pages, min_bytes)
+        whole = read_archive(spark, f"{scratch}/{min_bytes}").collect()
+        assert sorted((tuple(r[:5]) for r in whole), key=str) == rows_of(pages, min_bytes)
+        restored = [(page, url and url.replace("\r\n", "%20%20").replace(" ", "%20"), (html or "").encode()) for page, url, html in pages]
+        assert sorted(((r.page_id, r.url, bytes(r.payload)) for r in whole), key=str) == sorted(restored, key=str)
 
 
 def test_no_pages(spark, scratch):
     write_archive(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/none")
-    assert read_archive(spark, f"{scratch}/none").collect() == []
+    assert read_archive(spark, f"{scratch}/none").collect() == list_archive(spark, f"{scratch}/none").collect() == []
