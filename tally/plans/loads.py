@@ -166,12 +166,13 @@ def merge_order_lines_incremental(spark: SparkSession, tables: TablesLike,
     written as the next numbered folder ``merged=<n>``.  The write's commit
     marker is the batch's progress record; a batch whose write was
     interrupted is written again.  A run continues from the newest
-    ``modified_at`` that was merged, wherever in a period that lies, so
+    period that was merged, wherever in it the last run ended, so
     ``batch_unit`` may change between runs, and a run without new input
-    writes nothing.  Copies of a line share their ``modified_at``: they meet
-    in one batch, or at the instant where the last run ended, whose ids are
-    looked up.  ``stop_after`` ends the run after that many new batches
-    (used to exercise resuming).
+    writes nothing.  The period in which the last run ended is read again and
+    lines already merged are left out by their ids, so lines of that period
+    may arrive in any order; lines of earlier periods must have arrived
+    before.  Copies of a line share their ``modified_at``.  ``stop_after``
+    ends the run after that many new batches (used to exercise resuming).
 
     Returns the whole target table: one row per distinct ``line_id``.
     """
@@ -186,8 +187,11 @@ def merge_order_lines_incremental(spark: SparkSession, tables: TablesLike,
     if committed:
         newest = spark.read.schema(ORDER_LINE_SCHEMA).parquet(committed[-1])
         merged_to = moment(newest.agg(F.max("modified_at")).first()[0])
-        at_edge = newest.where(F.col("modified_at") == merged_to).select("line_id")
-        feed = feed.where(F.col("modified_at") >= merged_to).join(at_edge, "line_id", "left_anti")
+        reopened = F.date_trunc(batch_unit, merged_to.cast("timestamp")).cast("timestamp_ntz")
+        merged = (spark.read.schema(ORDER_LINE_SCHEMA).parquet(*committed)
+                  .where(F.col("modified_at") >= reopened).select(F.col("line_id").alias("_merged")))
+        feed = (feed.where(F.col("modified_at") >= reopened)
+                .join(merged, F.col("line_id").eqNullSafe(F.col("_merged")), "left_anti"))
     period = F.date_trunc(batch_unit, F.col("modified_at").cast("timestamp")).cast("timestamp_ntz")
     # The list of periods is tiny (one value per period with arrivals).
     starts = sorted(r[0] for r in feed.select(period.alias("p")).distinct().collect()

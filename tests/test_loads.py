@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tally.plans import loads, sales, school
@@ -132,3 +133,13 @@ def test_merge_takes_lines_that_arrive_at_the_instant_where_it_stopped(spark, sm
     loads.merge_order_lines_incremental(spark, {"order_line": first}, output=scratch)
     full = loads.merge_order_lines_incremental(spark, {"order_line": same.union(first)}, output=scratch)
     assert sorted(map(tuple, full.collect())) == sorted(map(tuple, same.collect()))
+
+
+def test_merge_takes_late_lines_from_earlier_in_the_last_period(spark, small, scratch):
+    lines = spark.read.parquet(f"{small}/order_line.parquet").distinct().limit(6)
+    day = F.row_number().over(Window.orderBy("line_id"))
+    dated = lines.withColumn("modified_at", F.make_timestamp_ntz(F.lit(2024), F.lit(5), day, F.lit(10), F.lit(0), F.lit(0)))
+    dated = spark.createDataFrame(dated.collect(), dated.schema)
+    for feed in (dated.where("day(modified_at) IN (2, 5)"), dated.where("day(modified_at) != 3"), dated):
+        full = loads.merge_order_lines_incremental(spark, {"order_line": feed}, output=scratch)
+        assert sorted(map(tuple, full.collect())) == sorted(map(tuple, feed.collect()))
