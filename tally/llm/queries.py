@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tally.llm.decontamination import contained_items
 from tally.llm.language_model import score_texts
 from tally.llm.line_dedup import drop_repeated_lines
+from tally.llm.manifest import prove, write_manifest
 from tally.llm.near_duplicates import near_duplicates
 from tally.llm.nearest_vectors import nearest_vectors
 from tally.llm.quality_model import fit_quality, score_quality
@@ -24,6 +25,7 @@ from tally.llm.url_filter import judge_urls
 from tally.llm.web_archive import list_archive, write_archive
 from tally.session import shared_root
 
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
 
 
@@ -96,3 +98,14 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Per page: host, path, the rule that fits its url, and whether it is allowed."""
     return judge_urls(_table(spark, tables, "pages"), URL_RULES)
+
+
+def dataset_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: its proof in a Merkle tree over the table, checked on a copy in which every third text lost its capitals."""
+    folder = f"{shared_root(spark)}/tally/manifest/{uuid.uuid4()}"
+    lowered = F.translate("text", CAPITALS, CAPITALS.lower())
+    write_manifest(_table(spark, tables, "documents"), folder, found=F.when(_fold(3) == 0, lowered).otherwise(F.col("text")))
+    digest = lambda name: F.lower(F.hex(name))
+    return prove(spark, folder).select(
+        "doc_id", *[digest(c).alias(c) for c in ("leaf", "subroot", "root")],
+        F.sha2(digest("proof"), 256).alias("proof_sha256"), digest("folded_root").alias("folded_root"), "verified")
