@@ -9,28 +9,28 @@ from pyspark.sql import functions as F
 BITS = 2 ** 25
 
 
-def _packed(keys: DataFrame) -> DataFrame:
-    """``_at`` and ``_bits``: the 64-bit words of the filter that aren't 0, BITS / 64 rows at most."""
+def _packed(keys: DataFrame, size: int = BITS) -> DataFrame:
+    """``_at`` and ``_bits``: the 64-bit words of the filter that aren't 0, size / 64 rows at most."""
     key = F.col(keys.columns[0])
-    bit = F.expr(f"shiftleft(1L, cast(pmod(`{keys.columns[0]}`, {BITS}) & 63 as int))")
-    return keys.where(key.isNotNull()).groupBy(_word_of(key).alias("_at")).agg(F.bit_or(bit).alias("_bits"))
+    bit = F.expr(f"shiftleft(1L, cast(pmod(`{keys.columns[0]}`, {size}) & 63 as int))")
+    return keys.where(key.isNotNull()).groupBy(_word_of(key, size).alias("_at")).agg(F.bit_or(bit).alias("_bits"))
 
 
-def _word_of(key: Column) -> Column:
-    return F.shiftright(F.pmod(key, F.lit(BITS)), 6)
+def _word_of(key: Column, size: int = BITS) -> Column:
+    return F.shiftright(F.pmod(key, F.lit(size)), 6)
 
 
-def bit_filter(keys: DataFrame) -> np.ndarray:
-    """One bit for each key of the single column ``keys``.  BITS / 64 rows come to the driver at most."""
-    packed = _packed(keys).toArrow()
-    bits = np.zeros(BITS // 64, np.uint64)
+def bit_filter(keys: DataFrame, size: int = BITS) -> np.ndarray:
+    """One bit for each key of the single column ``keys``.  size / 64 rows come to the driver at most; ``size`` is a power of two."""
+    packed = _packed(keys, size).toArrow()
+    bits = np.zeros(size // 64, np.uint64)
     bits[packed.column("_at").to_numpy()] = packed.column("_bits").to_numpy().view(np.uint64)
     return bits
 
 
 def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """False for keys that are not in the table; a few others pass too."""
-    slots = keys.view(np.int64) % BITS
+    slots = keys.view(np.int64) & (len(bits) * 64 - 1)
     return (bits[slots >> 6] >> (slots & 63).astype(np.uint64)) & np.uint64(1) == 1
 
 
