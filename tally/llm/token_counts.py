@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tally.session import ensure_checkpoint_dir
+
 HEAD = 300_000
 LONGEST_HEAD = 64
 CACHED = 200_000
@@ -34,9 +36,9 @@ CACHED = 200_000
 TOGETHER = 500
 
 # How byte-level BPE cuts a text.
-_CUT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+CUT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Scripts in which no letters were added to Unicode lately: there, `regex` and the tokenizer agree on what a letter is.
-_SETTLED = regex.compile(r"[\x00-՗Ḁ-῿‐-⁯　-鿿가-힣]*+")
+SETTLED = regex.compile(r"[\x00-՗Ḁ-῿‐-⁯　-鿿가-힣]*+")
 
 
 class PreTokenizer:
@@ -54,8 +56,8 @@ class PreTokenizer:
         parts = self.added.split(text) if self.added else [text]
         found: Counter = Counter()
         for part in parts:
-            if _SETTLED.fullmatch(part):
-                found.update(_CUT.findall(part))
+            if SETTLED.fullmatch(part):
+                found.update(CUT.findall(part))
             else:
                 found.update(part[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(part))
         return found, len(parts) - 1
@@ -140,11 +142,13 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     ``tokenizer_path`` names a byte-level BPE definition of the ``tokenizers``
     library that the process building the query can read.  Special strings inside
     a text count as one token each; nothing is added, cut off or padded.  A NULL
-    or empty text has no tokens.  Repeated rows and NULL ids each give a row.
+    or empty text has no tokens.  Repeated rows and NULL ids each give a row, no
+    documents give none.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
     spark = documents.sparkSession
+    ensure_checkpoint_dir(spark)
     specials(definition)
     head = spark.sparkContext.broadcast(_frequent(documents, definition))
 

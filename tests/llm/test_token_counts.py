@@ -1,4 +1,7 @@
 import os
+import subprocess
+import sys
+import tempfile
 
 import pytest
 from tokenizers import Tokenizer
@@ -25,3 +28,22 @@ def test_refuses_other_tokenizers(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with pytest.raises(ValueError):
         count_tokens(spark.createDataFrame([], "doc_id long, text string"), path)
+
+
+def test_no_documents(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    assert count_tokens(spark.createDataFrame([], "doc_id long, text string"), path).collect() == []
+
+
+def test_runs_in_a_session_without_checkpoint_folder():
+    job = """
+import os
+from pyspark.sql import SparkSession
+from tally.llm.token_counts import count_tokens
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.warehouse.dir", os.getcwd()).getOrCreate()
+table = spark.createDataFrame([(1, "two words")], "doc_id long, text string")
+print("tokens", count_tokens(table, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).first().n_tokens)
+"""
+    top = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    done = subprocess.run([sys.executable, "-c", job], cwd=tempfile.mkdtemp(prefix="tally-test-"), env=os.environ | {"PYTHONPATH": top}, capture_output=True, text=True)
+    assert "tokens 2" in done.stdout, done.stderr[-2000:]
