@@ -19,7 +19,9 @@ from tally.llm.manifest import prove, write_manifest
 from tally.llm.near_duplicates import near_duplicates
 from tally.llm.nearest_vectors import nearest_vectors
 from tally.llm.quality_model import fit_quality, score_quality
+from tally.llm.repeated_passages import drop_repeated_passages
 from tally.llm.source_mixing import mix_sources
+from tally.llm.token_alignment import align_tokens
 from tally.llm.token_counts import count_tokens
 from tally.llm.url_filter import judge_urls
 from tally.llm.web_archive import list_archive, write_archive
@@ -109,3 +111,18 @@ def dataset_manifest(spark: SparkSession, tables: str) -> DataFrame:
     return prove(spark, folder).select(
         "doc_id", *[digest(c).alias(c) for c in ("leaf", "subroot", "root")],
         F.sha2(digest("proof"), 256).alias("proof_sha256"), digest("folded_root").alias("folded_root"), "verified")
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: words before, words dropped because an earlier document has them in the same 13 words, and the SHA-256 of the rest."""
+    kept = drop_repeated_passages(_table(spark, tables, "documents").select("doc_id", "text"), width=13)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document: how its byte-level BPE tokens and its sentencepiece tokens lie over each other.
+
+    ``tokenizers`` is the folder of tokenizer files, by default the one that TOKENIZER_DIR names.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return align_tokens(_table(spark, tables, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
