@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +39,8 @@ from tally.llm.words import mix
 from tally.session import ensure_checkpoint_dir
 
 CROWDED = 20_000
-FILTER_BITS = 2 ** 28
+# Bits of the filters for anchors that are shared and for crowded ones.
+FILTER_BITS = 2 ** 26, 2 ** 23
 SHARD_ANCHORS = 3_000
 SEEN = 500_000
 # Bytes kept of a word's code: texts are only compared within an anchor.
@@ -107,9 +109,8 @@ class _Pieces:
         self.print = np.add.reduceat(mix(whole[held] + since[held].astype(np.uint64)), np.searchsorted(held, self.at))
 
 
-def _occurrences(texts: DataFrame, width: int, shared: np.ndarray, crowded: np.ndarray) -> DataFrame:
+def _occurrences(texts: DataFrame, width: int, filters: Broadcast) -> DataFrame:
     """One row per document and piece: which text (owner, print of the text), the piece, and the number of its first word."""
-    filters = texts.sparkSession.sparkContext.broadcast((shared, crowded))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,10 +124,8 @@ def _occurrences(texts: DataFrame, width: int, shared: np.ndarray, crowded: np.n
     return texts.select("_owner", "text", "_text").mapInArrow(find, "key long, piece long, _owner long, _text long, at long")
 
 
-def _reference(texts: DataFrame, width: int, shared: np.ndarray, crowded: np.ndarray, shards: int) -> DataFrame:
+def _reference(texts: DataFrame, width: int, filters: Broadcast, shards: int) -> DataFrame:
     """The pieces' words with the smallest owner; a task sends each piece about once."""
-    filters = texts.sparkSession.sparkContext.broadcast((shared, crowded))
-
     def gather(words: Words, owner: np.ndarray, seen: dict[int, int]) -> pa.RecordBatch:
         pieces = _Pieces(words, width, *filters.value)
         owners = owner[words.begin + words.row[pieces.at]]
@@ -201,12 +200,12 @@ def drop_repeated_passages(documents: DataFrame, width: int = 13) -> DataFrame:
     named = binary.withColumns({"_owner": F.coalesce("doc_id", F.lit(-(2 ** 63))), "_text": F.xxhash64("text")})
     held = (_anchor_rows(named, width).groupBy("anchor").agg(F.min("owner").alias("least"), F.max("owner").alias("most"), F.count("*").alias("times"))
             .where("least < most").select("anchor", (F.col("times") > CROWDED).alias("crowded")).checkpoint())
-    shared = bit_filter(held.select("anchor"), FILTER_BITS)
-    crowded = bit_filter(held.where("crowded").select("anchor"), FILTER_BITS)
+    filters = documents.sparkSession.sparkContext.broadcast(
+        tuple(bit_filter(rows.select("anchor"), size) for rows, size in zip((held, held.where("crowded")), FILTER_BITS)))
     shards = held.count() // SHARD_ANCHORS + 1
-    firsts = _first_holders(_reference(named, width, shared, crowded, shards), width)
+    firsts = _first_holders(_reference(named, width, filters, shards), width)
     earlier = F.expr("transform(filter(sequence(0, size(firsts) - 1), i -> firsts[i] < _owner), i -> at + i)")
-    lost = (_occurrences(named, width, shared, crowded).join(firsts, ["key", "piece"])
+    lost = (_occurrences(named, width, filters).join(firsts, ["key", "piece"])
             .select("_owner", "_text", earlier.alias("runs")).where("size(runs) > 0")
             .groupBy("_owner", "_text").agg(F.flatten(F.collect_list("runs")).alias("_runs")))
     joined = named.join(lost, ["_owner", "_text"], "left").select(*columns, "_runs")
