@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.names import full_name
 from tally.functions.time import in_period
 from tally.operators.lookup import flatten_hierarchy, resolve_label
 from tally.operators.membership import keep_possible
+from tally.session import job_folder
 from tally.sources.tables import TableSet
 
 
+def job_output(spark: SparkSession, t: TableSet, job: str, output: str | None) -> str:
+    """Where a job writes: ``output`` or, without one, a folder of its own for this input."""
+    if output:
+        return output.rstrip("/")
+    if t.location is None:
+        raise ValueError(f"{job}: give an output folder when tables are not read from a folder")
+    return job_folder(spark, job, t.location)
+
+
 def header_lines(t: TableSet, header_cols=(), line_cols=(), start=None, end=None,
                  header_filter=None) -> DataFrame:
     """Lines (each ``line_id`` once) of orders present in ``order_header``.

@@ -17,20 +17,12 @@ from pyspark.sql import functions as F
 
 from tally.functions.money import line_value
 from tally.functions.time import order_year
-from tally.session import job_folder
+from tally.plans.common import job_output
 from tally.sources.schemas import ENROLMENT_SCHEMA, ORDER_LINE_SCHEMA, check_schema, read_declared
 from tally.sources.storage import committed_children
 from tally.sources.tables import SALES_TABLES, SCHOOL_TABLES, TableSet, TablesLike, open_tables
 
 
-def _output(spark: SparkSession, t: TableSet, job: str, output: str | None) -> str:
-    if output:
-        return output.rstrip("/")
-    if t.location is None:
-        raise ValueError(f"{job}: give an output folder when tables are not read from a folder")
-    return job_folder(spark, job, t.location)
-
-
 def _declared(spark: SparkSession, t: TableSet, name: str, schema) -> DataFrame:
     """Read a feed strictly with its declared schema (fails on any mismatch)."""
     if t.location is not None and name not in t._frames:
@@ -49,7 +41,7 @@ def load_order_lines(spark: SparkSession, tables: TablesLike, output: str | None
     Returns the written table.
     """
     t = open_tables(spark, tables)
-    target = _output(spark, t, "load_order_lines", output)
+    target = job_output(spark, t, "load_order_lines", output)
     lines = _declared(spark, t, "order_line", ORDER_LINE_SCHEMA).dropDuplicates(["line_id"])
     lines.write.mode("overwrite").parquet(f"{target}/order_line")
     return spark.read.schema(ORDER_LINE_SCHEMA).parquet(f"{target}/order_line")
@@ -67,7 +59,7 @@ def quarantine_orphan_lines(spark: SparkSession, tables: TablesLike,
     quarantined lines (line_id, order_id, product_id, reason).
     """
     t = open_tables(spark, tables)
-    target = _output(spark, t, "quarantine_orphan_lines", output)
+    target = job_output(spark, t, "quarantine_orphan_lines", output)
     lines = t.lines()
     orders = t["order_header"].select(F.col("order_id").alias("__oid")).distinct()
     products = t["product"].select(F.col("product_id").alias("__pid")).distinct()
@@ -97,7 +89,7 @@ def load_enrolments(spark: SparkSession, tables: TablesLike, output: str | None
     retakes stay separate rows.  Returns the clean table.
     """
     t = open_tables(spark, tables)
-    target = _output(spark, t, "load_enrolments", output)
+    target = job_output(spark, t, "load_enrolments", output)
     raw = _declared(spark, t, "enrolment", ENROLMENT_SCHEMA)
     usable = (F.col("student_id").isNotNull() & F.col("course_id").isNotNull()
               & F.col("grade").isNotNull() & F.col("grade").between(0, 10))
@@ -127,7 +119,7 @@ def order_line_facts(spark: SparkSession, tables: TablesLike, output: str | None
     rather than one file per task and year (or one huge file per year).
     """
     t = open_tables(spark, tables)
-    target = _output(spark, t, "order_line_facts", output)
+    target = job_output(spark, t, "order_line_facts", output)
     lines = t.lines().select("line_id", "order_id", "product_id", "qty", "unit_price",
                              "unit_price_discount")
     headers = t["order_header"].select("order_id", "order_date", "territory_id", "buyer_id",
@@ -179,7 +171,7 @@ def merge_order_lines_incremental(spark: SparkSession, tables: TablesLike,
     if batch_unit not in BATCH_UNITS:
         raise ValueError(f"batch_unit must be one of {BATCH_UNITS}")
     t = open_tables(spark, tables)
-    target = _output(spark, t, "merge_order_lines_incremental", output)
+    target = job_output(spark, t, "merge_order_lines_incremental", output)
     feed = _declared(spark, t, "order_line", ORDER_LINE_SCHEMA)
     columns = feed.columns
     moment = lambda value: F.lit(value.isoformat()).cast("timestamp_ntz")
@@ -224,7 +216,7 @@ def run_sales_reports(spark: SparkSession, tables: TablesLike, output: str | Non
     from tally.plans import coverage, sales, school
 
     t = open_tables(spark, tables)
-    target = _output(spark, t, "run_sales_reports", output)
+    target = job_output(spark, t, "run_sales_reports", output)
     start, end = dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
     reports = [
         ("top_products_by_units", sales.top_products_by_units(spark, t)),
@@ -272,7 +264,7 @@ def publish_tables(spark: SparkSession, tables: TablesLike, database: str = "tal
     """
     t = open_tables(spark, tables)
     if location is None:
-        location = _output(spark, t, "publish_tables", None)
+        location = job_output(spark, t, "publish_tables", None)
     location = location.rstrip("/")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     counts = None

@@ -209,3 +209,35 @@ def teacher_group_results(spark: SparkSession, tables: TablesLike, pass_mark: in
     return groups.join(results, ["course_id", "term"], "left").select(
         "teacher_id", "term", "group_code", "course_id",
         F.coalesce("students", F.lit(0)).alias("students"), F.coalesce("passed", F.lit(0)).alias("passed"))
+
+
+def course_preparation_effect(spark: SparkSession, tables: TablesLike, pass_mark: int = PASS_MARK) -> DataFrame:
+    """For every two courses: do students who passed the one beforehand do better at their first try of the other?
+
+    A first try is a student's earliest term with a grade in the course, and
+    succeeds when its best grade reaches ``pass_mark``.  A student is prepared by
+    a course passed in a term before that.  All others who tried are the
+    comparison.  Codes are compared without surrounding white space and in upper
+    case; rows without student or grade don't count.
+
+    Attempts are folded to one row per student and course first, and courses are
+    paired within a student, so no two students ever meet.
+    """
+    t = open_tables(spark, tables)
+    attempts = (t["enrolment"].where("student_id IS NOT NULL AND grade IS NOT NULL")
+                .select("student_id", F.upper(F.regexp_replace("course_id", r"^\s+|\s+$", "")).alias("course"), "term", "grade"))
+    tries = (attempts.groupBy("student_id", "course")
+             .agg(F.min(F.struct("term", (-F.col("grade")).alias("worse"))).alias("first"), F.min(F.when(F.col("grade") >= pass_mark, F.col("term"))).alias("passed_in"))
+             .select("student_id", "course", F.col("first.term").alias("tried_in"), (-F.col("first.worse") >= pass_mark).alias("succeeded"), "passed_in"))
+    pair = """inline(flatten(transform(courses, b -> transform(filter(courses, a -> a.passed_in < b.tried_in AND a.course <> b.course),
+              a -> struct(a.course AS earlier_course, b.course AS later_course, b.succeeded AS succeeded)))))"""
+    prepared = (tries.groupBy("student_id").agg(F.collect_list(F.struct("course", "tried_in", "succeeded", "passed_in")).alias("courses"))
+                .selectExpr(pair).groupBy("earlier_course", "later_course")
+                .agg(F.count("*").alias("prepared"), F.count_if("succeeded").alias("prepared_passed")))
+    totals = tries.groupBy(F.col("course").alias("later_course")).agg(F.count("*").alias("tried"), F.count_if("succeeded").alias("passed"))
+    others = F.col("tried") - F.col("prepared")
+    return (prepared.join(totals, "later_course")
+            .select("earlier_course", "later_course", "prepared", "prepared_passed", others.alias("others"),
+                    (F.col("passed") - F.col("prepared_passed")).alias("others_passed"))
+            .withColumns({"prepared_rate": F.col("prepared_passed") / F.col("prepared"),
+                          "others_rate": F.col("others_passed") / F.nullif("others", F.lit(0))}))

@@ -33,3 +33,8 @@ def committed_children(spark: SparkSession, folder: str, prefix: str) -> list[st
                 names.append(name)
     return sorted(names)
 
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the calling job wrote itself."""
+    path, fs = _fs(spark, folder)
+    fs.delete(path, True)
