@@ -1,9 +1,12 @@
 """Find documents that contain passages of a benchmark, also in another order.
 
 Words are runs of letters and digits, lower-cased.  Runs of ``tile`` words of the
-benchmark are seeds.  A fixed-size bit filter of all seeds picks the documents
-that may hold one; their seeds are then joined with the benchmark's, which gives
-pairs of document and item.  Each pair is tiled greedily: the longest match that
+benchmark are seeds.  An item needs only some of its seeds to be found: without
+them, all its other seeds together wouldn't cover enough of it.  These are its
+rarest, so a phrase that a thousand items share brings none of them up.  A
+fixed-size bit filter of the needed seeds picks the documents that may hold one;
+their seeds are then joined with the benchmark's, which gives pairs of document
+and item.  Each pair is tiled greedily: the longest match that
 is not covered yet is marked until none of ``tile`` words is left.  Karp-Rabin
 hashes of word runs find the matches.  An item whose words are covered to at
 least ``coverage`` counts as contained, in whatever order its parts stand.
@@ -12,6 +15,7 @@ least ``coverage`` counts as contained, in whatever order its parts stand.
 from __future__ import annotations
 
 import heapq
+import math
 import re
 from collections.abc import Iterator
 
@@ -66,6 +70,23 @@ def longest_tiles(item: np.ndarray, text: np.ndarray, tile: int) -> list[tuple[i
     return tiles
 
 
+def needed_seeds(runs: np.ndarray, held: np.ndarray, tile: int, least: float) -> np.ndarray:
+    """Seeds of which a text must hold one to cover ``least`` words of an item.
+
+    ``runs`` are the item's runs of ``tile`` words in order and ``held`` how many
+    items hold each.  The most common runs are left out as long as the words
+    under all of them stay fewer than ``least``.
+    """
+    distinct, first, which = np.unique(runs, return_index=True, return_inverse=True)
+    rank = np.empty(len(distinct), np.int64)
+    rank[np.lexsort((distinct, -held[first]))] = np.arange(len(distinct))
+    beyond = np.full(tile - 1, len(distinct))
+    # The most common run that covers each word.
+    over = np.sort(np.lib.stride_tricks.sliding_window_view(np.concatenate((beyond, rank[which], beyond)), tile).min(axis=1))
+    enough = max(1, math.ceil(least))
+    return distinct[rank >= over[enough - 1]] if enough <= len(over) else distinct[:0]
+
+
 def _suspects(documents: DataFrame, seeds: DataFrame, tile: int) -> DataFrame:
     """Documents that may hold a seed: row, doc_id, print, words and the seeds."""
     shared = documents.sparkSession.sparkContext.broadcast(bit_filter(seeds.select("seed")))
@@ -105,13 +126,25 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, tile: int = 5, c
         known = WordHashes()
         for batch in batches:
             words = [_words(known, text.as_py()) for text in batch.column("text")]
-            seeds = [np.unique(windows(own, tile)) if len(own) >= tile else own[:0] for own in words]
-            lists = [pa.array([each.view(np.int64) for each in column], pa.list_(pa.int64())) for column in (words, seeds)]
-            yield pa.RecordBatch.from_arrays([batch.column("item"), batch.column("item_id"), *lists], names=["item", "item_id", "item_words", "seeds"])
+            runs = [windows(own, tile) if len(own) >= tile else own[:0] for own in words]
+            lists = [pa.array([each.view(np.int64) for each in column], pa.list_(pa.int64())) for column in (words, runs)]
+            yield pa.RecordBatch.from_arrays([batch.column("item"), batch.column("item_id"), *lists], names=["item", "item_id", "item_words", "runs"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen = []
+            for row in batch.column("rows"):
+                at, seed, held = (row.values.field(name).to_numpy() for name in ("at", "seed", "held"))
+                order = np.argsort(at)
+                chosen.append(needed_seeds(seed[order].view(np.uint64), held[order], tile, coverage * (len(at) + tile - 1)).view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column("item"), pa.array(chosen, pa.list_(pa.int64()))], names=["item", "seeds"])
 
     items = (benchmark.select(F.monotonically_increasing_id().alias("item"), "item_id", "text")
-             .mapInArrow(read, "item long, item_id long, item_words array<long>, seeds array<long>").checkpoint())
-    seeds = items.select("item", F.explode("seeds").alias("seed"))
+             .mapInArrow(read, "item long, item_id long, item_words array<long>, runs array<long>").checkpoint())
+    runs = items.select("item", F.posexplode("runs").alias("at", "seed"))
+    held = runs.select("item", "seed").distinct().groupBy("seed").agg(F.count("*").alias("held"))
+    seeds = (runs.join(held, "seed").groupBy("item").agg(F.collect_list(F.struct("at", "seed", "held")).alias("rows"))
+             .mapInArrow(choose, "item long, seeds array<long>").select("item", F.explode("seeds").alias("seed")).checkpoint())
     suspects = _suspects(documents, seeds, tile).checkpoint()
     pairs = suspects.select("row", F.explode("hits").alias("seed")).join(seeds, "seed").select("row", "item").distinct()
 
@@ -124,7 +157,7 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, tile: int = 5, c
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("item_id"), *counts, batch.column("print")],
                                              names=["doc_id", "item_id", "n_words", "n_covered", "n_tiles", "print"])
 
-    return (pairs.join(suspects.drop("hits"), "row").join(items.drop("seeds"), "item")
+    return (pairs.join(suspects.drop("hits"), "row").join(items.drop("runs"), "item")
             .mapInArrow(cover, "doc_id long, item_id long, n_words long, n_covered long, n_tiles long, print long")
             .where(F.col("n_covered") >= F.col("n_words") * coverage))
 

@@ -34,7 +34,8 @@ class Forest:
         self.children: list[tuple[int, int]] = []
         self.leaves = 0
         self.roots = [self._grow(sample, leaf, rng) for _ in range(trees)]
-        self.normals = np.array(self.planes or np.zeros((1, sample.shape[1])))
+        self.normals = np.array(self.planes or np.zeros((1, sample.shape[1])), np.float32)
+        self.planes = []
 
     def _grow(self, points: np.ndarray, leaf: int, rng: np.random.Generator) -> int:
         if len(points) > leaf:
@@ -53,13 +54,13 @@ class Forest:
     def own_leaves(self, points: np.ndarray) -> np.ndarray:
         """The leaf of each point in each tree."""
         out = np.empty((len(points), len(self.roots)), np.int32)
-        side = (points @ self.normals.T > 0).astype(np.int8)
         children = np.array(self.children or [(0, 0)])
         for tree, root in enumerate(self.roots):
-            at = np.full(len(points), root)
-            while (inner := at >= 0).any():
-                rows = np.flatnonzero(inner)
-                at[rows] = children[at[rows], side[rows, at[rows]]]
+            at, inner = np.full(len(points), root), np.arange(len(points) if root >= 0 else 0)
+            while len(inner):  # one level down, with one plane for each point
+                side = np.einsum("ij,ij->i", points[inner], self.normals[at[inner]]) > 0
+                at[inner] = children[at[inner], side.astype(np.int8)]
+                inner = inner[at[inner] >= 0]
             out[:, tree] = -at
         return out
 
@@ -98,7 +99,7 @@ def _matrix(column: pa.Array, size: int) -> np.ndarray:
 
 
 def nearest_vectors(embeddings: DataFrame, every: int = 50, k: int = 5, trees: int = 10, recall: float = 0.96,
-                    leaf_rows: int = 400, sample: int = 20_000, seed: int = 11) -> DataFrame:
+                    leaf_rows: int = 400, sample: int = 100_000, seed: int = 11) -> DataFrame:
     """The ``k`` nearest rows found for each query row, by cosine in double precision.
 
     Queries are the rows whose vec_id is divisible by ``every``; all rows but the
@@ -107,6 +108,8 @@ def nearest_vectors(embeddings: DataFrame, every: int = 50, k: int = 5, trees: i
     infinity, lack an id, or have another length than most take no part.
     Repeated rows count once.  The trees and the number of leaves to search, for
     an expected ``recall``, are fit on ``sample`` rows at most, picked by hash.
+    Leaves hold about ``leaf_rows`` rows as long as there are no more than
+    ``leaf_rows * sample / 2`` vectors; beyond, they grow unless ``sample`` does.
     """
     spark = embeddings.sparkSession
     ensure_checkpoint_dir(spark)

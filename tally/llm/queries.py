@@ -23,7 +23,7 @@ from tally.llm.repeated_passages import drop_repeated_passages
 from tally.llm.source_mixing import mix_sources
 from tally.llm.token_alignment import align_tokens
 from tally.llm.token_counts import count_tokens
-from tally.llm.url_filter import judge_urls
+from tally.llm.url_filter import judge_urls, page_text
 from tally.llm.web_archive import list_archive, write_archive
 from tally.session import shared_root
 
@@ -98,8 +98,14 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
-    """Per page: host, path, the rule that fits its url, and whether it is allowed."""
-    return judge_urls(_table(spark, tables, "pages"), URL_RULES)
+    """Per page: host, path, the rule that fits its url, and whether it is allowed.
+
+    The examples are the pages themselves: the quality model, fit on the labelled documents, reads their text.
+    """
+    model = fit_quality(_table(spark, tables, "documents"), _table(spark, tables, "labels"))
+    pages = _table(spark, tables, "pages").select("page_id", "url", "html", page_text(F.col("html")).alias("text"))
+    read = score_quality(pages, model).withColumn("bad", F.when(F.length("text") > 1, F.col("score") < 0.5))
+    return judge_urls(read, URL_RULES)
 
 
 def dataset_manifest(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Pages are described by narrow headers: id, payload digest and length.  Headers
 meet by digest; the page with the smallest id keeps its payload as a response
 record and the others become revisit records that refer to it.  Only responses
-carry payloads into the archives.  Reading parses the records of each file by
+carry payloads into the archives.  Every record is compressed by itself, so readers
+can jump to one.  Reading parses the records of each file by
 their lengths and joins revisits to their responses by digest, for whole pages
 or for their lengths alone.
 """
@@ -23,6 +24,7 @@ from tally.session import ensure_checkpoint_dir
 
 FILE_BYTES = 16_000_000
 _END = "\r\n\r\n"
+_EMPTY = gzip.compress(b"", mtime=0)[:-1]
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
@@ -49,7 +51,7 @@ def _page_of(urn: str) -> int | None:
 
 
 def write_archive(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:00Z", min_bytes: int = 0) -> None:
-    """Write a record for each row of ``pages`` (page_id, url, html) to gzip-compressed archives in a new ``folder``.
+    """Write a record for each row of ``pages`` (page_id, url, html) to archives in a new ``folder``, one gzip member a record.
 
     ``date`` goes into every record.  Payloads shorter than ``min_bytes`` are
     always responses.  A NULL html is an empty payload.  Pages without an id are
@@ -74,9 +76,16 @@ def write_archive(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:0
         line("WARC-Refers-To", F.when(again, record_id(F.col("original")))), line("WARC-Profile", F.when(again, _PROFILE)),
         line("Content-Type", F.lit("application/http; msgtype=response")),
         line("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"), block)
-    # A record ends with the two line breaks that separate the writer's lines.
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = [gzip.compress(each.as_buffer(), 6, mtime=0) for each in batch.column(0)]
+            # The writer ends each line with a zero byte, which is how a member of under 16 MB ends anyway.
+            yield pa.RecordBatch.from_arrays([pa.array([each[:-1] if each[-1] == 0 else each + _EMPTY for each in packed], pa.binary())], names=["value"])
+
     (described.repartition(total // FILE_BYTES + 1, "page_id", "digest").join(revisits, ["page_id", "digest"], "left")
-     .select(record.alias("value")).write.option("lineSep", _END).option("compression", "gzip").text(folder))
+     .select(F.concat(record, F.lit(_END)).cast("binary").alias("value")).mapInArrow(pack, "value binary")
+     .select(F.col("value").cast("string")).write.option("lineSep", "\0").text(folder))
 
 
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:

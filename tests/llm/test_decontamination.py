@@ -4,7 +4,8 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tally.llm.decontamination import contained_items, drop_contaminated, longest_tiles
+from tally.llm.decontamination import contained_items, drop_contaminated, longest_tiles, needed_seeds
+from tally.llm.words import windows
 
 
 def tiled(item, text, tile):
@@ -37,8 +38,28 @@ def test_tiles_are_greedy(item, text, tile):
         marked = [x for t in tiles for x in range(t[at], t[at] + t[2])]
         assert len(marked) == len(set(marked))
     assert [n for *_, n in tiles] == sorted((n for *_, n in tiles), reverse=True)
-    want = tiled(item, text, tile)
-    assert bool(tiles) == bool(want) and (not tiles or tiles[0][2] <= want)
+    assert sum(n for *_, n in tiles) == tiled(item, text, tile)
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.integers(0, 3), min_size=2, max_size=16), st.lists(st.integers(0, 3), max_size=24), st.integers(0, 9))
+def test_needed_seeds_miss_no_contained_item(item, text, seed):
+    a, b = (np.array(x, np.uint64) for x in (item, text))
+    runs = windows(a, 2)
+    held = np.random.default_rng(seed).integers(1, 5, 4 ** 2)[(runs % np.uint64(16)).astype(int)]  # equal runs are held alike
+    needed = needed_seeds(runs, held, 2, 0.5 * len(a))
+    if sum(n for *_, n in longest_tiles(a, b, 2)) >= 0.5 * len(a):
+        assert np.isin(needed, windows(b, 2)).any()
+
+
+def test_a_phrase_in_many_items_pairs_nothing(spark):
+    random.seed(2)
+    words = lambda n: " ".join(f"w{random.randrange(100_000)}" for _ in range(n))
+    phrase = "which of the following statements is true"
+    tests = spark.createDataFrame([(i, f"{words(12)} {phrase}") for i in range(1_000)], "item_id long, text string").cache()
+    rows = [(i, f"{words(20)} {phrase} {words(20)}") for i in range(10_000)] + [(20_000, f"{words(9)} {tests.first().text}")]
+    found = contained_items(spark.createDataFrame(rows, "doc_id long, text string"), tests)
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(20_000, 0)]
 
 
 def test_catches_edited_and_reordered_passages(spark):

@@ -1,4 +1,9 @@
-from tally.llm.url_filter import judge_urls, split_name
+import math
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from tally.llm.url_filter import judge_urls, page_text, split_name
 
 RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block")]
 
@@ -20,12 +25,14 @@ def test_rules_then_words(spark):
         "http://a.net/es/2": ("a.net", "/es/2", "net/es/", "block"),
         "http://a.net/es": ("a.net", "/es", None, "allow"),
         "http://x.com?u=http://y.org/": ("x.com", "", None, "allow"),
-        "http://mycasinowin.org/garden": ("mycasinowin.org", "/garden", None, "block"),
+        "http://shop.gloomyowl.org/garden": ("shop.gloomyowl.org", "/garden", None, "block"),
         "no scheme.com/": ("", "", None, "allow"), "": ("", "", None, "allow"), None: ("", "", None, "allow"),
     }
-    rows = [(i, url, "<p>my garden win casino</p>" * 9) for i, url in enumerate(urls)]
-    rows += [(100 + i, f"http://garden.org/{i}", None) for i in range(60)] + [(None, "http://garden.org/", ""), rows[0]]
-    table = spark.createDataFrame([(*r, 1, "x") for r in rows], "page_id long, url string, html string, n int, host string").repartition(3)
+    rows = [(i, url, "<p>my garden gloomy owl</p>" * 9, None) for i, url in enumerate(urls)]
+    # Examples made up for the test: pages of one host are bad, whatever its name.
+    rows += [(100 + i, f"http://garden.org/{i}", None, False) for i in range(60)] + [(None, "http://garden.org/", "", None), rows[0]]
+    rows += [(200 + i, f"http://gloomyowl.org/{i}", None, True) for i in range(20)]
+    table = spark.createDataFrame([(*r, 1, "x") for r in rows], "page_id long, url string, html string, bad boolean, n int, host string").repartition(3)
     out = judge_urls(table, RULES).collect()
     assert len(out) == len(rows)
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in out}
@@ -34,4 +41,20 @@ def test_rules_then_words(spark):
 
 
 def test_no_pages(spark):
-    assert judge_urls(spark.createDataFrame([], "page_id long, url string, html string"), RULES).collect() == []
+    assert judge_urls(spark.createDataFrame([], "page_id long, url string, html string, bad boolean"), RULES).collect() == []
+
+
+def test_odds_as_worked_out_by_hand(spark):
+    urls = [("http://red.org/a", True), ("http://red.org/a", False), ("http://blue.org/a", False), ("http://red.blue.org/", True), ("http://green.org/", None), (None, True)]
+    table = spark.createDataFrame([(i, url, "red blue green org a " * 50, bad) for i, (url, bad) in enumerate(urls)], "page_id long, url string, html string, bad boolean")
+    words = lambda url: (url or "").replace("http://", "").replace("/", ".").replace(".", " ").split()
+    block, allow = (Counter(w for url, bad in urls if bad is kind for w in words(url)) for kind in (True, False))
+    kinds = len(block | allow)
+    for row in judge_urls(table, []).collect():
+        want = math.log((3 + 1) / (2 + 1)) + sum(math.log((block[w] + 1) / (block.total() + kinds + 1) * (allow.total() + kinds + 1) / (allow[w] + 1)) for w in words(urls[row.page_id][0]) if (block | allow)[w])
+        assert abs(row.block_odds - want) < 1e-9, row
+
+
+def test_page_text(spark):
+    html = "<head><style>p{}</style><script>var a='<p>';</script></head><body><p>One <b>two</b></p>\n <!-- no --><p>three</p>"
+    assert spark.range(1).select(page_text(F.lit(html))).first()[0].split() == ["One", "two", "three"]

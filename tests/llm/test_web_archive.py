@@ -1,5 +1,7 @@
 import base64
+import glob
 import hashlib
+import zlib
 
 from tally.llm.web_archive import list_archive, read_archive, write_archive
 
@@ -38,3 +40,17 @@ def test_round_trip(spark, scratch):
 def test_no_pages(spark, scratch):
     write_archive(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/none")
     assert read_archive(spark, f"{scratch}/none").collect() == list_archive(spark, f"{scratch}/none").collect() == []
+
+
+def test_each_record_is_a_member(spark, scratch):
+    pages = [(i, f"http://host/{i}", "é" * i) for i in range(50)] + [(99, "u", "z" * 17_000_000)]
+    write_archive(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(2), f"{scratch}/m")
+    members = []
+    for name in glob.glob(f"{scratch}/m/part-*"):
+        rest = open(name, "rb").read()
+        while rest:
+            unpack = zlib.decompressobj(31)
+            members.append(unpack.decompress(rest))
+            rest = unpack.unused_data
+    assert all(m.startswith(b"WARC/1.1\r\n") and m.endswith(b"\r\n\r\n") for m in members if m)
+    assert len([m for m in members if m]) == len(pages) and members.count(b"") <= 1
