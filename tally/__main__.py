@@ -18,10 +18,10 @@ import inspect
 import sys
 
 from tally.functions.time import parse_moment
-from tally.plans import approx, coverage, loads, mining, net_sales, orders, quality, returns, sales, school
+from tally.plans import approx, coverage, loads, mining, net_sales, orders, quality, recommend, returns, sales, school
 from tally.session import build_session
 
-MODULES = (sales, coverage, school, quality, loads, approx, mining, orders, returns, net_sales)
+MODULES = (sales, coverage, school, quality, loads, approx, mining, orders, recommend, returns, net_sales)
 MOMENTS = {"start", "end", "as_of"}
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.money import line_value
 from tally.functions.time import order_year
-from tally.plans.common import job_output
+from tally.plans.common import categorised_products, job_output
 from tally.sources.schemas import ENROLMENT_SCHEMA, ORDER_LINE_SCHEMA, check_schema, read_declared
 from tally.sources.storage import committed_children
 from tally.sources.tables import SALES_TABLES, SCHOOL_TABLES, TableSet, TablesLike, open_tables
@@ -42,7 +42,7 @@ def load_order_lines(spark: SparkSession, tables: TablesLike, output: str | None
     """
     t = open_tables(spark, tables)
     target = job_output(spark, t, "load_order_lines", output)
-    lines = _declared(spark, t, "order_line", ORDER_LINE_SCHEMA).dropDuplicates(["line_id"])
+    lines = _declared(spark, t, "order_line", ORDER_LINE_SCHEMA).distinct()  # copies are exact
     lines.write.mode("overwrite").parquet(f"{target}/order_line")
     return spark.read.schema(ORDER_LINE_SCHEMA).parquet(f"{target}/order_line")
 
@@ -53,10 +53,9 @@ def quarantine_orphan_lines(spark: SparkSession, tables: TablesLike,
 
     The first failing test names the reason: ``no_order`` (order missing
     from order_header), ``no_product``, ``bad_qty`` (qty <= 0), ``no_price``.
-    Lines are classified once and written to a staging table; the clean and
-    quarantine tables are both cut from it, so the classification is not
-    recomputed and every line lands in exactly one of them.  Returns the
-    quarantined lines (line_id, order_id, product_id, reason).
+    One write puts every line into exactly one of ``<output>/lines/outcome=clean``
+    and ``<output>/lines/outcome=quarantined``; clean lines have no reason.
+    Returns the quarantined lines (line_id, order_id, product_id, reason).
     """
     t = open_tables(spark, tables)
     target = job_output(spark, t, "quarantine_orphan_lines", output)
@@ -70,14 +69,10 @@ def quarantine_orphan_lines(spark: SparkSession, tables: TablesLike,
               .when(F.col("qty") <= 0, F.lit("bad_qty"))
               .when(F.col("unit_price").isNull(), F.lit("no_price")))
     classified = tagged.select(*[lines[c] for c in lines.columns], reason.alias("reason"))
-    classified.write.mode("overwrite").parquet(f"{target}/_classified")
-    staged = spark.read.schema(classified.schema).parquet(f"{target}/_classified")
-    staged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
-        f"{target}/clean_lines")
-    staged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-        f"{target}/quarantined_lines")
-    return spark.read.schema(classified.schema).parquet(f"{target}/quarantined_lines").select(
-        "line_id", "order_id", "product_id", "reason")
+    outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantined")
+    classified.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(f"{target}/lines")
+    written = spark.read.schema(classified.schema.add("outcome", "string")).parquet(f"{target}/lines")
+    return written.where("outcome = 'quarantined'").select("line_id", "order_id", "product_id", "reason")
 
 
 def load_enrolments(spark: SparkSession, tables: TablesLike, output: str | None = None) -> DataFrame:
@@ -125,16 +120,9 @@ def order_line_facts(spark: SparkSession, tables: TablesLike, output: str | None
     headers = t["order_header"].select("order_id", "order_date", "territory_id", "buyer_id",
                                        "seller_id")
     terr = t["territory"].select("territory_id", F.col("name").alias("territory_name"))
-    product = t["product"].select("product_id", F.col("name").alias("product_name"),
-                                  "subcategory_id")
-    sub = t["product_subcategory"].select("subcategory_id", "category_id",
-                                          F.col("name").alias("subcategory_name"))
-    cat = t["product_category"].select("category_id", F.col("name").alias("category_name"))
     facts = (lines.join(headers, "order_id")
              .join(terr, "territory_id", "left")
-             .join(product, "product_id", "left")
-             .join(sub, "subcategory_id", "left")
-             .join(cat, "category_id", "left")
+             .join(categorised_products(t, "left"), "product_id", "left")
              .withColumn("order_year", order_year())
              .withColumn("line_value", line_value())
              .select(*FACT_COLUMNS))

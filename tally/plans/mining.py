@@ -50,9 +50,8 @@ def frequent_product_sets(spark: SparkSession, tables: TablesLike, min_support:
     """All product sets of up to ``max_size`` items in at least ``min_support`` of baskets."""
     t = open_tables(spark, tables)
     baskets = _baskets(t)
-    total = baskets.select(F.count_distinct("order_id")).scalar()
-    return frequent_itemsets(baskets, "order_id", "product_id", total * F.lit(Decimal(str(min_support))),
-                             max_size)
+    total = baskets.select(F.count_distinct("order_id")).first()[0]
+    return frequent_itemsets(baskets, "order_id", "product_id", F.lit(total * Decimal(str(min_support))), max_size)
 
 
 def buyer_segments(spark: SparkSession, tables: TablesLike, k: int = 4, seed: int = 7,
@@ -106,15 +105,14 @@ def territory_monthly_sales(spark: SparkSession, tables: TablesLike, until=None)
         orders = orders.where(F.col("order_date") < F.lit(until).cast("timestamp_ntz"))
     monthly = orders.groupBy("territory_name", month_start("order_date").alias("month_start")).agg(
         F.sum("subtotal").cast("double").alias("sales"))
-    spans = monthly.groupBy("territory_name").agg(F.min("month_start").alias("first"),
-                                                  F.max("month_start").alias("last"))
-    everywhere = Window.partitionBy(F.lit(0))  # one row for each territory
-    spans = spans.withColumn("last", F.max("last").over(everywhere))
-    grid = spans.select("territory_name", F.explode(
-        F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
-    return (grid.join(monthly, ["territory_name", "month_start"], "left")
-            .select("territory_name", "month_start",
-                    F.coalesce(F.col("sales"), F.lit(0.0)).alias("sales")))
+    # One row for each territory from here on; its months are looked up, not joined.
+    spans = monthly.groupBy("territory_name").agg(
+        F.min("month_start").alias("first"), F.max("month_start").alias("last"),
+        F.map_from_entries(F.collect_list(F.struct("month_start", "sales"))).alias("by_month"))
+    spans = spans.withColumn("last", F.max("last").over(Window.partitionBy(F.lit(0))))
+    months = F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month_start")
+    return (spans.select("territory_name", "by_month", months)
+            .select("territory_name", "month_start", F.coalesce(F.expr("by_month[month_start]"), F.lit(0.0)).alias("sales")))
 
 
 def territory_sales_forecast(spark: SparkSession, tables: TablesLike, horizon: int = 6,
@@ -129,9 +127,9 @@ def territory_sales_forecast(spark: SparkSession, tables: TablesLike, horizon: i
     history_months.
     """
     series = territory_monthly_sales(spark, tables, until)
-    first = series.groupBy("territory_name").agg(F.min("month_start").alias("first"))
+    first = F.min("month_start").over(Window.partitionBy("territory_name"))
     x = F.months_between(F.col("month_start"), F.col("first")).cast("double")
-    pts = series.join(first, "territory_name").withColumn("x", x)
+    pts = series.withColumn("first", first).withColumn("x", x)
     fit = pts.groupBy("territory_name", "first").agg(
         F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("sales").alias("sy"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("sales")).alias("sxy"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -315,9 +315,9 @@ def territory_year_growth(spark: SparkSession, tables: TablesLike) -> DataFrame:
     orders = orders_with_territory(t, ["order_date", "subtotal"])
     per = orders.groupBy("territory_name", order_year().alias("order_year")).agg(
         _amount_sum().alias("total_sales"))
-    prev = per.select("territory_name", (F.col("order_year") + 1).alias("order_year"),
-                      F.col("total_sales").alias("prev_sales"))
-    out = per.join(prev, ["territory_name", "order_year"], "left")
+    years = Window.partitionBy("territory_name").orderBy("order_year")
+    follows = F.lag("order_year").over(years) == F.col("order_year") - 1
+    out = per.withColumn("prev_sales", F.when(follows, F.lag("total_sales").over(years)))
     growth = F.when(F.col("prev_sales").isNull() | (F.col("prev_sales") == 0), F.lit(None)).otherwise(
         (F.col("total_sales") - F.col("prev_sales")).cast("double")
         / F.col("prev_sales").cast("double"))
@@ -341,9 +341,8 @@ def seller_territory_share(spark: SparkSession, tables: TablesLike) -> DataFrame
     orders = orders_with_territory(t, ["seller_id", "subtotal"])
     # One pass: per (territory, seller) sums, orders without a seller under a NULL seller.
     per = orders.groupBy("territory_name", "seller_id").agg(_amount_sum().alias("seller_sales"))
-    totals = per.groupBy("territory_name").agg(
-        F.sum("seller_sales").cast(AMOUNT_SUM_TYPE).alias("territory_total"))
-    out = per.where(F.col("seller_id").isNotNull()).join(totals, "territory_name")
+    total = F.sum("seller_sales").over(Window.partitionBy("territory_name")).cast(AMOUNT_SUM_TYPE)
+    out = per.withColumn("territory_total", total).where(F.col("seller_id").isNotNull())
     share = F.when(F.col("territory_total") == 0, F.lit(None)).otherwise(
         F.col("seller_sales").cast("double") / F.col("territory_total").cast("double"))
     return out.select("territory_name", "seller_id", "seller_sales", "territory_total",
@@ -562,17 +561,14 @@ def buyer_first_purchase_cohorts(spark: SparkSession, tables: TablesLike) -> Dat
 
     Per cohort (month of a buyer's first order) and month offset since then
     (0 = the first month): active buyers, orders and sales.  Every order and
-    status counts.  Each buyer's first month is found by one aggregation
-    and joined back to its orders on ``buyer_id``.
+    status counts.  Orders are summed per buyer and month once; a buyer's first
+    month comes from a window over those few rows.
     """
     t = open_tables(spark, tables)
-    h = t["order_header"].select("order_id", "buyer_id", "order_date", "subtotal").withColumn(
-        "month", month_start("order_date"))
-    first = h.groupBy("buyer_id").agg(F.min("month").alias("cohort_month"))
-    joined = h.join(first, "buyer_id").withColumn(
-        "month_offset", F.months_between("month", "cohort_month").cast("int"))
-    per_buyer = joined.groupBy("cohort_month", "month_offset", "buyer_id").agg(
-        _orders().alias("orders"), _amount_sum().alias("sales"))
+    per_buyer = (t["order_header"].groupBy("buyer_id", month_start("order_date").alias("month"))
+                 .agg(_orders().alias("orders"), _amount_sum().alias("sales"))
+                 .withColumn("cohort_month", F.min("month").over(Window.partitionBy("buyer_id")))
+                 .withColumn("month_offset", F.months_between("month", "cohort_month").cast("int")))
     return per_buyer.groupBy("cohort_month", "month_offset").agg(
         F.count(F.lit(1)).alias("active_buyers"), F.sum("orders").alias("orders"),
         F.sum("sales").cast(AMOUNT_SUM_TYPE).alias("total_sales"))
@@ -707,7 +703,7 @@ def special_offer_uplift(spark: SparkSession, tables: TablesLike) -> DataFrame:
     in the same month - the lines and units sold without an offer.
     ``uplift`` = (offer units per line) / (baseline units per line) - 1,
     NULL when the products had no baseline lines or sold no baseline units.  Lines are summed per
-    (month, product, offer) first, so the comparison joins small tables.
+    (month, product, offer) once; windows over those few rows give each offer its baseline.
     """
     t = open_tables(spark, tables)
     lines = header_lines(t, ["order_date"], ["product_id", "special_offer_id", "qty", "unit_price",
@@ -716,12 +712,10 @@ def special_offer_uplift(spark: SparkSession, tables: TablesLike) -> DataFrame:
            .groupBy("month_start", "product_id", "special_offer_id")
            .agg(F.count(F.lit(1)).alias("lines"), F.sum("qty").alias("units"),
                 _value_sum_of(line_value()).alias("revenue")))
-    base = (per.where(F.col("special_offer_id") == F.lit(NO_OFFER))
-            .select("month_start", "product_id", F.col("lines").alias("base_lines"),
-                    F.col("units").alias("base_units")))
-    offers = per.where(F.col("special_offer_id") != F.lit(NO_OFFER))
-    joined = offers.join(base, ["month_start", "product_id"], "left")
-    out = joined.groupBy("special_offer_id", "month_start").agg(
+    same = Window.partitionBy("month_start", "product_id")
+    plain = F.col("special_offer_id") == F.lit(NO_OFFER)
+    offers = per.withColumns({f"base_{c}": F.max(F.when(plain, F.col(c))).over(same) for c in ("lines", "units")}).where(~plain)
+    out = offers.groupBy("special_offer_id", "month_start").agg(
         F.sum("lines").alias("offer_lines"), F.sum("units").alias("offer_units"),
         F.sum("revenue").cast(LINE_VALUE_TYPE).alias("offer_revenue"),
         F.coalesce(F.sum("base_lines"), F.lit(0)).cast("long").alias("base_lines"),

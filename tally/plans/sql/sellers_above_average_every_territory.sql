@@ -1,16 +1,8 @@
-WITH totals AS (
-    SELECT t.name AS territory_name, h.seller_id, SUM(h.subtotal) AS total_sales
-    FROM order_header h JOIN territory t ON t.territory_id = h.territory_id
-    WHERE h.seller_id IS NOT NULL
-    GROUP BY t.name, h.seller_id
-), mean AS (
-    SELECT territory_name,
-           CAST(CAST(SUM(total_sales) * 10000 AS HUGEINT) // COUNT(*) AS DECIMAL(38,0)) / 10000 AS avg_sales
-    FROM totals GROUP BY territory_name
-)
-SELECT v.territory_name, v.seller_id, COALESCE(p.first_name, '') || ' ' || COALESCE(p.last_name, '') AS seller_name,
-       CAST(v.total_sales AS DECIMAL(29,4)) AS total_sales, CAST(m.avg_sales AS DECIMAL(29,4)) AS avg_sales
-FROM totals v JOIN mean m ON m.territory_name = v.territory_name
-JOIN seller s ON s.seller_id = v.seller_id
-JOIN person p ON p.person_id = v.seller_id
-WHERE v.total_sales > m.avg_sales
+SELECT t.name AS territory_name, seller_id,
+       any_value((SELECT coalesce(first_name, '') || ' ' || coalesce(last_name, '') FROM person WHERE person_id = h.seller_id)) AS seller_name,
+       CAST(sum(subtotal) AS DECIMAL(29,4)) AS total_sales,
+       CAST(CAST(CAST(sum(sum(subtotal)) OVER peers * 10000 AS HUGEINT) // count(*) OVER peers AS DECIMAL(38,0)) / 10000 AS DECIMAL(29,4)) AS avg_sales
+FROM territory t JOIN order_header h ON h.territory_id = t.territory_id AND seller_id IS NOT NULL
+GROUP BY t.name, seller_id
+WINDOW peers AS (PARTITION BY t.name)
+QUALIFY total_sales > avg_sales AND seller_id IN (FROM seller SELECT seller_id) AND seller_id IN (FROM person SELECT person_id)

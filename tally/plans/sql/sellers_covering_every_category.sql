@@ -1,12 +1,13 @@
-WITH req AS (
-    SELECT DISTINCT c.name AS category_name, p.product_id
-    FROM product p JOIN product_subcategory s ON s.subcategory_id = p.subcategory_id
-    JOIN product_category c ON c.category_id = s.category_id
-), sold AS (
-    SELECT DISTINCT h.seller_id, l.product_id
-    FROM order_line l JOIN order_header h ON h.order_id = l.order_id WHERE h.seller_id IS NOT NULL
+-- A seller's products as one list, held against the list that each category needs.
+SELECT category_name, seller_id
+FROM (
+    SELECT seller_id, list(DISTINCT product_id) AS has
+    FROM order_line SEMI JOIN product USING (product_id) JOIN order_header USING (order_id)
+    GROUP BY seller_id
+), (
+    SELECT c.name AS category_name, list(product_id) AS needs
+    FROM product_category c, product_subcategory s, product p
+    WHERE s.category_id = c.category_id AND p.subcategory_id = s.subcategory_id
+    GROUP BY c.name
 )
-SELECT r.category_name, s.seller_id
-FROM req r JOIN sold s ON s.product_id = r.product_id
-GROUP BY r.category_name, s.seller_id
-HAVING COUNT(*) = (SELECT COUNT(*) FROM req r2 WHERE r2.category_name = r.category_name)
+WHERE seller_id IS NOT NULL AND list_has_all(has, needs)

@@ -1,8 +1,8 @@
 """Find a report function by name across the plan modules."""
 
-from tally.plans import coverage, loads, mining, net_sales, orders, quality, returns, sales, school
+from tally.plans import coverage, loads, mining, net_sales, orders, quality, recommend, returns, sales, school
 
-MODULES = (sales, coverage, school, quality, loads, mining, orders, returns, net_sales)
+MODULES = (sales, coverage, school, quality, loads, mining, orders, recommend, returns, net_sales)
 
 # Reports whose rows come back in a defined order.
 ORDERED = {

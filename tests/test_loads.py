@@ -38,7 +38,7 @@ def test_order_lines_load_fails_on_a_retyped_column(spark, small, scratch):
 
 def test_quarantine_puts_each_line_in_exactly_one_table(spark, small, scratch):
     quarantined = loads.quarantine_orphan_lines(spark, small, output=scratch)
-    clean = spark.read.parquet(f"{scratch}/clean_lines")
+    clean = spark.read.parquet(f"{scratch}/lines/outcome=clean").drop("reason")
     q, c = ids(quarantined), ids(clean)
     assert not set(q) & set(c)
     raw = spark.read.parquet(f"{small}/order_line.parquet")
