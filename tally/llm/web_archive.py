@@ -79,7 +79,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:0
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [gzip.compress(each.as_buffer(), 6, mtime=0) for each in batch.column(0)]
+            packed = [gzip.compress(each.as_buffer(), 1, mtime=0) for each in batch.column(0)]
             # The writer ends each line with a zero byte, which is how a member of under 16 MB ends anyway.
             yield pa.RecordBatch.from_arrays([pa.array([each[:-1] if each[-1] == 0 else each + _EMPTY for each in packed], pa.binary())], names=["value"])
 
