@@ -10,6 +10,10 @@ Documents are dealt into blocks.  A block sends the hashes of its distinct words
 and bigrams, as packed arrays, to shards by hash range.  A shard adds up the counts
 of all blocks and sends each block the totals of what it asked for, in the same
 order.  So every n-gram of the corpus is counted, and none is a row of its own.
+
+With very many blocks and shards, arrays from each to each would be too many and
+too short.  Then they travel in bundles: from a block to the shards of a region at
+once, and on from there with those of other blocks.  The answers come back that way.
 """
 
 from __future__ import annotations
@@ -27,7 +31,9 @@ from pyspark.sql import functions as F
 from tally.llm.words import WordHashes, mix, split_words
 from tally.session import ensure_checkpoint_dir
 
-BLOCK_DOCUMENTS = 4_000
+BLOCK_BYTES = 13_500_000
+# Up to so many blocks, each writes to every shard directly.
+DIRECT = 1_000
 ROUNDS = 40
 _END = np.uint64(xxhash.xxh3_64_intdigest(b" end of text "))
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
@@ -79,8 +85,35 @@ def _logs(counts: np.ndarray) -> np.ndarray:
     return np.where(counts > 0, np.rint(np.log2(np.maximum(counts, 1)) * _STEPS), -1).astype(np.int64)
 
 
+def _bundled(to: np.ndarray, columns: dict[str, pa.Array]) -> pa.Table:
+    """A row for each distinct ``to``, with the messages for it as lists."""
+    order = np.argsort(to, kind="stable")
+    kinds, starts = np.unique(to[order], return_index=True)
+    offsets = pa.array(np.append(starts, len(to)), pa.int32())
+    return pa.table([pa.array(kinds, pa.int64()), *(pa.ListArray.from_arrays(offsets, c.take(pa.array(order))) for c in columns.values())], names=["to", *columns])
+
+
+def _messages(table: pa.Table) -> dict[str, pa.Array]:
+    return {name: table.column(name).combine_chunks().flatten() for name in table.column_names if name != "to"}
+
+
+def _forward(bundles: DataFrame, to: str) -> DataFrame:
+    """Bundle the messages that met in one place anew, by their field ``to``."""
+
+    def deal(table: pa.Table) -> pa.Table:
+        messages = _messages(table)
+        return _bundled(messages[to].to_numpy(), messages)
+
+    return bundles.groupBy("to").applyInArrow(deal, bundles.schema)
+
+
 def _count(blocks: DataFrame, shards: int) -> DataFrame:
-    """For each block and shard, the training counts of the block's keys there, in key order."""
+    """For each block and shard, the training counts of the block's keys there, in key order; bundled by block."""
+    wide = int(np.ceil(np.sqrt(shards))) if shards > DIRECT else 0
+
+    def place(own: np.ndarray, block: np.ndarray, shard: np.ndarray) -> np.ndarray:
+        """Where messages between blocks and shards go first."""
+        return (block // wide) * wide + shard // wide if wide else own
 
     def ask(table: pa.Table) -> pa.Table:
         sizes, words, pairs = _grams(table.column("text"))
@@ -88,25 +121,32 @@ def _count(blocks: DataFrame, shards: int) -> DataFrame:
         keys, at = np.unique(np.concatenate((words, pairs)), return_inverse=True)
         counts = np.bincount(at, np.concatenate((learn, learn)), len(keys)).astype(np.int64)
         shard, starts = np.unique(_shard_of(keys, shards), return_index=True)
-        ends = np.append(starts, len(keys))[1:]
-        return pa.table([pa.array(shard.astype(np.int32)), pa.array([table.column("block")[0].as_py()] * len(shard), pa.int32()),
-                         pa.array([_planes(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in zip(starts, ends)], pa.binary()),
-                         pa.array([_pack(counts[a:b]) for a, b in zip(starts, ends)], pa.binary())], names=["shard", "block", "keys", "counts"])
+        shard, ends = shard.astype(np.int64), np.append(starts, len(keys))[1:]
+        block = np.full(len(shard), table.column("block")[0].as_py(), np.int64)
+        return _bundled(place(shard, block, shard), {
+            "shard": pa.array(shard), "block": pa.array(block),
+            "keys": pa.array([_planes(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in zip(starts, ends)], pa.binary()),
+            "counts": pa.array([_pack(counts[a:b]) for a, b in zip(starts, ends)], pa.binary())})
 
     def answer(table: pa.Table) -> pa.Table:
-        keys = [np.cumsum(_values(each)) for each in table.column("keys").to_pylist()]
-        counts = np.concatenate([_unpack(each) for each in table.column("counts").to_pylist()])
+        asked = _messages(table)
+        keys = [np.cumsum(_values(each)) for each in asked["keys"].to_pylist()]
+        counts = np.concatenate([_unpack(each) for each in asked["counts"].to_pylist()])
         ends = np.cumsum([len(each) for each in keys])
         distinct, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
         totals = np.bincount(at, counts, len(distinct)).astype(np.int64)
         # Each distinct training word is counted for the first block that has it.
         new = first[(distinct & 1 == 0) & (totals > 0)]
         owned = np.bincount(np.searchsorted(ends, new, "right"), minlength=len(ends))
-        return pa.table([table.column("block"), table.column("shard"), pa.array([_pack(each) for each in np.split(totals[at], ends[:-1])], pa.binary()),
-                         pa.array(owned.astype(np.int64))], names=["block", "shard", "totals", "n_new"])
+        block, shard = (asked[c].to_numpy() for c in ("block", "shard"))
+        return _bundled(place(block, block, shard), {
+            "block": asked["block"], "shard": asked["shard"],
+            "totals": pa.array([_pack(each) for each in np.split(totals[at], ends[:-1])], pa.binary()), "n_new": pa.array(owned.astype(np.int64))})
 
-    return (blocks.groupBy("block").applyInArrow(ask, "shard int, block int, keys binary, counts binary")
-            .groupBy("shard").applyInArrow(answer, "block int, shard int, totals binary, n_new long"))
+    asked = blocks.groupBy("block").applyInArrow(ask, "to long, shard array<long>, block array<long>, keys array<binary>, counts array<binary>")
+    asked = _forward(asked, "shard") if wide else asked
+    answers = asked.groupBy("to").applyInArrow(answer, "to long, block array<long>, shard array<long>, totals array<binary>, n_new array<long>")
+    return _forward(answers, "block") if wide else answers
 
 
 def _evidence(blocks: DataFrame, answers: DataFrame) -> DataFrame:
@@ -116,7 +156,8 @@ def _evidence(blocks: DataFrame, answers: DataFrame) -> DataFrame:
     estimates: how many tokens fell into each class of context, bigram and word count.
     """
 
-    def look_up(table: pa.Table, totals: pa.Table) -> pa.Table:
+    def look_up(table: pa.Table, answers: pa.Table) -> pa.Table:
+        totals = pa.table(_messages(answers))
         sizes, words, pairs = _grams(table.column("text"))
         _, at = np.unique(np.concatenate((words, pairs)), return_inverse=True)
         counts = np.concatenate([_unpack(each) for each in totals.sort_by("shard").column("totals").to_pylist()])[at]
@@ -136,7 +177,7 @@ def _evidence(blocks: DataFrame, answers: DataFrame) -> DataFrame:
             pa.array([kinds] + [[]] * rest, pa.list_(pa.int64())), pa.array([many] + [[]] * rest, pa.list_(pa.int64())),
         ], names=["doc_id", "held_out", "n_tokens", "n_known", "logs", "counts", "n_new", "classes", "many"])
 
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    return blocks.groupBy("block").cogroup(answers.groupBy("to")).applyInArrow(
         look_up, "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, counts binary, n_new long, classes array<long>, many array<long>")
 
 
@@ -178,9 +219,9 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     are scored one by one; a NULL doc_id is kept.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    total = documents.count()
-    parts = total // BLOCK_DOCUMENTS + 1
-    blocks = documents.select(F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(parts)).cast("int").alias("block"), "doc_id",
+    total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = total // BLOCK_BYTES + 1
+    blocks = documents.select(F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(parts)).cast("long").alias("block"), "doc_id",
                               F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("binary").alias("text"))
     found = _evidence(blocks, _count(blocks, parts)).checkpoint()
     words, size = found.agg(F.sum("n_new"), F.sum(F.when(~F.col("held_out"), F.col("n_tokens")))).first()

@@ -19,8 +19,10 @@ def test_weights_maximise_the_likelihood():
     assert weights[4] == pytest.approx([0.7, 0.3], abs=0.02)
 
 
-def test_scores(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "BLOCK_DOCUMENTS", 40)
+@pytest.mark.parametrize("direct", [1_000, 2])
+def test_scores(spark, monkeypatch, direct):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 10_000)
+    monkeypatch.setattr(language_model, "DIRECT", direct)
     random.seed(6)
     follow = {w: random.sample(range(200), 4) for w in range(200)}
 
@@ -46,6 +48,25 @@ def test_scores(spark, monkeypatch):
     assert all(r.score < 0 for r in out)
 
 
+def test_scores_as_worked_out_by_hand(spark, monkeypatch):
+    weights = np.array([0.5, 0.3, 0.2]) + np.arange(64)[:, None] * np.array([0.001, -0.0005, -0.0005])
+    monkeypatch.setattr(language_model, "mixture_weights", lambda *_: weights)
+    random.seed(8)
+    rows = [(i, " ".join(random.choice("abcdefg") for _ in range(random.randrange(9)))) for i in range(60)]
+    tokens = {i: [None, *text.split(), None] for i, text in rows}
+    train = [t for i, t in tokens.items() if i % 4]
+    word, pair = Counter(w for t in train for w in t[1:]), Counter(p for t in train for p in zip(t, t[1:]))
+    size = word.total()
+
+    def chance(before, token):
+        share = weights[int(math.log2(word[before])) + 1 if word[before] else 0]
+        return share @ [pair[before, token] / max(word[before], 1), word[token] / size, 1 / (len(word) + 1)]
+
+    for row in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 4 == 0).collect():
+        t = tokens[row.doc_id]
+        assert row.score == pytest.approx(sum(math.log10(chance(*p)) for p in zip(t, t[1:])))
+
+
 def test_nothing_to_learn_from(spark):
     table = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     assert score_texts(table.limit(0), F.lit(False)).collect() == []
