@@ -34,13 +34,20 @@ def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[slots >> 6] >> (slots & 63).astype(np.uint64)) & np.uint64(1) == 1
 
 
-def _marked(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """``rows`` with ``_may``: false where doc_id is surely not in ``ids``, as for NULL."""
-    bit = F.expr(f"getbit(_bits, cast(pmod(doc_id, {BITS}) & 63 as int)) = 1")
-    return (rows.join(F.broadcast(_packed(ids)), _word_of(F.col("doc_id")) == F.col("_at"), "left")
+def _marked(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``rows`` with ``_may``: false where ``key`` is surely not in the single column ``ids``, as for NULL."""
+    bit = F.expr(f"getbit(_bits, cast(pmod(`{key}`, {BITS}) & 63 as int)) = 1")
+    return (rows.join(F.broadcast(_packed(ids)), _word_of(F.col(key)) == F.col("_at"), "left")
             .withColumn("_may", F.coalesce(bit, F.lit(False))).drop("_at", "_bits"))
 
 
+def join_few(rows: DataFrame, few: DataFrame, on: list[str]) -> DataFrame:
+    """``rows`` left-joined with ``few`` on the integer columns ``on``, where few rows have a partner.  Most others aren't shuffled."""
+    marked = _marked(rows, few.select(on[-1]), on[-1])
+    joined = marked.where("_may").drop("_may").join(few, on, "left")
+    return joined.unionByName(marked.where("NOT _may").drop("_may"), allowMissingColumns=True)
+
+
 def rows_with(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """``rows`` whose doc_id is in the single column ``ids``.  Hardly any others are shuffled."""
     return _marked(rows, ids).where("_may").drop("_may").join(ids, "doc_id", "left_semi")

@@ -11,7 +11,9 @@ document count and the keeping document under each number.  Documents send
 their key hashes to the shards and probe those arrays, so no line's text is
 ever shuffled or joined.  Lines found in over one in ``HEAD`` documents would
 crowd their shard; there are fewer of them than lines per document times
-``HEAD``, and they are looked up from a broadcast index instead.
+``HEAD``, and they are looked up from a broadcast index instead.  A shard that is
+asked for much more often than others is copied, and the documents are dealt over
+its copies.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.llm.bit_filter import join_few
 from tally.llm.perfect_hash import PerfectHash
 from tally.session import ensure_checkpoint_dir
 
@@ -91,8 +94,12 @@ def _probe(index: dict, high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray,
     return held, keepers[at] if len(keepers) else at
 
 
-def _dropped_keys(probes: DataFrame, index: DataFrame) -> DataFrame:
-    """The (doc_id, low) of keys that another document keeps."""
+def _dropped_keys(probes: DataFrame, index: DataFrame, copies: DataFrame) -> DataFrame:
+    """The (doc_id, low) of keys that another document keeps.
+
+    ``copies`` (shard, copies) has the shards that need more than one task, at
+    most one for every ``SHARD_ROWS`` probes.
+    """
 
     def look_up(asked: pa.Table, shard: pa.Table) -> pa.Table:
         asked = asked.select(["doc_id", "low", "high"])
@@ -102,7 +109,10 @@ def _dropped_keys(probes: DataFrame, index: DataFrame) -> DataFrame:
         own = asked.column("doc_id").to_numpy()
         return asked.select(["doc_id", "low"]).filter(pa.array(held & (keeper != own)))
 
-    return probes.groupBy("shard").cogroup(index.groupBy("shard")).applyInArrow(look_up, "doc_id long, low long")
+    several = F.coalesce("copies", F.lit(1))
+    dealt = probes.join(F.broadcast(copies), "shard", "left").withColumn("copy", F.pmod(F.xxhash64("doc_id"), several).cast("int")).drop("copies")
+    copied = index.join(F.broadcast(copies), "shard", "left").withColumn("copy", F.explode(F.sequence(F.lit(0), several - 1))).drop("copies")
+    return dealt.groupBy("shard", "copy").cogroup(copied.groupBy("shard", "copy")).applyInArrow(look_up, "doc_id long, low long")
 
 
 def drop_repeated_lines(documents: DataFrame, min_chars: int = 20, min_documents: int = 3) -> DataFrame:
@@ -132,11 +142,13 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = 20, min_documents
     head_row = line_index(head.withColumn("shard", F.lit(0))).collect()
     head_index = head_row[0].asDict() if head_row else None
     rest = keys.join(F.broadcast(head.select("high", "low")), ["high", "low"], "left_anti").select(shard, "*")
-    lost = (_dropped_keys(rest, line_index(repeated.where(~common)))
-            .groupBy(F.col("doc_id").alias("_owner")).agg(F.collect_list("low").alias("_lost")))
+    asked = repeated.where(~common).groupBy("shard").agg(F.sum("documents").alias("rows"))
+    copies = asked.select("shard", F.expr(f"cast(1 + rows div {SHARD_ROWS} as int)").alias("copies")).where("copies > 1")
+    lost = (_dropped_keys(rest, line_index(repeated.where(~common)), copies)
+            .groupBy(F.col("doc_id").alias("_owner")).agg(F.collect_list("low").alias("_lost")).checkpoint())
     columns = [c for c in named.columns if c != "_owner"]
     at_text = columns.index("text")
-    joined = named.join(lost, "_owner", "left").select(
+    joined = join_few(named, lost, ["_owner"]).select(
         *[F.col(c).cast("binary") if c == "text" else F.col(c) for c in columns], "_owner", "_lost")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

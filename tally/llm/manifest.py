@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.llm.numbering import numbered
 from tally.session import ensure_checkpoint_dir
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -33,21 +34,6 @@ def leaf_hash(*fields: Column) -> Column:
     return F.unhex(F.sha2(F.concat(*parts), 256))
 
 
-def _numbered(rows: DataFrame, *order: Column) -> DataFrame:
-    """``rows`` with ``at``, their number from 0 in that order; no task sees more than its own range."""
-    spot = F.monotonically_increasing_id()
-    ranged = rows.orderBy(*order).withColumn("_spot", spot).checkpoint()
-    part = F.shiftright("_spot", 33)
-    counts = {r["part"]: r["count"] for r in ranged.groupBy(part.alias("part")).count().collect()}  # one row a task
-    before, starts = 0, []
-    for number in sorted(counts):
-        starts.append((number, before))
-        before += counts[number]
-    offsets = rows.sparkSession.createDataFrame(starts, "_part long, _before long")
-    return (ranged.join(F.broadcast(offsets), part == F.col("_part"))
-            .withColumn("at", F.col("_before") + F.col("_spot").bitwiseAND((1 << 33) - 1)).drop("_spot", "_part", "_before"))
-
-
 def _link(level: int) -> tuple[Column, Column]:
     """Id of the parent of a node (first, size, at, rank, groups) of ``level``, and its slot there."""
     run = F.expr(f"at div {RUN}")
@@ -92,9 +78,9 @@ def write_manifest(documents: DataFrame, folder: str, found: Column | None = Non
     seen = leaf_hash(*[F.col(c) for c in FIELDS[:-1]], found) if found is not None else F.lit(None).cast("binary")
     hashed = documents.select("lang", "doc_id", leaf_hash(*map(F.col, FIELDS)).alias("leaf"), seen.alias("_seen"))
     hashed = hashed.select("lang", "doc_id", "leaf", F.coalesce("_seen", "leaf").alias("found")).checkpoint()
-    leaves = _numbered(hashed, F.asc_nulls_first("lang"), F.asc_nulls_first("doc_id"), F.asc("leaf"), F.asc("found"))
+    leaves = numbered(hashed, F.asc_nulls_first("lang"), F.asc_nulls_first("doc_id"), F.asc("leaf"), F.asc("found"))
     groups = leaves.groupBy("lang").agg(F.min("at").alias("first"), F.count("*").alias("size"))
-    groups = _numbered(groups.checkpoint(), F.asc("first")).withColumnRenamed("at", "rank").checkpoint()
+    groups = numbered(groups.checkpoint(), F.asc("first")).withColumnRenamed("at", "rank").checkpoint()
     many, largest = groups.agg(F.count("*"), F.coalesce(F.max("size"), F.lit(0))).first()
     own = groups.withColumnRenamed("lang", "_lang")
     placed = (leaves.join(own, leaves["lang"].eqNullSafe(own["_lang"])).drop("_lang")

@@ -31,12 +31,14 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.bit_filter import rows_with, rows_without
 from tally.llm.components import components
+from tally.llm.numbering import numbered
 from tally.llm.words import WordHashes, mix, split_words, windows
+from tally.operators.membership import keep_possible
 from tally.session import ensure_checkpoint_dir
 
 BAND = 1.5
@@ -140,12 +142,13 @@ def _block_pairs(rows: DataFrame, spread: int) -> DataFrame:
 
     ``rows`` are numbered by ``at`` in order of their group, from 1 to ``many`` under each word.
     """
-    same = Window.partitionBy("word", "group")
     block, other, last = F.col("block"), F.col("other"), F.floor((F.col("many") - 1) / spread)
+    places = rows.groupBy("word", "group").agg(F.min("at").alias("from"), F.max("at").alias("upto"))
     # Of the first row's group: its last place.  Of the last row's group: the places before it.
-    blocks = (rows.withColumns({"upto": F.max("at").over(same), "before": F.min("at").over(same) - 1, "block": F.floor((F.col("at") - 1) / spread)})
-              .groupBy("word", "many", "block")
-              .agg(F.min("upto").alias("upto"), F.max("before").alias("before"), F.collect_list(F.struct("doc_id", "group", "size", *_LANES)).alias("held")))
+    first, final = places.select("word", F.col("group").alias("low"), "upto"), places.select("word", F.col("group").alias("high"), (F.col("from") - 1).alias("before"))
+    blocks = (rows.withColumn("block", F.floor((F.col("at") - 1) / spread)).groupBy("word", "many", "block")
+              .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.collect_list(F.struct("doc_id", "group", "size", *_LANES)).alias("held"))
+              .join(first, ["word", "low"]).join(final, ["word", "high"]))
     later = F.when(F.col("upto") < F.col("many"), F.sequence(F.greatest(block, F.floor(F.col("upto") / spread)), last))
     earlier = F.when(F.col("before") > 0, F.sequence(F.lit(0).cast("long"), F.least(block, F.floor((F.col("before") - 1) / spread))))
     return (blocks.withColumn("side", F.explode(F.array(F.lit(0).cast("long"), F.lit(1).cast("long"))))
@@ -156,13 +159,19 @@ def _block_pairs(rows: DataFrame, spread: int) -> DataFrame:
 
 def _pairs_apart(rows: DataFrame, percent: int, spread: int = _SPREAD) -> DataFrame:
     """Pairs (a, b) under the same word, in different groups, that may link.  Some come twice."""
-    order = Window.partitionBy("word").orderBy("group", "doc_id")
-    every = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = (rows.select("word", "doc_id", "group", "size", *_LANES)
-              .withColumns({"low": F.first("group").over(every), "high": F.last("group").over(every), "many": F.count("*").over(every),
-                            "at": F.row_number().over(order).cast("long")}).where("low != high"))
-    few = placed.where(F.col("many") <= spread).withColumn("side", F.lit(0).cast("long"))
-    return _compared(few, percent).union(_compared(_block_pairs(placed.where(F.col("many") > spread), spread), percent))
+    rows = rows.select("word", "doc_id", "group", "size", *_LANES)
+    kinds = rows.groupBy("word").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("many")).where("low != high").drop("low", "high")
+    kinds = kinds.checkpoint()
+    few = (rows.join(kinds.where(F.col("many") <= spread), "word").withColumn("side", F.lit(0).cast("long"))
+           .repartition("word").sortWithinPartitions("word"))
+    pairs = _compared(few, percent)
+    crowded = kinds.where(F.col("many") > spread)
+    if crowded.isEmpty():
+        return pairs
+    placed = numbered(rows.join(crowded, "word"), F.asc("word"), F.asc("group"), F.asc("doc_id"))
+    begins = placed.groupBy("word").agg(F.min("at").alias("begin"))
+    placed = placed.join(begins, "word").withColumn("at", F.col("at") - F.col("begin") + 1).drop("begin")
+    return pairs.union(_compared(_block_pairs(placed, spread), percent))
 
 
 def _compared(rows: DataFrame, percent: int) -> DataFrame:
@@ -251,9 +260,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     copies = described.where("size > 0 AND doc_id IS NOT NULL").join(firsts, "doc_id", "left_anti").select("doc_id").distinct().checkpoint()
     words = (_derived(rows_without(documents.where("doc_id IS NOT NULL"), copies), width, lambda found: indexed_words(found, percent))
              .select("doc_id", F.explode("values").alias("word")))
-    same = Window.partitionBy("word")
-    shared = (words.withColumns({"center": F.min("doc_id").over(same), "last": F.max("doc_id").over(same)})
-              .where("center != last").select("word", "doc_id", "center").checkpoint())
+    held = (words.groupBy("word").agg(F.min("doc_id").alias("center"), F.max("doc_id").alias("last")).where("center != last")
+            .select("word", "center").checkpoint())
+    shared = keep_possible(words, held, "word").join(held, "word").select("word", "doc_id", "center").checkpoint()
 
     centers = shared.where("doc_id != center").select(F.col("center").alias("a"), F.col("doc_id").alias("b")).distinct()
     near = (centers.alias("pair").join(firsts.alias("x"), F.col("a") == F.col("x.doc_id"))

@@ -32,7 +32,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.bit_filter import bit_filter, may_hold
+from tally.llm.bit_filter import bit_filter, join_few, may_hold
 from tally.llm.suffix_automaton import SuffixAutomaton
 from tally.llm.word_spans import Words, grams, words_of
 from tally.llm.words import mix
@@ -207,8 +207,8 @@ def drop_repeated_passages(documents: DataFrame, width: int = 13) -> DataFrame:
     earlier = F.expr("transform(filter(sequence(0, size(firsts) - 1), i -> firsts[i] < _owner), i -> at + i)")
     lost = (_occurrences(named, width, filters).join(firsts, ["key", "piece"])
             .select("_owner", "_text", earlier.alias("runs")).where("size(runs) > 0")
-            .groupBy("_owner", "_text").agg(F.flatten(F.collect_list("runs")).alias("_runs")))
-    joined = named.join(lost, ["_owner", "_text"], "left").select(*columns, "_runs")
+            .groupBy("_owner", "_text").agg(F.flatten(F.collect_list("runs")).alias("_runs")).checkpoint())
+    joined = join_few(named, lost, ["_owner", "_text"]).select(*columns, "_runs")
     at_text = columns.index("text")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

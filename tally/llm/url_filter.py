@@ -113,7 +113,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], longest_word: int
     ensure_checkpoint_dir(pages.sparkSession)
     named = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "bad")
     letters = F.regexp_extract_all(F.translate(F.concat_ws(" ", "host", "path"), _UPPER, _LOWER), F.lit("([a-z]+)"), F.lit(1))
-    named = named.select("*", F.array_join(letters, " ").alias("address"), longest_rule(rules, F.col("host"), F.col("path")).alias("fit"))
+    named = named.select("*", F.array_join(letters, " ").alias("address"), longest_rule(rules, F.col("host"), F.col("path")).alias("fit")).checkpoint()
     addresses = named.groupBy("address").agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")).checkpoint()
     parts = addresses.select("*", F.explode(F.split("address", " ")).alias("name"))
     split = _split_names(parts.where("name != ''").select("name").distinct(), _word_counts(pages, longest_word), longest_word)

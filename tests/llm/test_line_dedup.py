@@ -2,7 +2,9 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
+from tally.llm import line_dedup
 from tally.llm.line_dedup import drop_repeated_lines
 from tally.llm.perfect_hash import PerfectHash
 
@@ -37,7 +39,9 @@ def test_perfect_hash_numbers_each_key_once():
     assert sorted(built.numbers(*keys)) == list(range(50_000))
 
 
-def test_drops_lines_as_brute_force_does(spark):
+@pytest.mark.parametrize("shard_rows", [200_000, 20])
+def test_drops_lines_as_brute_force_does(spark, monkeypatch, shard_rows):
+    monkeypatch.setattr(line_dedup, "SHARD_ROWS", shard_rows)
     random.seed(3)
     pool = [f"Shared line number {i} é with words" for i in range(12)] + ["short", "", " exactly twenty chars", "ééééééééééééééééééé", "éééééééééééééééééééé"]
     # Line texts made up for the test: other case, surrounding blanks, repeats within a document.
