@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from py4j.protocol import Py4JJavaError
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Files whose schemas are read at the same time.
+CHECKED_TOGETHER = 32
+
 # The order-line feed as delivered.
 ORDER_LINE_SCHEMA = T.StructType([
     T.StructField("order_id", T.LongType()),
@@ -33,7 +38,7 @@ class SchemaMismatch(ValueError):
     """The stored data does not have the declared columns and types."""
 
 
-def check_schema(actual: T.StructType, declared: T.StructType) -> None:
+def check_schema(actual: T.StructType, declared: T.StructType, source: str = "table") -> None:
     """Raise :class:`SchemaMismatch` unless names and types match exactly.
 
     Nullability is not compared: Parquet writers mark most columns nullable.
@@ -43,7 +48,7 @@ def check_schema(actual: T.StructType, declared: T.StructType) -> None:
     if sorted(got, key=lambda x: x[0]) != sorted(want, key=lambda x: x[0]):
         missing = sorted(set(want) - set(got), key=str)
         extra = sorted(set(got) - set(want), key=str)
-        raise SchemaMismatch(f"declared columns missing or retyped: {missing}; "
+        raise SchemaMismatch(f"{source}: declared columns missing or retyped: {missing}; "
                              f"unexpected: {extra}")
 
 
@@ -51,16 +56,18 @@ def read_declared(spark: SparkSession, path: str, declared: T.StructType,
                   fmt: str = "parquet") -> DataFrame:
     """Read ``path`` with the declared schema, failing instead of coercing.
 
-    The schema is merged from the metadata of every file, read on the
-    executors (no data is scanned), and compared with the declaration before
-    the read is planned.  A column that only some files lack is not noticed.
+    Every file's own schema is read from its metadata, by a small task each, and
+    compared with the declaration before the read is planned: a column that some
+    file lacks or stores in another type is never filled with NULLs.  No data is
+    scanned.
     """
-    try:
-        stored = spark.read.format(fmt).option("mergeSchema", "true").load(path).schema
-    except Py4JJavaError as error:
-        if "CANNOT_MERGE_SCHEMAS" not in str(error.java_exception):
-            raise
-        raise SchemaMismatch(f"files of {path} differ in a column's type") from error
-    check_schema(stored, declared)
+    whole = spark.read.format(fmt).load(path)
+    check_schema(whole.schema, declared, path)
+    files = whole.inputFiles()
+    if len(files) > 1:
+        own = lambda file: spark.read.format(fmt).option("basePath", path).load(unquote(file)).schema
+        with ThreadPoolExecutor(max_workers=CHECKED_TOGETHER) as pool:
+            for file, stored in zip(files, pool.map(own, files)):
+                check_schema(stored, declared, file)
     return spark.read.format(fmt).schema(declared).load(path).select(
         *[f.name for f in declared.fields])

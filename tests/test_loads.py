@@ -36,6 +36,17 @@ def test_order_lines_load_fails_on_a_retyped_column(spark, small, scratch):
         loads.load_order_lines(spark, feed, output=os.path.join(scratch, "out"))
 
 
+def test_order_lines_load_fails_when_one_file_lacks_a_column(spark, small, scratch):
+    feed = os.path.join(scratch, "a feed", "order_line.parquet")
+    raw = spark.read.parquet(f"{small}/order_line.parquet")
+    raw.where("line_id % 2 = 0").coalesce(1).write.parquet(feed)
+    raw.where("line_id % 2 = 1").drop("unit_price").coalesce(1).write.mode("append").parquet(feed)
+    for job in (loads.load_order_lines, loads.merge_order_lines_incremental):
+        with pytest.raises(SchemaMismatch, match="unit_price"):
+            job(spark, os.path.dirname(feed), output=os.path.join(scratch, "out"))
+    assert not os.path.exists(os.path.join(scratch, "out"))
+
+
 def test_quarantine_puts_each_line_in_exactly_one_table(spark, small, scratch):
     quarantined = loads.quarantine_orphan_lines(spark, small, output=scratch)
     clean = spark.read.parquet(f"{scratch}/lines/outcome=clean").drop("reason")

@@ -1,10 +1,11 @@
 """Streaming jobs on small made-up feeds, stopped and restarted between chunks."""
 
 import datetime as dt
+import os
 from decimal import Decimal as D
 
 from tally.sources.schemas import ENROLMENT_SCHEMA, ORDER_LINE_SCHEMA
-from tally.streaming import jobs
+from tally.streaming import jobs, sinks
 from tally.streaming.sinks import SnapshotTable
 
 T = dt.datetime
@@ -98,3 +99,25 @@ def test_repeated_lines_count_once_per_batch(spark, scratch):
     assert units == [(7, dt.date(2024, 1, 1), 5, 2)]
     alerts = sorted(r["line_id"] for r in jobs.late_line_alerts_result(spark, f"{scratch}/alerts").collect())
     assert alerts == [1, 2]
+
+
+def test_logs_fold_old_batches_together(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "FOLD_EVERY", 4)
+    for name, log_of in (("upsert", lambda p: sinks.UpsertLog(p, ["k"])), ("increment", lambda p: sinks.IncrementLog(p, ["k"])), ("append", sinks.AppendLog)):
+        path, log, seen = f"{scratch}/{name}", log_of(f"{scratch}/{name}"), []
+        for batch_id in range(19):
+            if batch_id in (9, 12):
+                log = log_of(path)  # the stream was restarted
+            rows = [(k, batch_id * 10 + k) for k in range(batch_id % 3, 5, 2)]
+            batch = spark.createDataFrame(rows, "k int, v long")
+            for _ in range(2 if batch_id in (8, 12) else 1):  # stopped after writing, then replayed
+                log.write(batch, batch_id)
+            seen += rows
+        got = sorted(map(tuple, log.current(spark).collect()))
+        if name == "upsert":
+            assert got == sorted(dict(seen).items())
+        elif name == "increment":
+            assert got == sorted((k, sum(v for q, v in seen if q == k)) for k in {k for k, _ in seen})
+        else:
+            assert got == sorted(seen)
+        assert len([n for n in os.listdir(path) if n.startswith("folded=")]) >= 1
