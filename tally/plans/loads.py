@@ -237,7 +237,7 @@ def run_sales_reports(spark: SparkSession, tables: TablesLike, output: str | Non
 
 def publish_tables(spark: SparkSession, tables: TablesLike, database: str = "tally_sales",
                    buckets: int = 64, location: str | None = None) -> DataFrame:
-    """Publish the twelve tables to a catalog database, laid out for the reports.
+    """Publish all tables to a catalog database, laid out for the reports.
 
     ``order_line`` is de-duplicated on ``line_id`` and, like
     ``order_header``, written bucketed and sorted on ``order_id`` into the

@@ -238,3 +238,53 @@ def student_pass_prediction(spark: SparkSession, tables: TablesLike, holdout_fro
         "student_id", "course_id", "term", "recorded_at",
         vector_to_array("probability")[1].cast(T.DoubleType()).alias("pass_probability"),
         (F.col("prediction") == 1.0).alias("predicted"), "passed")
+
+
+REORDER_FEATURES = ("recent", "last_year", "ever", "since_last", "since_first", "pace", "overdue")
+
+
+def reorder_history(orders: DataFrame, cutoffs: list[dt.datetime], days: int) -> DataFrame:
+    """Per buyer and moment in ``cutoffs``: features of the orders before it, and whether one followed within ``days`` days.
+
+    All moments are worked out in one aggregation over ``orders`` (buyer_id,
+    order_date).  Buyers without an order before a moment have no row for it.
+    """
+    columns = []
+    for at, cutoff in enumerate(cutoffs):
+        ago = F.timestamp_diff("SECOND", F.col("order_date"), F.lit(cutoff).cast("timestamp_ntz")) / 86_400.0
+        before = F.col("order_date") < F.lit(cutoff).cast("timestamp_ntz")
+        columns.append(F.struct(
+            F.lit(at).alias("cutoff"), F.count_if(before & (ago <= days)).alias("n_recent"), F.count_if(before & (ago <= 365)).alias("n_year"), F.count_if(before).alias("n"),
+            F.min(F.when(before, ago)).alias("last"), F.max(F.when(before, ago)).alias("first"),
+            (F.count_if(~before & (ago > -days)) > 0).alias("ordered")).alias(f"at{at}"))
+    rows = (orders.groupBy("buyer_id").agg(*columns).select("buyer_id", F.inline(F.array(*[f"at{at}" for at in range(len(cutoffs))])))
+            .where("n > 0"))
+    return rows.select("buyer_id", "cutoff", "ordered", F.log1p("n_recent").alias("recent"), F.log1p("n_year").alias("last_year"), F.log1p("n").alias("ever"),
+                       F.log1p("last").alias("since_last"), F.log1p("first").alias("since_first"), F.log(F.col("n") / (F.col("first") + 30)).alias("pace"),
+                       (F.col("last") / (F.col("first") / F.col("n") + 30)).alias("overdue"), ((F.col("n_year") + 0.3) / (365.0 + days)).alias("rate"))
+
+
+def buyer_reorder_chance(spark: SparkSession, tables: TablesLike, as_of=dt.datetime(2026, 1, 1), days: int = 90, lessons: int = 4) -> DataFrame:
+    """How likely each buyer is to order again within ``days`` days of ``as_of``.
+
+    The job looks back at ``lessons`` earlier moments, each ``days`` days apart, and
+    learns from who did order after them (logistic regression on how often, how
+    lately and how regularly a buyer had ordered).  Orders at or after ``as_of``
+    are never read.  Where all or none of the buyers ordered, there is nothing to
+    learn, and the chance follows from the buyer's orders of the last year alone.
+    """
+    ensure_checkpoint_dir(spark)
+    orders = open_tables(spark, tables)["order_header"].where(F.col("order_date") < F.lit(as_of).cast("timestamp_ntz")).select("buyer_id", "order_date")
+    history = reorder_history(orders, [as_of - dt.timedelta(days=days * back) for back in range(lessons + 1)], days).checkpoint()
+    last = orders.groupBy("buyer_id").agg(F.max("order_date").alias("last_order"))
+    now, past = history.where("cutoff = 0"), history.where("cutoff > 0").withColumn("label", F.col("ordered").cast("double"))
+    if past.select("label").distinct().count() == 2:
+        model = Pipeline(stages=[
+            VectorAssembler(inputCols=list(REORDER_FEATURES), outputCol="raw"),
+            StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=1e-4),
+        ]).fit(past)
+        chances = model.transform(now).select("buyer_id", vector_to_array("probability")[1].alias("reorder_chance"))
+    else:
+        chances = now.select("buyer_id", (1 - F.exp(-F.col("rate") * days)).alias("reorder_chance"))
+    return last.join(chances, "buyer_id")

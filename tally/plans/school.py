@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -241,3 +243,110 @@ def course_preparation_effect(spark: SparkSession, tables: TablesLike, pass_mark
                     (F.col("passed") - F.col("prepared_passed")).alias("others_passed"))
             .withColumns({"prepared_rate": F.col("prepared_passed") / F.col("prepared"),
                           "others_rate": F.col("others_passed") / F.nullif("others", F.lit(0))}))
+
+
+def _course_effects(courses: list[str], off: np.ndarray, weight: np.ndarray, pairs: list) -> tuple[np.ndarray, np.ndarray]:
+    """Each course's number and the first course that it is linked to.
+
+    With the students' numbers solved for, least squares leaves one equation for
+    each course: its grades, less what its students' other grades explain.
+    """
+    at = {course: i for i, course in enumerate(courses)}
+    matrix, group = np.diag(weight.astype(float)), np.arange(len(courses))
+    for a, b, shared in pairs:
+        i, j = at[a], at[b]
+        matrix[i, j] -= shared
+        if i != j:
+            matrix[j, i] -= shared
+        if group[i] != group[j]:
+            group[group == max(group[i], group[j])] = min(group[i], group[j])
+    # Only differences within a group are determined; its numbers shall add up to 0.
+    return np.linalg.solve(matrix + (group[:, None] == group), off), group
+
+
+def course_difficulty(spark: SparkSession, tables: TablesLike) -> DataFrame:
+    """Mean grade per course, as given and adjusted for how its students do elsewhere.
+
+    Every grade is taken as a student's number plus a course's number, chosen by
+    least squares over all grades.  Courses compare within a ``linked_group``:
+    those that share students, directly or through others, named by the first.
+    Over a group's grades, adjusted and given grades have the same mean.  Codes are
+    compared without surrounding white space and in upper case, and rows that are
+    then equal count once; retakes count each.
+
+    Spark folds the students away: what reaches the driver is one number for every
+    two courses that share students, however many students there are.
+    """
+    t = open_tables(spark, tables)
+    rows = (t["enrolment"].where("student_id IS NOT NULL AND grade IS NOT NULL")
+            .withColumn("course_id", F.upper(F.regexp_replace("course_id", r"^\s+|\s+$", ""))).distinct())
+    own = rows.groupBy("student_id", "course_id").agg(F.count("*").alias("n"), F.sum("grade").alias("points"))
+    students = (own.groupBy("student_id").agg(F.collect_list(F.struct("course_id", "n", "points")).alias("courses"), F.sum("n").alias("all"), F.sum("points").alias("all_points")))
+    each = students.select("all", "all_points", "courses", F.inline("courses"))
+    stats = (each.groupBy("course_id").agg(F.count("*").alias("students"), F.sum("n").alias("grades"), (F.sum("points") / F.sum("n")).alias("mean_grade"),
+                                           F.sum(F.col("points") - F.col("n") * F.col("all_points") / F.col("all")).alias("off")).orderBy("course_id").collect())
+    schema = "course_id string, linked_group string, students bigint, grades bigint, mean_grade double, adjusted_grade double"
+    if not stats:
+        return spark.createDataFrame([], schema)
+    other = F.explode(F.filter("courses", lambda c: c["course_id"] >= F.col("course_id"))).alias("other")
+    pairs = (each.select("course_id", "n", "all", other).groupBy("course_id", "other.course_id")
+             .agg(F.sum(F.col("n") * F.col("other.n") / F.col("all"))).collect())
+    courses = [r["course_id"] for r in stats]
+    weight, mean, off = (np.array([r[c] for r in stats], float) for c in ("grades", "mean_grade", "off"))
+    number, group = _course_effects(courses, off, weight, pairs)
+    level = np.bincount(group, weight * (mean - number), len(courses)) / np.maximum(np.bincount(group, weight, len(courses)), 1)
+    return spark.createDataFrame([(r["course_id"], courses[g], r["students"], r["grades"], r["mean_grade"], float(x))
+                                  for r, g, x in zip(stats, group, number + level[group])], schema)
+
+
+def _spread_exams(shared: np.ndarray, slots: int) -> np.ndarray:
+    """A slot from 0 for each course, such that no single move saves a clash.
+
+    ``shared`` has the students that two courses share, 0 for a course with itself.
+    The largest courses choose first; then courses move, the most useful move first.
+    """
+    slot, load = np.full(len(shared), -1), np.zeros((len(shared), slots), np.int64)
+    for course in np.argsort(-shared.sum(axis=1), kind="stable"):
+        slot[course] = load[course].argmin()
+        load[:, slot[course]] += shared[course]
+    every = np.arange(len(shared))
+    while len(shared):
+        saved = load[every, slot] - load.min(axis=1)
+        course = saved.argmax()
+        if not saved[course]:
+            break
+        load[:, slot[course]] -= shared[course]
+        slot[course] = load[course].argmin()
+        load[:, slot[course]] += shared[course]
+    return slot
+
+
+def exam_timetable(spark: SparkSession, tables: TablesLike, slots: int = 10) -> DataFrame:
+    """An exam slot for every course of a term, so that few students have two exams at once.
+
+    Who has a row for a course in a term sits its exam then.  ``clashes`` counts the
+    students of the course who also sit another one in its slot, once for each such
+    course.  No course could be moved alone to save a clash.  Codes are compared
+    without surrounding white space and in upper case.
+
+    Enrolments are folded to how many students every two courses of a term share,
+    so a term's timetable is made from its courses, not from its students.
+    """
+    t = open_tables(spark, tables)
+    seats = (t["enrolment"].where("student_id IS NOT NULL")
+             .select("term", "student_id", F.upper(F.regexp_replace("course_id", r"^\s+|\s+$", "")).alias("course")))
+    both = (seats.groupBy("term", "student_id").agg(F.collect_set("course").alias("courses"))
+            .select("term", F.explode("courses").alias("course_id"), "courses").select("term", "course_id", F.explode("courses").alias("other"))
+            .groupBy("term", "course_id", "other").agg(F.count("*").alias("students")))
+
+    def plan(pairs: pd.DataFrame) -> pd.DataFrame:
+        courses, row = np.unique(pairs["course_id"].to_numpy(str), return_inverse=True)
+        shared = np.zeros((len(courses), len(courses)), np.int64)
+        shared[row, np.searchsorted(courses, pairs["other"].to_numpy(str))] = pairs["students"]
+        students = shared.diagonal().copy()
+        np.fill_diagonal(shared, 0)
+        slot = _spread_exams(shared, slots)
+        clashes = (shared * (slot[:, None] == slot)).sum(axis=1)
+        return pd.DataFrame({"term": pairs["term"].iloc[0], "course_id": courses, "slot": slot + 1, "students": students, "clashes": clashes})
+
+    return both.groupBy("term").applyInPandas(plan, "term string, course_id string, slot int, students bigint, clashes bigint")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 SALES_TABLES = (
     "order_header", "order_line", "product", "product_subcategory",
     "product_category", "territory", "seller", "buyer", "store", "person",
+    "line_return",
 )
 SCHOOL_TABLES = ("enrolment", "teaching")
 

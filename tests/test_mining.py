@@ -98,7 +98,7 @@ def test_pass_prediction_beats_majority_on_held_out_terms(spark, data_dir):
         F.avg((F.col("predicted") == F.col("passed")).cast("double")),
         F.avg(F.col("passed").cast("double")), F.count(F.lit(1))).first()
     assert n > 100
-    assert acc >= max(base, 1 - base) - 0.01
+    assert acc > max(base, 1 - base) + 0.02
 
 
 def test_support_bound_is_exact(spark):
@@ -108,3 +108,27 @@ def test_support_bound_is_exact(spark):
               "order_header": spark.range(100).withColumnRenamed("id", "order_id")}
     found = mining.frequent_product_sets(spark, tables, min_support=0.07)
     assert found.count() == 2
+
+
+@pytest.mark.parametrize("as_of", [dt.datetime(2024, 6, 1), dt.datetime(2025, 9, 1)])
+def test_reorder_chance_beats_the_mean_and_never_looks_ahead(spark, data_dir, as_of):
+    header = spark.read.parquet(os.path.join(data_dir, "sf0.01", "order_header.parquet")).select("buyer_id", "order_date")
+    got = {r.buyer_id: r for r in mining.buyer_reorder_chance(spark, {"order_header": header}, as_of=as_of).collect()}
+    rows = header.collect()
+    known = {r.buyer_id for r in rows if r.order_date < as_of}
+    after = {r.buyer_id for r in rows if as_of <= r.order_date < as_of + dt.timedelta(days=90)}
+    assert got.keys() == known and all(0 <= r.reorder_chance <= 1 and r.last_order < as_of for r in got.values())
+    share = len(known & after) / len(known)
+    error = lambda chance: sum((chance(b) - (b in after)) ** 2 for b in known)
+    assert error(lambda b: got[b].reorder_chance) < 0.75 * error(lambda b: share)
+    past = {"order_header": header.where(F.col("order_date") < F.lit(as_of).cast("timestamp_ntz"))}
+    again = {r.buyer_id: r.reorder_chance for r in mining.buyer_reorder_chance(spark, past, as_of=as_of).collect()}
+    assert all(abs(again[b] - r.reorder_chance) < 1e-9 for b, r in got.items())
+
+
+def test_reorder_chance_without_lessons(spark):
+    when = dt.datetime(2025, 12, 30)
+    header = spark.createDataFrame([(1, when), (1, when), (2, when)], "buyer_id bigint, order_date timestamp_ntz")
+    got = {r.buyer_id: r.reorder_chance for r in mining.buyer_reorder_chance(spark, {"order_header": header}).collect()}
+    assert 0 < got[2] < got[1] < 1
+    assert mining.buyer_reorder_chance(spark, {"order_header": header.limit(0)}).collect() == []

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tally.plans import coverage, quality, sales, school
+from tally.plans import coverage, mining, orders, quality, returns, sales, school
 
 
 def plan(df) -> str:
@@ -81,3 +81,23 @@ def test_period_lines_are_cut_to_the_period_before_they_are_de_duplicated(spark,
 
 def test_above_average_reads_the_orders_once(spark, sf):
     assert plan(sales.sellers_above_territory_average(spark, sf)).count("subtotal:decimal") == 1
+
+
+@pytest.mark.parametrize("report, column", [
+    (sales.special_offer_uplift, "line_id:bigint"), (sales.territory_year_growth, "subtotal:decimal"),
+    (sales.seller_territory_share, "subtotal:decimal"), (sales.buyer_first_purchase_cohorts, "subtotal:decimal"),
+    (mining.territory_sales_forecast, "subtotal:decimal"), (orders.month_close_restatements, "subtotal:decimal"),
+    (returns.product_return_rates, "product_id:bigint")], ids=lambda x: getattr(x, "__name__", ""))
+def test_large_tables_are_read_once(spark, sf, report, column):
+    scans = [line for line in plan(report(spark, sf)).splitlines() if "ReadSchema" in line and column in line]
+    assert len(scans) == 1, scans
+
+
+def test_returns_join_the_lines_where_they_are(spark, sf):
+    # Lines are spread by line_id once, to drop repeated deliveries.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = plan(returns.product_return_rates(spark, sf))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert p.count("Exchange hashpartitioning(line_id") == 2
