@@ -4,6 +4,9 @@ import datetime as dt
 import os
 from decimal import Decimal as D
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from tally.sources.schemas import ENROLMENT_SCHEMA, ORDER_LINE_SCHEMA
 from tally.streaming import jobs, sinks
 from tally.streaming.sinks import SnapshotTable
@@ -121,3 +124,25 @@ def test_logs_fold_old_batches_together(spark, scratch, monkeypatch):
         else:
             assert got == sorted(seen)
         assert len([n for n in os.listdir(path) if n.startswith("folded=")]) >= 1
+
+
+def test_a_stop_in_the_middle_of_a_batch_doubles_nothing(spark, scratch, monkeypatch):
+    # Made-up lines in three files, one a batch; the job fails twice after it has written a batch, before that is recorded.
+    headers = spark.createDataFrame([(1, T(2024, 1, 1))], "order_id bigint, order_date timestamp_ntz")
+    for i in range(3):
+        write_chunk(spark, [line(1, i, 7, 2 ** i, T(2024, 1, 2)), line(1, 0, 7, 1, T(2024, 1, 2))], ORDER_LINE_SCHEMA, f"{scratch}/feed/part-{i}")
+    write, stops = sinks.IncrementLog.write, [0, 1]
+
+    def stopped(self, batch, batch_id):
+        write(self, batch, batch_id)
+        if batch_id in stops:
+            stops.remove(batch_id)
+            raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(sinks.IncrementLog, "write", stopped)
+    start = lambda: jobs.start_product_daily_units(spark, f"{scratch}/feed/*", headers, f"{scratch}/units", f"{scratch}/ck", max_files=1).awaitTermination()
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException):
+            start()
+    start()
+    assert [tuple(r) for r in jobs.product_daily_units_result(spark, f"{scratch}/units").collect()] == [(7, dt.date(2024, 1, 1), 7, 3)]
