@@ -34,13 +34,18 @@ def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[slots >> 6] >> (slots & 63).astype(np.uint64)) & np.uint64(1) == 1
 
 
-def _marked(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+def _marked(rows: DataFrame, ids: DataFrame, key: str = "doc_id", size: int = BITS) -> DataFrame:
     """``rows`` with ``_may``: false where ``key`` is surely not in the single column ``ids``, as for NULL."""
-    bit = F.expr(f"getbit(_bits, cast(pmod(`{key}`, {BITS}) & 63 as int)) = 1")
-    return (rows.join(F.broadcast(_packed(ids)), _word_of(F.col(key)) == F.col("_at"), "left")
+    bit = F.expr(f"getbit(_bits, cast(pmod(`{key}`, {size}) & 63 as int)) = 1")
+    return (rows.join(F.broadcast(_packed(ids, size)), _word_of(F.col(key), size) == F.col("_at"), "left")
             .withColumn("_may", F.coalesce(bit, F.lit(False))).drop("_at", "_bits"))
 
 
+def inner_join_few(rows: DataFrame, few: DataFrame, on: str, size: int = BITS) -> DataFrame:
+    """``rows`` joined with ``few`` on the integer column ``on``, where few rows have a partner.  Most others aren't shuffled."""
+    return _marked(rows, few.select(on), on, size).where("_may").drop("_may").join(few, on)
+
+
 def join_few(rows: DataFrame, few: DataFrame, on: list[str]) -> DataFrame:
     """``rows`` left-joined with ``few`` on the integer columns ``on``, where few rows have a partner.  Most others aren't shuffled."""
     marked = _marked(rows, few.select(on[-1]), on[-1])

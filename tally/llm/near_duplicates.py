@@ -34,11 +34,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.bit_filter import rows_with, rows_without
+from tally.llm.bit_filter import inner_join_few, rows_with, rows_without
 from tally.llm.components import components
 from tally.llm.numbering import numbered
 from tally.llm.words import WordHashes, mix, split_words, windows
-from tally.operators.membership import keep_possible
 from tally.session import ensure_checkpoint_dir
 
 BAND = 1.5
@@ -46,6 +45,7 @@ _LANES = ["s0", "s1", "s2", "s3"]
 _BLOCK = 512
 _SPREAD = 4_096
 _WIDE = 12
+_WORD_BITS = 2 ** 22
 
 
 def shingle_set(known: WordHashes, text: bytes | None, width: int) -> np.ndarray:
@@ -262,7 +262,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
              .select("doc_id", F.explode("values").alias("word")))
     held = (words.groupBy("word").agg(F.min("doc_id").alias("center"), F.max("doc_id").alias("last")).where("center != last")
             .select("word", "center").checkpoint())
-    shared = keep_possible(words, held, "word").join(held, "word").select("word", "doc_id", "center").checkpoint()
+    shared = inner_join_few(words, held, "word", _WORD_BITS).select("word", "doc_id", "center").checkpoint()
 
     centers = shared.where("doc_id != center").select(F.col("center").alias("a"), F.col("doc_id").alias("b")).distinct()
     near = (centers.alias("pair").join(firsts.alias("x"), F.col("a") == F.col("x.doc_id"))
