@@ -23,13 +23,18 @@ def buyer_products(t: TableSet) -> DataFrame:
     return bought.distinct().join(t["product"].select("product_id"), "product_id", "left_semi").select("buyer_id", "product_id")
 
 
-def _related(bought: DataFrame, popular: DataFrame, buyers: int) -> DataFrame:
-    """For product ``product_id``, each ``other`` that its buyers have more often than chance has it, and by how much (``gain``)."""
+def _related(bought: DataFrame, popular: DataFrame, purchases: int) -> DataFrame:
+    """For product ``product_id``, each ``other`` that its buyers have more often than chance has it, and by how much (``gain``).
+
+    By chance, all else that a product's buyers have (``company``) falls on the
+    other products by how often each is bought.  So buyers who have a lot of
+    everything don't make all products look related.
+    """
     pairs = (bought.groupBy("buyer_id").agg(F.collect_list("product_id").alias("own"))
              .select(F.explode("own").alias("product_id"), "own").select("product_id", F.explode("own").alias("other"))
              .where("product_id <> other").groupBy("product_id", "other").agg(F.count("*").alias("both")))
-    one, two = popular.select("product_id", "times"), popular.select(F.col("product_id").alias("other"), F.col("times").alias("times_other"), "share")
-    chance = F.col("times") * F.col("times_other") / F.lit(float(buyers))
+    one, two = popular.select("product_id", "times", "company"), popular.select(F.col("product_id").alias("other"), F.col("times").alias("times_other"), "share")
+    chance = F.col("company") * F.col("times_other") / F.lit(float(purchases))
     gain = (F.col("both") - chance - CERTAINTY * F.sqrt(chance)) / F.col("times")
     return pairs.join(one, "product_id").join(two, "other").withColumn("gain", gain).where("gain > 0").select("product_id", "other", "share", "gain")
 
@@ -48,14 +53,14 @@ def buyer_product_recommendations(spark: SparkSession, tables: TablesLike, k: in
     t = open_tables(spark, tables)
     ensure_checkpoint_dir(spark)
     bought = buyer_products(t).checkpoint()
-    buyers = bought.select(F.count_distinct("buyer_id")).first()[0]
+    owned = bought.groupBy("buyer_id").agg(F.count("*").alias("owned")).checkpoint()
+    buyers, purchases = owned.agg(F.count("*"), F.coalesce(F.sum("owned"), F.lit(0))).first()
     by_rank = Window.orderBy(F.desc("times"), "product_id")  # one row per product
-    popular = (bought.groupBy("product_id").agg(F.count("*").alias("times"))
+    popular = (bought.join(owned, "buyer_id").groupBy("product_id").agg(F.count("*").alias("times"), F.sum(F.col("owned") - 1).alias("company"))
                .withColumn("place", F.row_number().over(by_rank)).withColumn("share", F.col("times") / F.lit(float(max(buyers, 1)))).checkpoint())
-    owned = bought.groupBy("buyer_id").agg(F.count("*").alias("owned"))
     likely = (owned.select("buyer_id", "owned", F.explode(F.sequence(F.lit(1), (F.col("owned") + k).cast("int"))).alias("place"))
               .join(popular, "place").select("buyer_id", "product_id", "share", F.lit(0.0).alias("gain"), F.lit(False).alias("has")))
-    near = (bought.join(_related(bought, popular, buyers), "product_id")
+    near = (bought.join(_related(bought, popular, purchases), "product_id")
             .select("buyer_id", F.col("other").alias("product_id"), "share", "gain", F.lit(False).alias("has")))
     have = bought.select("buyer_id", "product_id", F.lit(0.0).alias("share"), F.lit(0.0).alias("gain"), F.lit(True).alias("has"))
     scored = (likely.union(near).union(have).groupBy("buyer_id", "product_id")

@@ -20,10 +20,11 @@ def expected(orders, lines, products, k):
             own.setdefault(buyer_of[order], set()).add(product)
     times = Counter(p for each in own.values() for p in each)
     both = Counter((p, q) for each in own.values() for p in each for q in each if p != q)
+    company = {p: sum(len(each) - 1 for each in own.values() if p in each) for p in times}
     out = []
     for buyer, each in own.items():
         def score(q):
-            gains = (both[p, q] - (chance := times[p] * times[q] / len(own)) - recommend.CERTAINTY * math.sqrt(chance) for p in each if both[p, q])
+            gains = (both[p, q] - (chance := company[p] * times[q] / times.total()) - recommend.CERTAINTY * math.sqrt(chance) for p in each if both[p, q])
             return times[q] / len(own) + sum(max(0, g) / times[p] for g, p in zip(gains, [p for p in each if both[p, q]])) / len(each)
         best = sorted((-round(score(q), 9), q) for q in times if q not in each)[:k]
         out += [(buyer, rank, q, -s) for rank, (s, q) in enumerate(best, 1)]
