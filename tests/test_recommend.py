@@ -1,6 +1,7 @@
 import math
 import os
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -45,6 +46,24 @@ def test_scores_as_brute_force_does(spark, monkeypatch, certainty):
     assert sorted(got, key=str) == expected(orders, lines, set(range(26)), 6)
 
 
+def test_scores_in_parts_and_blocks_without_shuffling_buyers_times_products(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "PURCHASES", 20)
+    monkeypatch.setattr(recommend, "PAIRS", 15)
+    monkeypatch.setattr(recommend, "CERTAINTY", 0.0)
+    random.seed(8)
+    # Orders made up for the test: few buyers, so some parts have none.
+    orders = [(o, o % 9) for o in range(60)]
+    lines = [(random.randint(0, 59), random.randint(0, 9) + 5 * (o % 2)) for o in range(150)]
+    tables = {"order_header": spark.createDataFrame(orders, "order_id bigint, buyer_id bigint"),
+              "order_line": spark.createDataFrame(lines, "order_id bigint, product_id bigint"),
+              "product": spark.createDataFrame([(p,) for p in range(15)], "product_id bigint")}
+    found = buyer_product_recommendations(spark, tables, k=3)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(buyer_id#\d+L?, product_id", plan)
+    got = [(r.buyer_id, r.rank, r.product_id, round(r.score, 9) + 0.0) for r in found.collect()]
+    assert sorted(got, key=str) == expected(orders, lines, set(range(15)), 3)
+
+
 def test_finds_the_next_purchases_about_as_well_as_popularity(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     t = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in ("order_header", "order_line", "product")}
