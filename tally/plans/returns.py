@@ -12,6 +12,9 @@ from tally.plans.common import job_output
 from tally.session import ensure_checkpoint_dir
 from tally.sources.tables import TableSet, TablesLike, open_tables
 
+# Order lines that one task holds while it drops copies and looks up returns.
+LINES = 500_000
+
 
 def settle_line_returns(spark: SparkSession, tables: TablesLike, output: str | None = None) -> DataFrame:
     """Credit each return of an order line, as far as the line has units left.
@@ -50,14 +53,23 @@ def units_returned(qty: Column, returned: Column) -> Column:
     return F.greatest(F.least(F.coalesce(returned, F.lit(0)), qty), F.lit(0))
 
 
-def _lines_with_returns(t: TableSet, column: str) -> DataFrame:
+def _tasks(t: TableSet) -> int:
+    """Into how many tasks to spread the order lines, so that each gets about ``LINES``, however many there are."""
+    return max(t.spark.sparkContext.defaultParallelism, t["order_line"].count() // LINES + 1)
+
+
+def _lines_with_returns(t: TableSet, column: str, tasks: int) -> DataFrame:
     """``column``, sold and returned units of each order line.
 
     The lines are spread by ``line_id`` to drop repeated deliveries, so the
-    returns join them there without moving them again.
+    returns join them there without moving them again.  Nearly all lines differ,
+    so they are not looked through for copies before they are spread.
     """
-    returned = t["line_return"].where("qty > 0").groupBy("line_id").agg(F.sum("qty").alias("__returned"))
-    return (t.lines().select("line_id", column, "qty").join(returned, "line_id", "left")
+    lines = t["order_line"].select("line_id", column, "qty").repartition(tasks, "line_id")
+    if not t.lines_unique:
+        lines = lines.dropDuplicates(["line_id"])
+    returned = t["line_return"].where("qty > 0").repartition(tasks, "line_id").groupBy("line_id").agg(F.sum("qty").alias("__returned"))
+    return (lines.join(returned, "line_id", "left")
             .select(column, F.col("qty").cast("long").alias("sold"), units_returned(F.col("qty"), F.col("__returned")).alias("returned")))
 
 
@@ -73,7 +85,8 @@ def product_return_rates(spark: SparkSession, tables: TablesLike) -> DataFrame:
     A line counts once, however often it was delivered or returned.  The share
     is NULL when no units were sold.
     """
-    return _rates(_lines_with_returns(open_tables(spark, tables), "product_id"), "product_id", "units_sold")
+    t = open_tables(spark, tables)
+    return _rates(_lines_with_returns(t, "product_id", _tasks(t)), "product_id", "units_sold")
 
 
 def buyer_return_rates(spark: SparkSession, tables: TablesLike) -> DataFrame:
@@ -83,5 +96,5 @@ def buyer_return_rates(spark: SparkSession, tables: TablesLike) -> DataFrame:
     whose order is unknown drop out there.
     """
     t = open_tables(spark, tables)
-    orders = _lines_with_returns(t, "order_id").groupBy("order_id").agg(F.sum("sold").alias("sold"), F.sum("returned").alias("returned"))
+    orders = _lines_with_returns(t, "order_id", _tasks(t)).groupBy("order_id").agg(F.sum("sold").alias("sold"), F.sum("returned").alias("returned"))
     return _rates(orders.join(t["order_header"].select("order_id", "buyer_id"), "order_id"), "buyer_id", "units_bought")

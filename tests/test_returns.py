@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import re
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
@@ -51,3 +52,16 @@ def test_return_rates_count_a_line_once(spark):
     t = tables(spark)
     assert sorted(map(tuple, returns.product_return_rates(spark, t).collect())) == [(7, 8, 6, 0.75), (8, 2, 4, 2.0)]
     assert sorted(map(tuple, returns.buyer_return_rates(spark, t).collect())) == [(100, 8, 6, 0.75), (101, -2, 0, -0.0)]
+
+
+def test_more_lines_take_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(returns, "LINES", 10)
+    # 400 lines made up for the test, each delivered twice; every fourth comes back whole.
+    lines = spark.range(400).selectExpr("id div 4 AS order_id", "id AS line_id", "id % 3 AS product_id", "2 AS qty")
+    t = {"order_line": lines.union(lines), "line_return": spark.range(100).selectExpr("id AS return_id", "4 * id AS line_id", "2 AS qty"),
+         "order_header": spark.range(100).selectExpr("id AS order_id", "id % 2 AS buyer_id")}
+    for report, key, want in ((returns.product_return_rates, "line_id", [(0, 268, 68, 68 / 268), (1, 266, 66, 66 / 266), (2, 266, 66, 66 / 266)]),):
+        found = report(spark, t)
+        spread = re.findall(rf"hashpartitioning\({key}#\d+L?, (\d+)\)", found._jdf.queryExecution().executedPlan().toString())
+        assert spread == ["81", "81"]
+        assert sorted(map(tuple, found.collect())) == want
