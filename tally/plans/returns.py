@@ -96,5 +96,8 @@ def buyer_return_rates(spark: SparkSession, tables: TablesLike) -> DataFrame:
     whose order is unknown drop out there.
     """
     t = open_tables(spark, tables)
-    orders = _lines_with_returns(t, "order_id", _tasks(t)).groupBy("order_id").agg(F.sum("sold").alias("sold"), F.sum("returned").alias("returned"))
-    return _rates(orders.join(t["order_header"].select("order_id", "buyer_id"), "order_id"), "buyer_id", "units_bought")
+    tasks = _tasks(t)
+    orders = (_lines_with_returns(t, "order_id", tasks).repartition(tasks, "order_id")
+              .groupBy("order_id").agg(F.sum("sold").alias("sold"), F.sum("returned").alias("returned")))
+    headers = t["order_header"].select("order_id", "buyer_id").repartition(tasks, "order_id")
+    return _rates(orders.join(headers, "order_id"), "buyer_id", "units_bought")

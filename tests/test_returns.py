@@ -60,7 +60,8 @@ def test_more_lines_take_more_tasks_not_larger_ones(spark, monkeypatch):
     lines = spark.range(400).selectExpr("id div 4 AS order_id", "id AS line_id", "id % 3 AS product_id", "2 AS qty")
     t = {"order_line": lines.union(lines), "line_return": spark.range(100).selectExpr("id AS return_id", "4 * id AS line_id", "2 AS qty"),
          "order_header": spark.range(100).selectExpr("id AS order_id", "id % 2 AS buyer_id")}
-    for report, key, want in ((returns.product_return_rates, "line_id", [(0, 268, 68, 68 / 268), (1, 266, 66, 66 / 266), (2, 266, 66, 66 / 266)]),):
+    for report, key, want in ((returns.product_return_rates, "line_id", [(0, 268, 68, 68 / 268), (1, 266, 66, 66 / 266), (2, 266, 66, 66 / 266)]),
+                              (returns.buyer_return_rates, "order_id", [(0, 400, 100, 0.25), (1, 400, 100, 0.25)])):
         found = report(spark, t)
         spread = re.findall(rf"hashpartitioning\({key}#\d+L?, (\d+)\)", found._jdf.queryExecution().executedPlan().toString())
         assert spread == ["81", "81"]
