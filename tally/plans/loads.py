merge_order_lines_incremental: read the feed less often than once a period

Symptom: A first load over 89 months read the whole order-line feed again for every month, so its cost grew with the number of periods times the size of the feed.
Evidence: Over 5,002,919 lines it read 455,191,724 rows and took 110 CPU seconds, with a full scan of the feed in each month's write.
Fix: The new lines of about sqrt(n) consecutive periods are kept on the executors' disks while these periods are merged; each period is still written and committed by itself.
Effect: at 1 GB of input CPU 2471 -> 1317 s, shuffle 2.53 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 72.48 -> 19.37 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 10228 -> 4419 s, shuffle 15.24 -> 15.24 GB, spill 0.00 -> 0.00 GB, read 439.90 -> 116.13 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 2684 -> 1504 s, shuffle 2.51 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 72.66 -> 19.36 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -10,13 +10,15 @@ earlier output and leaves the same tables.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.money import line_value
-from tally.functions.time import order_year
+from tally.functions.time import in_period, order_year
 from tally.plans.common import categorised_products, job_output
 from tally.sources.schemas import ENROLMENT_SCHEMA, ORDER_LINE_SCHEMA, check_schema, read_declared
 from tally.sources.storage import committed_children
@@ -154,6 +156,12 @@ def merge_order_lines_incremental(spark: SparkSession, tables: TablesLike,
     before.  Copies of a line share their ``modified_at``.  ``stop_after``
     ends the run after that many new batches (used to exercise resuming).
 
+    The feed is not read again for every period: the new lines of several
+    consecutive periods are kept on the executors' disks while these are
+    merged.  Such a group has about as many periods as there are groups, so n
+    periods take about sqrt(n) readings of the feed, and each group's lines are
+    filtered sqrt(n) times.
+
     Returns the whole target table: one row per distinct ``line_id``.
     """
     if batch_unit not in BATCH_UNITS:
@@ -176,13 +184,22 @@ def merge_order_lines_incremental(spark: SparkSession, tables: TablesLike,
     # The list of periods is tiny (one value per period with arrivals).
     starts = sorted(r[0] for r in feed.select(period.alias("p")).distinct().collect()
                     if r[0] is not None)
-    for start, end in list(zip(starts, [*starts[1:], None]))[:stop_after]:
-        batch = feed.where(F.col("modified_at") >= moment(start))
-        if end is not None:
-            batch = batch.where(F.col("modified_at") < moment(end))
-        path = f"{target}/merged={len(committed):08d}"
-        batch.dropDuplicates(["line_id"]).select(*columns).write.mode("overwrite").parquet(path)
-        committed.append(path)
+    batches = list(zip(starts, [*starts[1:], None]))[:stop_after]
+    arrived = lambda start, end: in_period("modified_at", moment(start), end and moment(end))
+    size = max(1, math.isqrt(len(batches)))
+    for i in range(0, len(batches), size):
+        group = batches[i:i + size]
+        lines = feed.where(arrived(group[0][0], group[-1][1]))
+        if len(group) > 1:
+            lines.persist(StorageLevel.DISK_ONLY)
+        try:
+            for start, end in group:
+                path = f"{target}/merged={len(committed):08d}"
+                batch = lines.where(arrived(start, end)).dropDuplicates(["line_id"])
+                batch.select(*columns).write.mode("overwrite").parquet(path)
+                committed.append(path)
+        finally:
+            lines.unpersist()
     if not committed:
         return spark.createDataFrame([], ORDER_LINE_SCHEMA)
     return spark.read.schema(ORDER_LINE_SCHEMA).parquet(*committed)

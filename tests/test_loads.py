@@ -154,3 +154,34 @@ def test_merge_takes_late_lines_from_earlier_in_the_last_period(spark, small, sc
     for feed in (dated.where("day(modified_at) IN (2, 5)"), dated.where("day(modified_at) != 3"), dated):
         full = loads.merge_order_lines_incremental(spark, {"order_line": feed}, output=scratch)
         assert sorted(map(tuple, full.collect())) == sorted(map(tuple, feed.collect()))
+
+
+def test_merge_does_not_read_the_feed_again_for_every_period(spark, small, scratch):
+    lines = spark.read.parquet(f"{small}/order_line.parquet")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(_):
+        read.add(1)
+        return True
+
+    feed = lines.where(F.udf(counted, "boolean").asNondeterministic()("line_id"))
+    full = loads.merge_order_lines_incremental(spark, {"order_line": feed}, output=scratch, batch_unit="quarter")
+    periods = len(os.listdir(scratch))
+    assert periods >= 16
+    assert read.value <= lines.count() * (2 + periods // 2)
+    assert ids(full) == ids(lines.select("line_id").distinct())
+
+
+def test_merge_keeps_odd_lines_and_leaves_only_merged_folders(spark, small, scratch):
+    # Made-up arrivals: lines 0 and 1 without an id, 2 and 3 without an arrival time, every line delivered twice.
+    lines = spark.read.parquet(f"{small}/order_line.parquet").distinct().limit(8)
+    number = F.row_number().over(Window.orderBy("line_id")) - 1
+    odd = (lines.withColumn("n", number)
+           .withColumn("modified_at", F.when(~F.col("n").isin(2, 3), F.make_timestamp_ntz(F.lit(2024), F.col("n") % 4 + 1, F.lit(5), F.lit(10), F.lit(0), F.lit(0))))
+           .withColumn("line_id", F.when(F.col("n") > 1, F.col("line_id"))).drop("n"))
+    odd = spark.createDataFrame(odd.collect(), odd.schema)
+    full = loads.merge_order_lines_incremental(spark, {"order_line": odd.union(odd)}, output=scratch)
+    assert sorted(map(str, full.collect())) == sorted(map(str, odd.where("modified_at IS NOT NULL").collect()))
+    assert sorted(os.listdir(scratch)) == [f"merged={n:08d}" for n in range(4)]
+    loads.merge_order_lines_incremental(spark, {"order_line": odd.limit(0)}, output=scratch)
+    assert sorted(os.listdir(scratch)) == [f"merged={n:08d}" for n in range(4)]
